@@ -27,11 +27,6 @@ def trailing(aggregate: str, rows: int) -> str:
     return f"{aggregate} OVER ({SERIES} ROWS {rows - 1} PRECEDING)"
 
 
-def rolling(function: str, value: str, rows: int) -> str:
-    """``function`` over the last ``rows`` values; null unless all of them are present."""
-    return f"if({trailing(f'count({value})', rows)} = {rows}, {trailing(f'{function}({value})', rows)}, NULL)"
-
-
 def whole_series(aggregate: str) -> str:
     """An aggregate over all the ticker's rows."""
     return f"{aggregate} OVER ({SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"

@@ -1,29 +1,24 @@
 """How an indicator is declared, and how any set of them is added in one pass over the bars."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import zip_longest
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from panelrank.functions.scalars import quoted
 from panelrank.functions.windows import ROW_IN_SERIES, earlier, trailing
 from panelrank.operators.cleaning import forward_fill
 from panelrank.operators.columns import derive
-from panelrank.operators.recurrence import Recurrence, SeriesBlock, with_recurrence
+from panelrank.operators.recurrence import Recurrence, SeriesBlock, apply_recurrence
 
-# Terms that every indicator of unadjusted prices may use.
-# Spark prunes those that none of the chosen ones does.
-SHARED_TERMS = (
+# Terms that every indicator of unadjusted prices may use. Spark prunes those that none does.
+PRICE_TERMS = (
+    {"_high_1": earlier("high_price"), "_low_1": earlier("low_price"), "_close_1": earlier("close_price")},
     {
-        "_row": ROW_IN_SERIES,
-        "_high_1": earlier("high_price"),
-        "_low_1": earlier("low_price"),
-        "_close_1": earlier("close_price"),
         "_typical": "(high_price + low_price + close_price) / 3",
-    },
-    {
         "_change": "close_price - _close_1",
         "_true_range": "greatest(high_price - low_price, abs(high_price - _close_1), abs(low_price - _close_1))",
         "_close_location": "coalesce(try_divide(2 * close_price - low_price - high_price, high_price - low_price), 0D)",
@@ -31,17 +26,24 @@ SHARED_TERMS = (
 )
 
 
+@dataclass(frozen=True)
+class Step:
+    """Window expressions, and then row-level formulas of them. Names with a leading underscore are scratch."""
+
+    windows: Mapping[str, str | Column] = field(default_factory=dict)
+    formulas: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Indicator:
     """A family of columns computed along each ticker's clean bars.
 
-    ``layers`` are Spark expressions, each layer building on those before it; names that start
-    with an underscore are scratch. What depends on its own past is left to ``recurrence``, which
-    reads bar columns and the scratch columns in ``reads`` and returns the columns in ``writes``.
-    Those of them named in ``flags`` are integers.
+    ``steps`` are Spark expressions, each step building on those before it. What depends on its
+    own past is left to ``recurrence``, which reads bar columns and the scratch columns in
+    ``reads``, and returns the doubles in ``writes`` and the integers in ``flags``.
     """
 
-    layers: Sequence[Mapping[str, str | Column]] = ()
+    steps: Sequence[Step] = ()
     recurrence: Recurrence | None = None
     reads: Sequence[str] = ()
     writes: Sequence[str] = ()
@@ -50,12 +52,12 @@ class Indicator:
     @property
     def windowed(self) -> list[str]:
         """The output columns that Spark expressions compute."""
-        return [name for layer in self.layers for name in layer if not name.startswith("_")]
+        return [name for step in self.steps for name in (*step.windows, *step.formulas) if not name.startswith("_")]
 
     @property
     def columns(self) -> list[str]:
         """All output columns."""
-        return [*self.windowed, *self.writes]
+        return [*self.windowed, *self.writes, *self.flags]
 
 
 def over_bars(aggregate: str, rows: int, from_row: int | None = None) -> str:
@@ -66,28 +68,54 @@ def over_bars(aggregate: str, rows: int, from_row: int | None = None) -> str:
     return f"if(_row >= {from_row or rows}, {trailing(aggregate, rows)}, NULL)"
 
 
+def rolling_sum(value: str, rows: int) -> str:
+    """The sum of the last ``rows`` values; null unless all of them are present.
+
+    Spark re-adds a sliding frame for every row, so a null spoils the sum as NaN rather than
+    being counted by a second aggregate.
+    """
+    total = over_bars(f"sum(coalesce({value}, double('nan')))", rows)
+    return f"nanvl({total}, NULL)"
+
+
+def rolling_mean(value: str, rows: int) -> str:
+    """The mean of the last ``rows`` values; null unless all of them are present."""
+    return f"({rolling_sum(value, rows)} / {rows})"
+
+
 def add_indicators(bars: DataFrame, indicators: Sequence[Indicator], carry_forward: bool = False) -> DataFrame:
     """Append the indicators' columns to clean bars, with one shuffle and one sort by ticker.
 
     With ``carry_forward`` a null takes the ticker's last earlier value of that column.
     """
-    inputs = [quoted(column) for column in bars.columns]
     windowed = [column for indicator in indicators for column in indicator.windowed]
-    recursive = [indicator for indicator in indicators if indicator.recurrence]
-    layers = [
-        {name: value for layer in same_depth for name, value in layer.items()}
-        for same_depth in zip_longest(*(indicator.layers for indicator in indicators), fillvalue={})
-    ]
-    panel = derive(bars, *(SHARED_TERMS if "close_price" in bars.columns else ()), *layers)
+    reads = dict.fromkeys(column for indicator in indicators for column in indicator.reads)
+    recurrences = [indicator.recurrence for indicator in indicators if indicator.recurrence]
+    price_terms = PRICE_TERMS if "close_price" in bars.columns else ()
+    panel = derive(bars, {"_row": ROW_IN_SERIES}, *price_terms, *_shared_layers(indicators))
+    panel = panel.selectExpr(*map(quoted, bars.columns), *windowed, *(["_row", *reads] if recurrences else []))
     if carry_forward:
         panel = forward_fill(panel, windowed)
-    if recursive:
-        reads = dict.fromkeys(column for indicator in recursive for column in indicator.reads)
-        writes = [column for indicator in recursive for column in indicator.writes]
-        recurrence = _fused([indicator.recurrence for indicator in recursive], carry_forward)
-        panel = with_recurrence(panel.selectExpr(*inputs, *windowed, *reads), recurrence, writes)
-    outputs = (f"int({c}) AS {c}" if c in indicator.flags else c for indicator in indicators for c in indicator.columns)
-    return panel.selectExpr(*inputs, *outputs)
+    if recurrences:
+        panel = apply_recurrence(panel, _fused(recurrences, carry_forward), _output_schema(bars, panel, indicators))
+    return panel
+
+
+def _shared_layers(indicators: Sequence[Indicator]) -> Iterable[dict]:
+    """Line the indicators' steps up from the end, so that rows stay narrow until the last window pass."""
+    from_last = zip_longest(*(reversed(indicator.steps) for indicator in indicators), fillvalue=Step())
+    for steps in reversed(list(from_last)):
+        yield {name: value for step in steps for name, value in step.windows.items()}
+        yield {name: value for step in steps for name, value in step.formulas.items()}
+
+
+def _output_schema(bars: DataFrame, windowed: DataFrame, indicators: Sequence[Indicator]) -> StructType:
+    fields = list(bars.schema)
+    for indicator in indicators:
+        fields += [windowed.schema[name] for name in indicator.windowed]
+        fields += [StructField(name, DoubleType()) for name in indicator.writes]
+        fields += [StructField(name, IntegerType()) for name in indicator.flags]
+    return StructType(fields)
 
 
 def _fused(recurrences: list[Recurrence], carry_forward: bool) -> Recurrence:

@@ -3,8 +3,8 @@
 import numpy as np
 
 from panelrank.functions.scalars import growth, ratio
-from panelrank.functions.windows import earlier, rolling, running, trailing
-from panelrank.indicators.base import Indicator, over_bars
+from panelrank.functions.windows import earlier, running, trailing
+from panelrank.indicators.base import Indicator, Step, over_bars, rolling_mean
 from panelrank.indicators.trend import MIN_RANGE
 from panelrank.operators.recurrence import SeriesBlock, divide
 
@@ -28,7 +28,7 @@ def relative_strength_index(span: int = 14, smoothing: int = 3) -> Indicator:
 
     moves = {"_rsi_gain": "greatest(_change, 0D)", "_rsi_loss": "greatest(-_change, 0D)"}
     columns = ["momentum_rsi", "momentum_stoch_rsi", "momentum_stoch_rsi_k", "momentum_stoch_rsi_d"]
-    return Indicator([moves], recurrence, reads=list(moves), writes=columns)
+    return Indicator([Step(formulas=moves)], recurrence, reads=list(moves), writes=columns)
 
 
 def true_strength(slow: int = 25, fast: int = 13) -> Indicator:
@@ -50,31 +50,28 @@ def ultimate_oscillator() -> Indicator:
         return ratio(bought, over_bars("sum(_true_range)", rows, from_row=rows + 1))
 
     blend = " + ".join(f"{weight} * {pressure(rows)}" for rows, weight in ULTIMATE_WINDOWS)
-    return Indicator([{"momentum_uo": f"100 * ({blend}) / {sum(weight for _, weight in ULTIMATE_WINDOWS)}"}])
+    return Indicator([Step({"momentum_uo": f"100 * ({blend}) / {sum(weight for _, weight in ULTIMATE_WINDOWS)}"})])
 
 
 def stochastic(rows: int = 14, signal: int = 3) -> Indicator:
     """The close's position in the recent range, from below and (Williams %R) from above."""
-    extent = "_stoch_high - _stoch_low"
+    extremes = {"_stoch_high": over_bars("max(high_price)", rows), "_stoch_low": trailing("min(low_price)", rows)}
+    from_high, from_low = (ratio(f"100 * (close_price - {end})", "_stoch_high - _stoch_low") for end in extremes)
     return Indicator([
-        {"_stoch_high": over_bars("max(high_price)", rows), "_stoch_low": over_bars("min(low_price)", rows)},
-        {"momentum_stoch": ratio("100 * (close_price - _stoch_low)", extent)},
-        {
-            "momentum_stoch_signal": rolling("avg", "momentum_stoch", signal),
-            "momentum_wr": ratio("100 * (close_price - _stoch_high)", extent),
-        },
+        Step(extremes, {"momentum_stoch": from_low}),
+        Step({"momentum_stoch_signal": rolling_mean("momentum_stoch", signal)}, {"momentum_wr": from_high}),
     ])
 
 
 def awesome_oscillator(fast: int = 5, slow: int = 34) -> Indicator:
     """A fast mean of the bar midpoints less a slow one."""
-    midpoint = "avg((high_price + low_price) / 2)"
-    return Indicator([{"momentum_ao": f"{over_bars(midpoint, fast)} - {over_bars(midpoint, slow)}"}])
+    midpoint = "(high_price + low_price) / 2"
+    return Indicator([Step({"momentum_ao": f"{rolling_mean(midpoint, fast)} - {rolling_mean(midpoint, slow)}"})])
 
 
 def rate_of_change(rows: int = 12) -> Indicator:
     """The percentage change of the close over ``rows`` bars."""
-    return Indicator([{"momentum_roc": f"100 * {growth('close_price', earlier('close_price', rows))}"}])
+    return Indicator([Step({"momentum_roc": f"100 * {growth('close_price', earlier('close_price', rows))}"})])
 
 
 def price_oscillator(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
@@ -89,31 +86,28 @@ def volume_oscillator(fast: int = 12, slow: int = 26, signal: int = 9) -> Indica
 
 def adaptive_average(rows: int = 10, fast: int = 2, slow: int = 30) -> Indicator:
     """Kaufman's moving average, which speeds up while the price moves in one direction."""
-    travelled = trailing("sum(abs(_change))", rows)
+    efficiency = ratio(f"abs(close_price - {earlier('close_price', rows)})", trailing("sum(abs(_change))", rows))
     fastest, slowest = f"2D / {fast + 1}", f"2D / {slow + 1}"
+    inputs = {
+        "_kama_close": f"if(_row > {rows}, close_price, NULL)",
+        "_kama_speed": f"pow(coalesce(_kama_efficiency, 0D) * ({fastest} - {slowest}) + {slowest}, 2)",
+    }
     return Indicator(
-        [
-            {"_kama_efficiency": ratio(f"abs(close_price - {earlier('close_price', rows)})", travelled)},
-            {
-                "_kama_speed": f"pow(coalesce(_kama_efficiency, 0D) * ({fastest} - {slowest}) + {slowest}, 2)",
-                "_kama_close": f"if(_row > {rows}, close_price, NULL)",
-            },
-        ],
+        [Step({"_kama_efficiency": efficiency}, inputs)],
         lambda series: {"momentum_kama": series.smooth(series["_kama_close"], series["_kama_speed"])},
-        reads=["_kama_close", "_kama_speed"],
+        reads=list(inputs),
         writes=["momentum_kama"],
     )
 
 
 def simple_returns() -> Indicator:
     """The daily, logarithmic daily and cumulative returns of the close, in percent."""
-    return Indicator([
-        {
-            "others_dr": f"100 * {growth('close_price', '_close_1')}",
-            "others_dlr": f"100 * ln({ratio('close_price', '_close_1')})",
-            "others_cr": f"100 * {growth('close_price', running('first(close_price)'))}",
-        }
-    ])
+    formulas = {
+        "others_dr": f"100 * {growth('close_price', '_close_1')}",
+        "others_dlr": f"100 * ln({ratio('close_price', '_close_1')})",
+        "others_cr": f"100 * {growth('close_price', '_first_close')}",
+    }
+    return Indicator([Step({"_first_close": running("first(close_price)")}, formulas)])
 
 
 def _percentage_oscillator(name: str, source: str, fast: int, slow: int, signal: int) -> Indicator:

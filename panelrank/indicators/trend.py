@@ -3,8 +3,8 @@
 import numpy as np
 
 from panelrank.functions.scalars import growth, number, ratio
-from panelrank.functions.windows import earlier, rolling, trailing
-from panelrank.indicators.base import Indicator, over_bars
+from panelrank.functions.windows import earlier, trailing
+from panelrank.indicators.base import Indicator, Step, over_bars, rolling_mean
 from panelrank.indicators.volatility import PRICE_TOLERANCE
 from panelrank.operators.recurrence import SeriesBlock, divide
 
@@ -16,8 +16,8 @@ MIN_RANGE = 1e-6
 
 def simple_averages(fast: int = 12, slow: int = 26) -> Indicator:
     """A fast and a slow mean of the close."""
-    mean = "avg(close_price)"
-    return Indicator([{"trend_sma_fast": over_bars(mean, fast), "trend_sma_slow": over_bars(mean, slow)}])
+    means = {"trend_sma_fast": rolling_mean("close_price", fast), "trend_sma_slow": rolling_mean("close_price", slow)}
+    return Indicator([Step(means)])
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
@@ -35,18 +35,14 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
 
 def vortex(rows: int = 14) -> Indicator:
     """Upward and downward movement between bars, relative to the true range."""
-    return Indicator([
-        {
-            "_vortex_up": trailing("sum(abs(high_price - _low_1))", rows),
-            "_vortex_down": trailing("sum(abs(low_price - _high_1))", rows),
-            "_vortex_range": over_bars("sum(_true_range)", rows, from_row=rows + 1),
-        },
-        {
-            "trend_vortex_ind_pos": ratio("_vortex_up", "_vortex_range"),
-            "trend_vortex_ind_neg": ratio("_vortex_down", "_vortex_range"),
-        },
-        {"trend_vortex_ind_diff": "trend_vortex_ind_pos - trend_vortex_ind_neg"},
-    ])
+    windows = {
+        "_vortex_up": trailing("sum(abs(high_price - _low_1))", rows),
+        "_vortex_down": trailing("sum(abs(low_price - _high_1))", rows),
+        "_vortex_range": over_bars("sum(_true_range)", rows, from_row=rows + 1),
+    }
+    up, down = ratio("_vortex_up", "_vortex_range"), ratio("_vortex_down", "_vortex_range")
+    formulas = {"trend_vortex_ind_pos": up, "trend_vortex_ind_neg": down, "trend_vortex_ind_diff": f"{up} - {down}"}
+    return Indicator([Step(windows, formulas)])
 
 
 def trix(span: int = 15) -> Indicator:
@@ -71,17 +67,18 @@ def mass_index(span: int = 9, rows: int = 25) -> Indicator:
 
 def detrended_price(rows: int = 20) -> Indicator:
     """The close in the middle of the window, less the window's mean."""
-    return Indicator([{"trend_dpo": f"{earlier('close_price', rows // 2 + 1)} - {over_bars('avg(close_price)', rows)}"}])
+    middle, mean = earlier("close_price", rows // 2 + 1), rolling_mean("close_price", rows)
+    return Indicator([Step({"trend_dpo": f"{middle} - {mean}"})])
 
 
 def know_sure_thing(signal: int = 9) -> Indicator:
     """A weighted sum of four averaged rates of change, with its signal line."""
-    terms = (f"{weight} * {rolling('avg', f'_kst_rate_{back}', rows)}" for weight, back, rows in KST_TERMS)
+    rates = {f"_kst_{back}": f"100 * {growth('close_price', earlier('close_price', back))}" for _, back, _ in KST_TERMS}
+    terms = (f"{weight} * {rolling_mean(f'_kst_{back}', rows)}" for weight, back, rows in KST_TERMS)
     return Indicator([
-        {f"_kst_rate_{back}": f"100 * {growth('close_price', earlier('close_price', back))}" for _, back, _ in KST_TERMS},
-        {"trend_kst": " + ".join(terms)},
-        {"trend_kst_sig": rolling("avg", "trend_kst", signal)},
-        {"trend_kst_diff": "trend_kst - trend_kst_sig"},
+        Step(rates),
+        Step({"trend_kst": " + ".join(terms)}),
+        Step({"trend_kst_sig": rolling_mean("trend_kst", signal)}, {"trend_kst_diff": "trend_kst - trend_kst_sig"}),
     ])
 
 
@@ -91,18 +88,10 @@ def ichimoku(conversion: int = 9, base: int = 26, span: int = 52) -> Indicator:
     def midpoint(rows: int) -> str:
         return f"({over_bars('max(high_price)', rows)} + {trailing('min(low_price)', rows)}) / 2"
 
-    return Indicator([
-        {
-            "trend_ichimoku_conv": midpoint(conversion),
-            "trend_ichimoku_base": midpoint(base),
-            "_ichimoku_span": midpoint(span),
-        },
-        {"trend_ichimoku_a": "(trend_ichimoku_conv + trend_ichimoku_base) / 2", "trend_ichimoku_b": "_ichimoku_span"},
-        {
-            "trend_visual_ichimoku_a": earlier("trend_ichimoku_a", base),
-            "trend_visual_ichimoku_b": earlier("trend_ichimoku_b", base),
-        },
-    ])
+    lines = {"trend_ichimoku_conv": midpoint(conversion), "trend_ichimoku_base": midpoint(base), "_cloud": midpoint(span)}
+    spans = {"trend_ichimoku_a": "(trend_ichimoku_conv + trend_ichimoku_base) / 2", "trend_ichimoku_b": "_cloud"}
+    shifted = {f"trend_visual_ichimoku_{side}": earlier(f"trend_ichimoku_{side}", base) for side in "ab"}
+    return Indicator([Step(lines, spans), Step(shifted)])
 
 
 def schaff_cycle(fast: int = 23, slow: int = 50, rows: int = 10, span: int = 3) -> Indicator:
@@ -134,17 +123,17 @@ def directional_index(span: int = 14) -> Indicator:
         "_adx_down": f"CASE WHEN {fall} > greatest({rise}, 0) THEN {fall} WHEN _row > 1 THEN 0D END",
         "_adx_range": "if(_row > 1, _true_range, NULL)",
     }
-    return Indicator([moves], recurrence, reads=list(moves), writes=["trend_adx_pos", "trend_adx_neg", "trend_adx"])
+    columns = ["trend_adx_pos", "trend_adx_neg", "trend_adx"]
+    return Indicator([Step(formulas=moves)], recurrence, reads=list(moves), writes=columns)
 
 
 def commodity_channel(rows: int = 20, scale: float = 0.015) -> Indicator:
     """How far the typical price is from its mean, in mean absolute deviations."""
-    index = f"(_typical - _cci_mean) / ({number(scale)} * _cci_deviation)"
-    return Indicator([
-        {"_cci_prices": trailing("collect_list(_typical)", rows), "_cci_mean": over_bars("avg(_typical)", rows)},
-        {"_cci_deviation": f"aggregate(_cci_prices, 0D, (total, price) -> total + abs(price - _cci_mean)) / {rows}"},
-        {"trend_cci": f"if(_cci_deviation >= {PRICE_TOLERANCE}, {index}, NULL)"},
-    ])
+    windows = {"_cci_prices": trailing("collect_list(_typical)", rows), "_cci_mean": rolling_mean("_typical", rows)}
+    deviation = f"(total / {rows})"
+    index = f"if({deviation} >= {PRICE_TOLERANCE}, (_typical - _cci_mean) / ({number(scale)} * {deviation}), NULL)"
+    formula = f"aggregate(_cci_prices, 0D, (total, price) -> total + abs(price - _cci_mean), total -> {index})"
+    return Indicator([Step(windows, {"trend_cci": formula})])
 
 
 def aroon(rows: int = 25) -> Indicator:
@@ -153,14 +142,13 @@ def aroon(rows: int = 25) -> Indicator:
     def recency(prices: str, extreme: str) -> str:
         return f"if(_row > {rows}, 100D * (array_position({prices}, {extreme}({prices})) - 1) / {rows}, NULL)"
 
-    return Indicator([
-        {
-            "_aroon_highs": trailing("collect_list(high_price)", rows + 1),
-            "_aroon_lows": trailing("collect_list(low_price)", rows + 1),
-        },
-        {"trend_aroon_up": recency("_aroon_highs", "array_max"), "trend_aroon_down": recency("_aroon_lows", "array_min")},
-        {"trend_aroon_ind": "trend_aroon_up - trend_aroon_down"},
-    ])
+    windows = {
+        "_aroon_highs": trailing("collect_list(high_price)", rows + 1),
+        "_aroon_lows": trailing("collect_list(low_price)", rows + 1),
+    }
+    up, down = recency("_aroon_highs", "array_max"), recency("_aroon_lows", "array_min")
+    formulas = {"trend_aroon_up": up, "trend_aroon_down": down, "trend_aroon_ind": f"{up} - {down}"}
+    return Indicator([Step(windows, formulas)])
 
 
 def stop_and_reverse(step: float = 0.02, max_step: float = 0.2) -> Indicator:
@@ -177,7 +165,7 @@ def stop_and_reverse(step: float = 0.02, max_step: float = 0.2) -> Indicator:
         return columns
 
     flags = ["trend_psar_up_indicator", "trend_psar_down_indicator"]
-    return Indicator(recurrence=recurrence, writes=["trend_psar_up", "trend_psar_down", *flags], flags=flags)
+    return Indicator(recurrence=recurrence, writes=["trend_psar_up", "trend_psar_down"], flags=flags)
 
 
 def _follow_stops(series: SeriesBlock, step: float, max_step: float) -> tuple[np.ndarray, np.ndarray]:

@@ -36,6 +36,11 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one array per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def sum_vectors(
     frame: DataFrame,
     summarise: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]],
@@ -50,7 +55,7 @@ def sum_vectors(
 
     def partial_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(summarise(batches), np.zeros(size))
-        yield pa.record_batch([pa.ListArray.from_arrays([0, size], total)], ["cells"])
+        yield pa.record_batch([as_vectors(total.reshape(1, size))], ["cells"])
 
     partials = frame.mapInArrow(partial_sum, "cells array<double>")
     if partitions is not None and partitions <= MAX_COLLECTED_PARTIALS:

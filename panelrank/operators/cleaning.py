@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from panelrank.functions.scalars import finite, is_finite, number, quoted
 from panelrank.functions.windows import ROW_IN_SERIES, last_known, next_known, whole_series
 from panelrank.operators.columns import KEYS, LABEL, derive, drop_scratch, require_columns
+from panelrank.operators.recurrence import SeriesBlock, apply_recurrence
 
 
 def null_non_finite(frame: DataFrame) -> DataFrame:
@@ -83,13 +85,17 @@ def impute_ticker_mean(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def standardise_per_ticker(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Z-scores over each ticker's whole history; nulls count as 0 and a constant gives 0."""
-    scores = {}
-    for column in columns:
-        value = quoted(column)
-        mean, deviation = whole_series(f"avg({value})"), whole_series(f"stddev_pop({value})")
-        scores[column] = f"coalesce(try_divide({value} - {mean}, {deviation}), 0D)"
-    return derive(panel, {column: f"coalesce({quoted(column)}, 0D)" for column in columns}, scores)
+    """Z-scores over each ticker's whole history; nulls count as 0 and a constant gives 0.
+
+    This runs in Arrow batches, since two window aggregates for each of a hundred columns cost
+    several times as much.
+    """
+
+    def z_scores(series: SeriesBlock) -> dict[str, np.ndarray]:
+        return {column: series.standardised(np.nan_to_num(series[column])) for column in columns}
+
+    fields = [StructField(f.name, DoubleType()) if f.name in columns else f for f in panel.schema]
+    return apply_recurrence(derive(panel, {"_row": ROW_IN_SERIES}), z_scores, StructType(fields))
 
 
 def last_snapshot(panel: DataFrame) -> DataFrame:

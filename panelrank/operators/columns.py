@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from panelrank.errors import MissingColumnError
-from panelrank.functions.scalars import array, is_finite, quoted, text
+from panelrank.functions.scalars import array, finite, quoted, text
 
 KEYS = ("ticker", "trade_date")
 LABEL = "return_7d"
@@ -57,10 +57,14 @@ def drop_scratch(frame: DataFrame) -> DataFrame:
 def stack_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per finite cell: the ``keep`` expressions, 0-based ``column_no`` and ``value``.
 
-    Statistics of any number of columns then take one small aggregation by ``column_no``.
+    Statistics of any number of columns then take one small aggregation by ``column_no``. The
+    cells are gathered through ``transform`` in a projection of their own: fused with that
+    aggregation, a wide row makes a method that the JVM runs four times slower.
     """
     cells = array(f"double({quoted(column)})" for column in columns)
-    return frame.selectExpr(*keep, f"posexplode({cells}) AS (column_no, value)").filter(is_finite("value"))
+    gathered = frame.selectExpr(*keep, f"transform({cells}, cell -> {finite('cell')}) AS cells")
+    stacked = gathered.selectExpr(*gathered.columns[:-1], "posexplode_outer(cells) AS (column_no, value)")
+    return stacked.filter("value IS NOT NULL")
 
 
 def column_name(columns: Sequence[str], index: str = "column_no") -> str:

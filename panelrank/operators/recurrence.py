@@ -9,13 +9,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from panelrank.functions.windows import ROW_IN_SERIES
 from panelrank.operators.batches import whole_groups
-from panelrank.operators.columns import KEYS, derive
+from panelrank.operators.columns import KEYS
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 50_000
 
 
 class SeriesBlock:
@@ -26,6 +26,8 @@ class SeriesBlock:
         self.row = batch["_row"].to_numpy()
         self._starts = np.flatnonzero(self.row == 1)
         self._series = np.cumsum(self.row == 1) - 1
+        if self.row[0] != 1 or (self.row != np.arange(len(self.row)) - self._starts[self._series] + 1).any():
+            raise ValueError("a recurrence needs every ticker's rows together and in order")
         # steps[t] holds the position of row t + 1 of every series that is long enough.
         self.steps = np.split(np.argsort(self.row, kind="stable"), np.cumsum(np.bincount(self.row))[1:-1])
 
@@ -78,6 +80,14 @@ class SeriesBlock:
         seeded = np.where(seen == span, opening_sums[self._series] / span, values)
         return self.smooth(np.where(present & (seen >= span), seeded, np.nan), 1, span)
 
+    def standardised(self, values: np.ndarray) -> np.ndarray:
+        """Z-scores of null-free values by their series' population deviation; exactly 0 for a constant."""
+        lengths = np.bincount(self._series)
+        shifted = values - values[self._starts][self._series]
+        centred = shifted - (np.bincount(self._series, shifted) / lengths)[self._series]
+        deviations = np.sqrt(np.bincount(self._series, centred * centred) / lengths)
+        return centred / np.where(deviations > 0, deviations, 1)[self._series]
+
     def _seen(self, values: np.ndarray) -> np.ndarray:
         present = ~np.isnan(values)
         counts = np.cumsum(present)
@@ -92,25 +102,22 @@ def divide(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     return numerator / np.where(denominator == 0, np.nan, denominator)
 
 
-def with_recurrence(panel: DataFrame, recurrence: Recurrence, columns: Iterable[str]) -> DataFrame:
-    """Append the double ``columns`` that ``recurrence`` computes, and drop scratch columns.
+def apply_recurrence(panel: DataFrame, recurrence: Recurrence, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, each computed by ``recurrence`` or else taken from ``panel``.
 
-    An existing partitioning and sort by ticker is reused, but Spark forgets both afterwards,
-    so windows belong before this step.
+    ``panel`` must come from the window that numbered each ticker's rows from 1 as ``_row``; its
+    partitioning and sort are reused. Spark forgets both afterwards, so windows belong before this step.
     """
-    columns = list(columns)
-    kept = [field for field in panel.schema if not field.name.startswith("_")]
-    kept_names = [field.name for field in kept]
-    block_rows = BLOCK_ROWS
+    target, block_rows = to_arrow_schema(schema), BLOCK_ROWS
 
     def series_starts(batch: pa.RecordBatch) -> np.ndarray:
         return np.flatnonzero(batch["_row"].to_numpy() == 1)
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, series_starts, block_rows):
-            computed = recurrence(SeriesBlock(batch))
-            added = [pa.array(computed[column], mask=~np.isfinite(computed[column])) for column in columns]
-            yield pa.record_batch([*batch.select(kept_names).columns, *added], kept_names + columns)
+            columns = dict(zip(batch.column_names, batch.columns, strict=True))
+            for name, values in recurrence(SeriesBlock(batch)).items():
+                columns[name] = pa.array(values, target.field(name).type, mask=~np.isfinite(values))
+            yield pa.record_batch([columns[name] for name in target.names], target.names)
 
-    schema = StructType([*kept, *(StructField(column, DoubleType()) for column in columns)])
-    return derive(panel, {"_row": ROW_IN_SERIES}).sortWithinPartitions(*KEYS).mapInArrow(extend, schema)
+    return panel.sortWithinPartitions(*KEYS).mapInArrow(extend, schema)

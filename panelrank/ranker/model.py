@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelrank.errors import MissingInputError
 from panelrank.functions.scalars import text
-from panelrank.operators.batches import as_matrix
+from panelrank.operators.batches import as_matrix, as_vectors
 from panelrank.operators.bounded import collect_bounded, small_table
 from panelrank.ranker.trees import Tree
 from panelrank.runtime import concurrently
@@ -62,7 +62,7 @@ class Ranker:
         def running_sums(scaled: pa.Array) -> pa.Array:
             columns = _by_feature(scaled, width)
             sums = np.cumsum([_total(older, columns), *(tree.predict(columns) for tree in recent)], axis=0)[1:]
-            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, newest), sums.T.ravel())
+            return as_vectors(sums.T)
 
         staged = frame.select(*keep, F.posexplode(running_sums(F.expr(self.scaler.vector(frame)))))
         return staged.selectExpr(*keep, f"pos + {len(older) + 1} AS tree_count", "col AS score")

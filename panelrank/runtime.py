@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of bars is seconds of window work, so small partitions are still worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
