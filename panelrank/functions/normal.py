@@ -28,15 +28,17 @@ TAIL_AREA_RATE = 0.2316419
 TAIL_AREA = (0.0, 0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
 
-def normal_quantile(probability: str) -> str:
-    """The value below which a standard normal variable falls with this probability."""
+def normal_quantile(probability: str, name: str) -> list[dict[str, str]]:
+    """Layers for ``derive`` that end in ``name``, the standard normal quantile of ``probability``."""
     offset = f"({probability} - 0.5D)"
-    depth = f"sqrt(-ln(least({probability}, 1 - {probability})))"
-    return f"""CASE
-        WHEN abs({offset}) <= 0.425D THEN {offset} * {_rational(CENTRE, f"(0.180625D - {offset} * {offset})")}
-        WHEN {depth} <= 5 THEN sign({offset}) * {_rational(TAIL, f"({depth} - 1.6D)")}
-        ELSE sign({offset}) * {_rational(FAR_TAIL, f"({depth} - 5)")}
-    END"""
+    central = f"abs({offset}) <= 0.425D"
+    argument = f"if({central}, 0.180625D - {offset} * {offset}, _depth - if(_depth <= 5, 1.6D, 5D))"
+    tail = f"if(_depth <= 5, {_rational(TAIL, '_argument')}, {_rational(FAR_TAIL, '_argument')})"
+    return [
+        {"_depth": f"if({central}, 0D, sqrt(-ln(least({probability}, 1 - {probability}))))"},
+        {"_argument": f"coalesce({argument}, double('nan'))"},
+        {name: f"if({central}, {offset} * {_rational(CENTRE, '_argument')}, sign({offset}) * {tail})"},
+    ]
 
 
 def normal_upper_tail(z: str) -> str:

@@ -82,16 +82,34 @@ def know_sure_thing(signal: int = 9) -> Indicator:
     ])
 
 
-def ichimoku(conversion: int = 9, base: int = 26, span: int = 52) -> Indicator:
-    """Midpoints of three price ranges, and the cloud's spans as they were ``base`` bars ago."""
+def ichimoku(conversion: int = 9, base: int = 26) -> Indicator:
+    """Midpoints of three price ranges, and the cloud's spans as they were ``base`` bars ago.
 
-    def midpoint(rows: int) -> str:
-        return f"({over_bars('max(high_price)', rows)} + {trailing('min(low_price)', rows)}) / 2"
+    Span B covers twice ``base`` bars, so its extremes come from two base windows.
+    """
+
+    def span_b(back: int) -> str:
+        high, low = (f"{earlier(end, back)}, {earlier(end, back + base)}" for end in ("_base_high", "_base_low"))
+        return f"if(_row >= {back + 2 * base}, (greatest({high}) + least({low})) / 2, NULL)"
 
-    lines = {"trend_ichimoku_conv": midpoint(conversion), "trend_ichimoku_base": midpoint(base), "_cloud": midpoint(span)}
-    spans = {"trend_ichimoku_a": "(trend_ichimoku_conv + trend_ichimoku_base) / 2", "trend_ichimoku_b": "_cloud"}
-    shifted = {f"trend_visual_ichimoku_{side}": earlier(f"trend_ichimoku_{side}", base) for side in "ab"}
-    return Indicator([Step(lines, spans), Step(shifted)])
+    extremes = {
+        "_conversion_high": over_bars("max(high_price)", conversion),
+        "_conversion_low": trailing("min(low_price)", conversion),
+        "_base_high": over_bars("max(high_price)", base),
+        "_base_low": trailing("min(low_price)", base),
+    }
+    lines = {
+        "trend_ichimoku_conv": "(_conversion_high + _conversion_low) / 2",
+        "trend_ichimoku_base": "(_base_high + _base_low) / 2",
+    }
+    span_a = "(trend_ichimoku_conv + trend_ichimoku_base) / 2"
+    spans = {
+        "trend_ichimoku_a": span_a,
+        "trend_ichimoku_b": span_b(0),
+        "trend_visual_ichimoku_a": earlier(span_a, base),
+        "trend_visual_ichimoku_b": span_b(base),
+    }
+    return Indicator([Step(extremes, lines), Step(spans)])
 
 
 def schaff_cycle(fast: int = 23, slow: int = 50, rows: int = 10, span: int = 3) -> Indicator:

@@ -40,6 +40,11 @@ class Calendar:
         """The filter that keeps the rows on these dates."""
         return f"trade_date BETWEEN {day(self.dates[0])} AND {day(self.dates[-1])}" if self.dates else "false"
 
+    @property
+    def earlier_condition(self) -> str:
+        """The filter that keeps the rows before these dates."""
+        return f"trade_date < {day(self.dates[0])}" if self.dates else "false"
+
     @property
     def train(self) -> "Calendar":
         """The first three quarters of the dates."""

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from panelrank.errors import MissingColumnError
-from panelrank.functions.scalars import array, finite, quoted, text
+from panelrank.functions.scalars import array, is_finite, quoted, text
 
 KEYS = ("ticker", "trade_date")
 LABEL = "return_7d"
 LABEL_HORIZON = 7
 TECHNICAL_PREFIXES = ("momentum_", "trend_", "volatility_")
+MAX_FUSED_COLUMNS = 32
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], table: str = "the table") -> DataFrame:
@@ -49,6 +50,11 @@ def derive(frame: DataFrame, *layers: Mapping[str, str | Column]) -> DataFrame:
     return frame
 
 
+def aggregate(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """One row per value of the ``keys``, which like the ``aggregates`` are SQL expressions."""
+    return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
+
+
 def drop_scratch(frame: DataFrame) -> DataFrame:
     """Drop intermediate columns, whose names start with an underscore."""
     return frame.drop(*(column for column in frame.columns if column.startswith("_")))
@@ -57,14 +63,16 @@ def drop_scratch(frame: DataFrame) -> DataFrame:
 def stack_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per finite cell: the ``keep`` expressions, 0-based ``column_no`` and ``value``.
 
-    Statistics of any number of columns then take one small aggregation by ``column_no``. The
-    cells are gathered through ``transform`` in a projection of their own: fused with that
-    aggregation, a wide row makes a method that the JVM runs four times slower.
+    Statistics of any number of columns then take one small aggregation by ``column_no``.
     """
-    cells = array(f"double({quoted(column)})" for column in columns)
-    gathered = frame.selectExpr(*keep, f"transform({cells}, cell -> {finite('cell')}) AS cells")
+    cells = array(f"coalesce({quoted(column)}, double('nan'))" for column in columns)
+    if len(columns) > MAX_FUSED_COLUMNS:
+        # A lambda keeps this projection out of the aggregation's generated method, which would
+        # otherwise grow so long that the JVM runs it four times slower.
+        cells = f"transform({cells}, cell -> cell)"
+    gathered = frame.selectExpr(*keep, f"{cells} AS cells")
     stacked = gathered.selectExpr(*gathered.columns[:-1], "posexplode_outer(cells) AS (column_no, value)")
-    return stacked.filter("value IS NOT NULL")
+    return stacked.filter(is_finite("value"))
 
 
 def column_name(columns: Sequence[str], index: str = "column_no") -> str:

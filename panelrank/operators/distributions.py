@@ -99,8 +99,8 @@ def densities(frame: DataFrame, columns: Sequence[str], points: int = 200) -> Da
         stack_values(frame, columns).join(constants, "column_no"),
         {"place": "(value - low) / bandwidth"},
         {"middle": f"rint(place * {CELLS_PER_BANDWIDTH}) / {CELLS_PER_BANDWIDTH}"},
-        {"u": "place - middle"},
-        {"weight": "exp(-u * u / 2)"},
+        {"u": "coalesce(place - middle, 0D)"},
+        {"weight": "coalesce(exp(-u * u / 2), 0D)"},
     )
     terms = (f"sum(weight{' * u' * k}) / {math.factorial(k)}" for k in reversed(range(EXPANSION_TERMS)))
     cells = placed.groupBy("column_no", "middle").agg(F.expr(f"{array(terms)} AS terms"))
@@ -125,7 +125,7 @@ def shapiro_wilk(panel: DataFrame, columns: Sequence[str], significance: float =
     scored = derive(
         number_rows(values, order=["value", "tie_spreader"], within=["column_no"]),
         {"level": "(row_no + 0.625D) / (row_count + 0.25D)", "from_top": "row_count - 1 - row_no"},
-        {"normal_score": normal_quantile("level")},
+        *normal_quantile("level", "normal_score"),
     )
     sums = scored.groupBy("column_no").agg(
         F.expr("count(*) AS value_count"),

@@ -15,11 +15,11 @@ from panelrank.functions.scalars import array, cuts_exceeded, number, number_at
 from panelrank.operators.bounded import small_table
 from panelrank.operators.columns import derive, stack_values
 
-CELLS_PER_DOUBLING = 64
+CELLS_PER_LOG_UNIT = 64
 SUBCELLS = 65_536
 
 # Rises with the value. The offset keeps the smallest positive double above the cell of zero.
-_LOG_CELL = f"if(value = 0, 0L, bigint(sign(value)) * floor({CELLS_PER_DOUBLING} * (log2(abs(value)) + 1100)))"
+_LOG_CELL = f"if(value = 0, 0L, bigint(sign(value)) * floor({CELLS_PER_LOG_UNIT} * (ln(abs(value)) + 750)))"
 _CELL_SCHEMA = "column_no int, log_cell bigint, low double, high double, size bigint, below bigint, total bigint"
 
 

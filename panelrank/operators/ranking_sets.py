@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.scalars import array, cuts_exceeded, number, text
 from panelrank.operators.calendar import FOLDS, TRAIN_END_PCT, VALIDATION_END_PCT, Calendar
-from panelrank.operators.cleaning import distinct_panel, forward_fill, with_label
+from panelrank.operators.cleaning import distinct_panel, forward_fill, last_snapshot, null_non_finite, with_label
 from panelrank.operators.columns import KEYS, LABEL, derive, feature_columns
 from panelrank.operators.ordering import number_rows
 from panelrank.operators.quantiles import quartiles
@@ -20,6 +20,13 @@ def labelled_panel(rows: DataFrame) -> DataFrame:
     return forward_fill(distinct_panel(with_label(rows)), feature_columns(rows), default=0.0)
 
 
+def labelled_panel_on(rows: DataFrame, dates: Calendar) -> DataFrame:
+    """:func:`labelled_panel` on some dates. Earlier history is shuffled as just one row per ticker."""
+    carried = last_snapshot(null_non_finite(with_label(rows).filter(dates.earlier_condition)))
+    panel = distinct_panel(with_label(rows).filter(dates.condition)).unionByName(carried)
+    return forward_fill(panel, feature_columns(rows), default=0.0).filter(dates.condition)
+
+
 def label_quartiles(labelled: DataFrame) -> tuple[float, ...]:
     """The cuts between relevance grades; none for a table without rows."""
     return quartiles(labelled, [LABEL]).get(LABEL, ())

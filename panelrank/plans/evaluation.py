@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.errors import MissingInputError
 from panelrank.functions.scalars import text
 from panelrank.operators.bounded import collect_bounded
-from panelrank.operators.calendar import Calendar, latest_date, on_date
+from panelrank.operators.calendar import Calendar
 from panelrank.operators.cleaning import distinct_panel, with_label
 from panelrank.operators.columns import KEYS, LABEL
 from panelrank.operators.metrics import compare_models, list_metrics, single_list_ndcg
 from panelrank.operators.ordering import top_k
-from panelrank.operators.ranking_sets import add_relevance, evaluation_blocks, label_quartiles, labelled_panel
+from panelrank.operators.ranking_sets import (
+    add_relevance,
+    evaluation_blocks,
+    label_quartiles,
+    labelled_panel,
+    labelled_panel_on,
+)
 from panelrank.ranker.evaluation import block_metrics
 from panelrank.ranker.importance import rank_features
 from panelrank.ranker.model import MAX_SAVED_FEATURES, load_rankers, score_with_each
@@ -41,7 +47,7 @@ def last_day_top_ten(
     """
     rows = read_features(spark, data_dir)
     rankers = load_rankers(spark, artifact_dir or data_dir)
-    chosen = on_date(labelled_panel(rows), date or latest_date(with_label(rows)))
+    chosen = labelled_panel_on(rows, Calendar((date,)) if date else Calendar.of(with_label(rows)).last(1))
     best = top_k(score_with_each(chosen, rankers, [*KEYS, LABEL]), 10, ["model_name"])
     best = checkpointed(best.selectExpr("model_name", "rank_position", "trade_date", "ticker", "score", LABEL))
     lists = {f"top_ten_{r.name}": lambda name=r.name: best.filter(f"model_name = {text(name)}") for r in rankers}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.indicators.averages import SPANS, exponential_moving_averages, simple_moving_averages
 from panelrank.indicators.base import add_indicators
 from panelrank.operators import features
-from panelrank.operators.cleaning import distinct_panel, impute_ticker_mean, interpolate_linear, with_label
+from panelrank.operators.cleaning import collapse_copies, distinct_panel, impute_ticker_mean, interpolate_linear, with_label
 from panelrank.operators.columns import KEYS, LABEL, feature_columns, technical_columns
 from panelrank.plans.ingest import clean_bars
 from panelrank.runtime import cached, output_folder
@@ -67,7 +67,7 @@ def interpolate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature feed with gaps interpolated within each ticker and infinities set to 0."""
     rows = read_features(spark, data_dir)
     columns = feature_columns(rows)
-    return interpolate_linear(rows.select(*KEYS, *columns).dropDuplicates(list(KEYS)), columns)
+    return interpolate_linear(collapse_copies(rows.select(*KEYS, *columns)), columns)
 
 
 def clip_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from panelrank.operators.columns import KEYS, LABEL
 from panelrank.operators.features import MIN_VOLUME
 from panelrank.operators.metrics import TOP_K
 from panelrank.operators.ordering import top_k
-from panelrank.operators.ranking_sets import labelled_panel
+from panelrank.operators.ranking_sets import labelled_panel_on
 from panelrank.plans.ingest import clean_bars
 from panelrank.ranker.model import SERVING_MODEL, load_ranker
 from panelrank.runtime import checkpointed, concurrently, output_folder
@@ -108,12 +108,12 @@ def paper_trading_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored(
     spark: SparkSession, data_dir: str, artifact_dir: str | None, choose: Callable[[Calendar], Calendar]
 ) -> tuple[DataFrame, Calendar]:
-    """The serving ranker's scores on the chosen labelled dates. Gaps are filled from all history first."""
+    """The serving ranker's scores on the chosen labelled dates."""
     rows = read_features(spark, data_dir)
     ranker, dates = concurrently(
         spark, lambda: load_ranker(spark, artifact_dir or data_dir), lambda: choose(Calendar.of(with_label(rows)))
     )
-    return ranker.score(labelled_panel(rows).filter(dates.condition)).selectExpr(*KEYS, "score", LABEL), dates
+    return ranker.score(labelled_panel_on(rows, dates)).selectExpr(*KEYS, "score", LABEL), dates
 
 
 def _traded_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

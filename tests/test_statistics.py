@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelrank.functions.normal import normal_quantile, normal_upper_tail
+from panelrank.operators.columns import derive
 from panelrank.operators.distributions import shapiro_wilk
 from panelrank.operators.ordering import number_rows
 from panelrank.operators.quantiles import exact_quantiles
@@ -71,7 +72,7 @@ def test_rows_are_numbered_across_partitions(spark):
 
 def test_normal_distribution_functions(spark):
     levels = [1e-15, 1e-9, 0.001, 0.074, 0.076, 0.5, 0.8, 0.99, 1 - 1e-13]
-    quantiles = spark.createDataFrame(pa.table({"p": levels})).selectExpr("p", f"{normal_quantile('p')} AS z")
+    quantiles = derive(spark.createDataFrame(pa.table({"p": levels})), *normal_quantile("p", "z"))
     assert column(quantiles, "z", "p") == pytest.approx([NormalDist().inv_cdf(p) for p in levels], rel=1e-13)
     tails = quantiles.selectExpr("p", f"{normal_upper_tail('z')} AS tail")
     assert column(tails, "tail", "p") == pytest.approx([1 - p for p in levels], abs=1e-7)
