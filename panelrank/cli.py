@@ -8,7 +8,7 @@ import typing
 from collections.abc import Callable, Sequence
 
 from panelrank.errors import JobError
-from panelrank.jobs import all_jobs
+from panelrank.jobs import all_jobs, extra_arguments
 from panelrank.runtime import build_session
 
 log = logging.getLogger("panelrank")
@@ -42,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
+        for argument in extra_arguments(job):
+            command.add_argument(argument)
         command.add_argument("--save-result", metavar="DIR", help="write the rows to this new folder as Parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:

@@ -6,12 +6,12 @@ from itertools import zip_longest
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, NumericType, StructField, StructType
 
 from panelrank.functions.scalars import quoted
 from panelrank.functions.windows import ROW_IN_SERIES, earlier, trailing
 from panelrank.operators.cleaning import forward_fill
-from panelrank.operators.columns import derive
+from panelrank.operators.columns import derive, numeric_columns
 from panelrank.operators.recurrence import Recurrence, SeriesBlock, apply_recurrence
 
 # Terms that every indicator of unadjusted prices may use. Spark prunes those that none does.
@@ -86,19 +86,28 @@ def rolling_mean(value: str, rows: int) -> str:
 def add_indicators(bars: DataFrame, indicators: Sequence[Indicator], carry_forward: bool = False) -> DataFrame:
     """Append the indicators' columns to clean bars, with one shuffle and one sort by ticker.
 
-    With ``carry_forward`` a null takes the ticker's last earlier value of that column.
+    With ``carry_forward``, a null in any numeric column of the result then takes the ticker's
+    last earlier value.
     """
-    windowed = [column for indicator in indicators for column in indicator.windowed]
-    reads = dict.fromkeys(column for indicator in indicators for column in indicator.reads)
-    recurrences = [indicator.recurrence for indicator in indicators if indicator.recurrence]
     price_terms = PRICE_TERMS if "close_price" in bars.columns else ()
     panel = derive(bars, {"_row": ROW_IN_SERIES}, *price_terms, *_shared_layers(indicators))
-    panel = panel.selectExpr(*map(quoted, bars.columns), *windowed, *(["_row", *reads] if recurrences else []))
-    if carry_forward:
-        panel = forward_fill(panel, windowed)
-    if recurrences:
-        panel = apply_recurrence(panel, _fused(recurrences, carry_forward), _output_schema(bars, panel, indicators))
-    return panel
+    kept = [*map(quoted, bars.columns), *(column for indicator in indicators for column in indicator.windowed)]
+    recurrences = [indicator.recurrence for indicator in indicators if indicator.recurrence]
+    if not recurrences:
+        panel = panel.selectExpr(*kept)
+        return forward_fill(panel, numeric_columns(panel)) if carry_forward else panel
+
+    schema = _output_schema(bars, panel, indicators)
+    carried = [f.name for f in schema if carry_forward and isinstance(f.dataType, NumericType)]
+
+    def all_recurrences(series: SeriesBlock) -> dict[str, np.ndarray]:
+        columns = {name: values for recurrence in recurrences for name, values in recurrence(series).items()}
+        for name in carried:
+            columns[name] = series.last_known(columns[name] if name in columns else series[name])
+        return columns
+
+    reads = dict.fromkeys(column for indicator in indicators for column in indicator.reads)
+    return apply_recurrence(panel.selectExpr(*kept, "_row", *reads), all_recurrences, schema)
 
 
 def _shared_layers(indicators: Sequence[Indicator]) -> Iterable[dict]:
@@ -116,11 +125,3 @@ def _output_schema(bars: DataFrame, windowed: DataFrame, indicators: Sequence[In
         fields += [StructField(name, DoubleType()) for name in indicator.writes]
         fields += [StructField(name, IntegerType()) for name in indicator.flags]
     return StructType(fields)
-
-
-def _fused(recurrences: list[Recurrence], carry_forward: bool) -> Recurrence:
-    def compute(series: SeriesBlock) -> dict[str, np.ndarray]:
-        columns = {name: values for recurrence in recurrences for name, values in recurrence(series).items()}
-        return {name: series.last_known(values) for name, values in columns.items()} if carry_forward else columns
-
-    return compute

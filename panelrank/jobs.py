@@ -11,12 +11,21 @@ from panelrank import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in ``plans`` and ``streaming`` that need only ``(spark, data_dir)``."""
+    """The public functions in ``plans`` and ``streaming`` whose arguments start with ``spark, data_dir``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
-                if function.__module__ == found.name and not name.startswith("_") and required == ["spark", "data_dir"]:
+                if function.__module__ == found.name and _is_job(function):
                     jobs[name] = function
     return jobs
+
+
+def extra_arguments(job: Callable[..., DataFrame]) -> list[str]:
+    """The names of the arguments that a job requires besides ``spark`` and ``data_dir``."""
+    return [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty][2:]
+
+
+def _is_job(function: Callable) -> bool:
+    leading = list(inspect.signature(function).parameters)[:2]
+    return not function.__name__.startswith("_") and leading == ["spark", "data_dir"]

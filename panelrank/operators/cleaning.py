@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from panelrank.functions.scalars import finite, is_finite, number, quoted
 from panelrank.functions.windows import ROW_IN_SERIES, last_known, next_known, whole_series
-from panelrank.operators.columns import KEYS, LABEL, aggregate, derive, drop_scratch, require_columns
+from panelrank.operators.columns import KEYS, LABEL, derive, drop_scratch, require_columns
 from panelrank.operators.recurrence import SeriesBlock, apply_recurrence
 
 
@@ -35,7 +35,7 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     ``max`` picks the common value with half the shuffled state that ``dropDuplicates`` keeps.
     """
     values = [quoted(column) for column in rows.columns if column not in KEYS]
-    return aggregate(rows, KEYS, *(f"max({value}) AS {value}" for value in values))
+    return rows.groupBy(*KEYS).agg(*(F.expr(f"max({value}) AS {value}") for value in values))
 
 
 def with_label(rows: DataFrame) -> DataFrame:

@@ -50,11 +50,6 @@ def derive(frame: DataFrame, *layers: Mapping[str, str | Column]) -> DataFrame:
     return frame
 
 
-def aggregate(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """One row per value of the ``keys``, which like the ``aggregates`` are SQL expressions."""
-    return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
-
-
 def drop_scratch(frame: DataFrame) -> DataFrame:
     """Drop intermediate columns, whose names start with an underscore."""
     return frame.drop(*(column for column in frame.columns if column.startswith("_")))

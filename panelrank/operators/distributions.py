@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.functions.normal import normal_quantile, normal_upper_tail
-from panelrank.functions.scalars import array, polynomial
+from panelrank.functions.scalars import array, finite, number, polynomial, quoted
 from panelrank.operators.bounded import small_table
 from panelrank.operators.columns import derive, stack_values
 from panelrank.operators.ordering import number_rows
@@ -38,6 +38,16 @@ class Moments(NamedTuple):
     mean: float
     deviation: float
 
+    @property
+    def axis(self) -> tuple[float, float]:
+        """The ends of a plot axis: the extremes, or half a unit around a constant."""
+        return (self.low, self.high) if self.low < self.high else (self.low - 0.5, self.high + 0.5)
+
+    @property
+    def bandwidth(self) -> float:
+        """Scott's rule: the sample standard deviation over the fifth root of the size."""
+        return self.deviation * math.sqrt(self.size / (self.size - 1)) * self.size**-0.2
+
 
 def column_moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of each column that has values, in the order given."""
@@ -48,34 +58,38 @@ def column_moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, Moment
 
 def histograms(frame: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
     """Counts in equal-width bins between each column's extremes; the last bin holds the maximum."""
-    ranges = {
-        column: (found.low, found.high) if found.low < found.high else (found.low - 0.5, found.high + 0.5)
-        for column, found in column_moments(frame, columns).items()
-    }
     axes = small_table(
         frame.sparkSession,
-        ((columns.index(column), column, low, high) for column, (low, high) in ranges.items()),
+        ((columns.index(column), column, *found.axis) for column, found in column_moments(frame, columns).items()),
         "column_no int, feature string, low double, high double",
     )
-    counts = (
-        stack_values(frame, columns)
-        .join(F.broadcast(axes), "column_no")
-        .groupBy("column_no", F.expr(f"int(least({bins - 1}, floor(try_divide({bins} * (value - low), high - low)))) AS bin_no"))
-        .count()
-    )
+    values = stack_values(frame, columns).join(F.broadcast(axes), "column_no")
+    counts = values.groupBy("column_no", F.expr(f"{_bin('value', 'low', 'high', bins)} AS bin_no")).count()
     return (
         axes.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
         .join(F.broadcast(counts), ["column_no", "bin_no"], "left")
         .selectExpr(
             "feature",
             "bin_no",
-            f"low + bin_no * (high - low) / {bins} AS bin_start",
-            f"low + (bin_no + 1) * (high - low) / {bins} AS bin_end",
+            f"{_edge('bin_no', 'low', 'high', bins)} AS bin_start",
+            f"{_edge('(bin_no + 1)', 'low', 'high', bins)} AS bin_end",
             "coalesce(count, 0) AS value_count",
         )
     )
 
 
+def scatter_grid(frame: DataFrame, x: str, y: str, bins: int = 50) -> DataFrame:
+    """A scatter plot of any number of rows: their counts in the occupied cells of an even grid."""
+    points = frame.selectExpr(f"{finite(quoted(x))} AS x", f"{finite(quoted(y))} AS y").dropna()
+    moments = column_moments(points, points.columns)
+    cells, corners = [], []
+    for axis, column in (("x", x), ("y", y)):
+        low, high = map(number, moments[axis].axis if moments else (None, None))
+        cells.append(f"{_bin(axis, low, high, bins)} AS {axis}_bin")
+        corners.append(f"{_edge(f'{axis}_bin', low, high, bins)} AS {quoted(f'{column}_from')}")
+    return points.groupBy(*map(F.expr, cells)).count().selectExpr("x_bin", "y_bin", *corners, "count AS row_count")
+
+
 def densities(frame: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel densities, with Scott's bandwidth, on a grid between each column's extremes.
 
@@ -83,18 +97,13 @@ def densities(frame: DataFrame, columns: Sequence[str], points: int = 200) -> Da
     narrow cell and a grid point d from it. The kernel is exp(-d²/2) exp(-u²/2) Σ (du)^k / k!, so
     the sums of exp(-u²/2) u^k per cell say all there is to know about the values.
     """
-    axes = {
-        column: (found, found.deviation * math.sqrt(found.size / (found.size - 1)) * found.size**-0.2)
+    axes = (
+        (columns.index(column), column, found.size, found.low, found.high, found.bandwidth)
         for column, found in column_moments(frame, columns).items()
         if found.low < found.high
-    }
-    constants = F.broadcast(
-        small_table(
-            frame.sparkSession,
-            ((columns.index(column), column, *found[:3], bandwidth) for column, (found, bandwidth) in axes.items()),
-            "column_no int, feature string, size bigint, low double, high double, bandwidth double",
-        )
     )
+    schema = "column_no int, feature string, size bigint, low double, high double, bandwidth double"
+    constants = F.broadcast(small_table(frame.sparkSession, axes, schema))
     placed = derive(
         stack_values(frame, columns).join(constants, "column_no"),
         {"place": "(value - low) / bandwidth"},
@@ -142,6 +151,14 @@ def shapiro_wilk(panel: DataFrame, columns: Sequence[str], significance: float =
     )
 
 
+def _bin(value: str, low: str, high: str, bins: int) -> str:
+    return f"int(least({bins - 1}, floor(try_divide({bins} * ({value} - {low}), {high} - {low}))))"
+
+
+def _edge(bin_no: str, low: str, high: str, bins: int) -> str:
+    return f"{low} + {bin_no} * ({high} - {low}) / {bins}"
+
+
 def _w_statistic() -> list[dict[str, str]]:
     def weight(i: int, correction: Sequence[float]) -> str:
         return f"try_divide(score_{i}, sqrt(score_squares)) + {polynomial(correction, 'pow(n, -0.5D)')}"

@@ -10,7 +10,7 @@ from panelrank.operators import portfolio
 from panelrank.operators.calendar import Calendar
 from panelrank.operators.cleaning import distinct_panel, with_label
 from panelrank.operators.columns import KEYS, LABEL
-from panelrank.operators.features import MIN_VOLUME
+from panelrank.operators.features import MIN_VOLUME, screen_by_average_volume
 from panelrank.operators.metrics import TOP_K
 from panelrank.operators.ordering import top_k
 from panelrank.operators.ranking_sets import labelled_panel_on
@@ -39,6 +39,14 @@ def liquid_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.selectExpr("trade_date", "rank_position", "ticker", "score", "volume", "candidate_count")
 
 
+def screened_top_picks(spark: SparkSession, data_dir: str, artifact_dir: str | None = None) -> DataFrame:
+    """The saved ranker's daily top five, scoring only tickers whose 20-bar mean volume is above 100,000."""
+    ranker = load_ranker(spark, artifact_dir or data_dir)
+    liquid = screen_by_average_volume(_traded_volumes(spark, data_dir))
+    candidates = distinct_panel(read_features(spark, data_dir)).join(liquid, list(KEYS), "left_semi")
+    return top_k(ranker.score(candidates), TOP_K).selectExpr("trade_date", "rank_position", "ticker", "score")
+
+
 def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exit date, costs and proceeds of every logged pick of the last fifth of dates, per scenario."""
     rows = read_judged_scores(spark, data_dir)

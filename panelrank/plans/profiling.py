@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.functions.scalars import text
 from panelrank.operators import distributions, profiling
 from panelrank.operators.cleaning import distinct_panel, with_label
-from panelrank.operators.columns import numeric_columns
+from panelrank.operators.columns import LABEL, numeric_columns
 from panelrank.operators.quantiles import approximate_quantiles
 from panelrank.plans.features import KEY_COLUMNS
 from panelrank.sources.bars import IS_COMPLETE
@@ -56,6 +56,11 @@ def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.densities(_panel(spark, data_dir), KEY_COLUMNS)
 
 
+def return_by_beta_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter of forward return against beta, as row counts on a 50 by 50 grid."""
+    return distributions.scatter_grid(_panel(spark, data_dir), "beta", LABEL)
+
+
 def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the label and key features look normal, by the Shapiro-Wilk test on all their values."""
     return distributions.shapiro_wilk(_panel(spark, data_dir), KEY_COLUMNS)

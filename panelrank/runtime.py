@@ -15,6 +15,7 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A megabyte of bars is seconds of window work, so small partitions are still worth a core.
@@ -36,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not context.master.startswith("local"):
             raise JobError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelrank-"))
     return (configured or context.getCheckpointDir()).rstrip("/")

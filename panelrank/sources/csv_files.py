@@ -16,6 +16,7 @@ DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 # Texts may hold line breaks, so a file cannot be split between tasks and must stay moderate.
 ROWS_PER_FILE = 250_000
@@ -26,9 +27,14 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of ``schema``, found by their names in the header; a missing one is an error."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The columns of ``schema``, found by their names in the header; a missing one is an error.
+
+    Without a schema all columns are read, and an extra scan infers their types.
+    """
     with reporting_absence("the CSV dataset", path):
+        if schema is None:
+            return scan_csv(spark, path, spark.read.options(**DIALECT).csv(path, inferSchema=True, multiLine=True).schema)
         header = require_columns(spark.read.options(**DIALECT).csv(path), schema.names, path).columns
     stored = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
     return scan_csv(spark, path, stored).selectExpr(*map(quoted, schema.names))

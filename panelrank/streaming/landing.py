@@ -10,9 +10,9 @@ from panelrank.sources import files
 from panelrank.sources.tables import SCHEMAS, table_path
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a table, oldest first, as a stream with the table's declared schema."""
-    path = table_path(data_dir, name)
+    path = table_path(folder, name)
     if not files.exists(spark, path):
         raise MissingInputError(f"{name} was not found at {path}")
     reader = spark.readStream.schema(SCHEMAS[name])

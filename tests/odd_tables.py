@@ -127,7 +127,7 @@ def _feature_rows(random):
     for i, date in enumerate(DATES):
         for ticker in TICKERS[: {5: 1, 40: 4, 76: 3, 80: 1}.get(i, 10)]:
             row = {name: _spoiled(random, round(random.normal(), 2), 0.1) for name in (*FEED_FEATURES, "return_7d")}
-            row |= {"beta": None, "sentiment": 0.1, "volume": row["volume"] and 1e12 + row["volume"] * 1e6}
+            row |= {"pe_ratio": None, "beta": 1.25, "sentiment": 0.1, "volume": row["volume"] and 1e12 + row["volume"] * 1e6}
             row |= {"return_7d": None if i == len(DATES) - 1 else row["return_7d"] and row["return_7d"] / 16}
             late = random.random() < 0.1
             rows += [row | {"ticker": ticker, "trade_date": date, "landed_at": instant(24 * i + 60 * late)}] * (1 + late)
