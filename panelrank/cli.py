@@ -39,7 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         for argument in extra_arguments(job):

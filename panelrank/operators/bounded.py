@@ -26,6 +26,15 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_per_date(frame: DataFrame) -> DataFrame:
+    """Mark for a broadcast join a table that has a fixed few rows per date.
+
+    The calendar bounds it, whatever the number of tickers. Spark cannot know that, and would
+    shuffle the panel by date, which puts all rows of a crowded date into one task.
+    """
+    return F.broadcast(frame)
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``frame`` for a broadcast join if it is small; a larger one is joined by shuffle."""
     return F.broadcast(frame) if frame.count() <= max_rows else frame

@@ -65,6 +65,10 @@ class Calendar:
         """The last fifth of the dates."""
         return self.last(self._share(BACKTEST_PCT))
 
+    def rows_of(self, panel: DataFrame) -> DataFrame:
+        """The panel's rows on these dates."""
+        return panel.filter(self.condition)
+
     def last(self, count: int) -> "Calendar":
         """The last ``count`` dates, or all if there are fewer."""
         return self[max(len(self) - count, 0) :]
@@ -74,9 +78,12 @@ class Calendar:
         size = len(self) // (folds + 1)
         return [(self[: i * size], self[i * size : (i + 1) * size]) for i in range(1, folds + 1) if size]
 
-    def exit_date(self, entry: dt.date, holding_days: int) -> dt.date | None:
-        """The first date at least ``holding_days`` calendar days after ``entry``, if any."""
-        position = bisect.bisect_left(self.dates, entry + dt.timedelta(days=holding_days))
+    def exit_date(self, entry: dt.date, holding_days: int, in_trading_days: bool = False) -> dt.date | None:
+        """The first date at least ``holding_days`` calendar or trading days after ``entry``, if any."""
+        if in_trading_days:
+            position = bisect.bisect_left(self.dates, entry) + holding_days
+        else:
+            position = bisect.bisect_left(self.dates, entry + dt.timedelta(days=holding_days))
         return self.dates[position] if position < len(self) else None
 
     def _share(self, percent: int) -> int:

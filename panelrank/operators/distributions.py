@@ -145,9 +145,9 @@ def shapiro_wilk(panel: DataFrame, columns: Sequence[str], significance: float =
         *(F.expr(f"max(normal_score) FILTER (WHERE from_top = {i}) AS score_{i}") for i in (0, 1)),
         *(F.expr(f"sum(value * (int(from_top = {i}) - int(row_no = {i}))) AS gap_{i}") for i in (0, 1)),
     )
-    tested = derive(sums, *_w_statistic(), *_p_value())
+    tested = derive(sums, *_w_statistic(), *_p_value(), {"is_normal": f"p_value > {number(significance)}"})
     return per_column(tested, columns).selectExpr(
-        "feature", "coalesce(value_count, 0) AS value_count", "w_statistic", "p_value", f"p_value > {significance}D AS is_normal"
+        "feature", "coalesce(value_count, 0) AS value_count", "w_statistic", "p_value", "is_normal"
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelrank.functions.aggregates import pearson
 from panelrank.functions.scalars import growth, ratio
 from panelrank.functions.windows import earlier, later, trailing
+from panelrank.operators.bounded import broadcast_per_date
 from panelrank.operators.columns import LABEL_HORIZON, derive
 
 LAGS = (1, 3, 5)
@@ -66,12 +67,9 @@ def add_financial_ratios(panel: DataFrame) -> DataFrame:
 
 
 def add_market_level(panel: DataFrame) -> DataFrame:
-    """``market_level``: the mean adjusted close of the row's date.
-
-    The means are one row per date and are broadcast, so no date's rows ever meet in one task.
-    """
+    """``market_level``: the mean adjusted close of the row's date."""
     levels = panel.groupBy("trade_date").agg(F.expr("avg(adj_close) AS market_level"))
-    return panel.join(F.broadcast(levels), "trade_date")
+    return panel.join(broadcast_per_date(levels), "trade_date")
 
 
 def add_rolling_beta(panel: DataFrame, rows: int = 30) -> DataFrame:
@@ -92,5 +90,8 @@ def correlate_with_market(panel: DataFrame) -> DataFrame:
 
 def screen_by_average_volume(bars: DataFrame, rows: int = 20, min_volume: float = MIN_VOLUME) -> DataFrame:
     """The bars whose mean volume over the last ``rows`` bars is above ``min_volume``."""
-    averaged = {"average_volume": trailing("avg(volume)", rows), "volume_count": f"int({trailing('count(volume)', rows)})"}
+    averaged = {
+        "average_volume": trailing("avg(volume)", rows),
+        "volume_count": f"int({trailing('count(volume)', rows)})",
+    }
     return derive(bars, averaged).filter(f"average_volume > {min_volume}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.functions.scalars import number_at, ratio
+from panelrank.operators.bounded import broadcast_per_date
 from panelrank.operators.columns import derive
 from panelrank.operators.ordering import number_rows, top_k
 from panelrank.operators.ranking_sets import TOP_GRADE
@@ -39,14 +40,15 @@ def list_metrics(scored: DataFrame, within: Sequence[str] = ("trade_date",), k:
         F.expr("min(score) AS cut_off"),
         F.expr(f"avg(int(relevance >= {RELEVANT_GRADE})) AS top_precision"),
     )
-    leaders = F.broadcast(leaders)
+    leaders = broadcast_per_date(leaders)
     totals = scored.join(leaders, list(within)).groupBy(*within).agg(
         F.expr("count(*) AS item_count"),
         F.expr("avg(relevance) FILTER (WHERE score = cut_off) AS cut_off_gain"),
         F.expr(f"{ideal_dcg(k)} AS ideal"),
     )
     tied = "filter(leaders, other -> other.score = leader.score)"
-    gain = f"if(leader.score = cut_off, cut_off_gain, aggregate({tied}, 0, (s, other) -> s + other.relevance) / size({tied}))"
+    tied_mean = f"aggregate({tied}, 0, (grades, other) -> grades + other.relevance) / size({tied})"
+    gain = f"if(leader.score = cut_off, cut_off_gain, {tied_mean})"
     dcg = f"aggregate(leaders, 0D, (total, leader) -> total + {gain} / log2(leader.rank_position + 1))"
     return totals.join(leaders, list(within)).selectExpr(
         *within, "item_count", f"{_normalised(dcg, 'ideal')} AS ndcg", "top_precision"
@@ -76,7 +78,9 @@ def single_list_ndcg(scored: DataFrame) -> DataFrame:
         F.expr(f"sum(({ideal_gain}) / log2(row_no + 2)) AS ideal_dcg"),
     )
     totals = ties.selectExpr(
-        "coalesce(sum(size), 0) AS item_count", "coalesce(sum(dcg), 0D) AS dcg", "coalesce(sum(ideal_dcg), 0D) AS ideal_dcg"
+        "coalesce(sum(size), 0) AS item_count",
+        "coalesce(sum(dcg), 0D) AS dcg",
+        "coalesce(sum(ideal_dcg), 0D) AS ideal_dcg",
     )
     return derive(totals, {"ndcg": _normalised("dcg", "ideal_dcg")})
 

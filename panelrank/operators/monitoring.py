@@ -35,7 +35,7 @@ def population_stability(
     panel: DataFrame, columns: Sequence[str], baseline: Calendar, watched: Calendar, bins: int = 10
 ) -> DataFrame:
     """Per column and month of the ``watched`` dates, its shift from the ``baseline`` deciles."""
-    cuts = exact_quantiles(panel.filter(baseline.condition), columns, bins)
+    cuts = exact_quantiles(baseline.rows_of(panel), columns, bins)
     # The baseline is counted in the same pass, as the month that is null.
     month = f"if({baseline.condition}, NULL, trunc(trade_date, 'month')) AS month_start"
     shares = array(f"greatest(count_if(bin = {i}) / count(*), {MIN_SHARE})" for i in range(bins))

@@ -84,7 +84,9 @@ def approximate_quantiles(
     return (
         per_column(sketches, columns)
         .selectExpr("*", f"posexplode({array(map(str, levels_pct))}) AS (level_no, level_pct)")
-        .selectExpr("feature", "level_pct", "coalesce(value_count, 0) AS value_count", "estimates[level_no] AS estimate")
+        .selectExpr(
+            "feature", "level_pct", "coalesce(value_count, 0) AS value_count", "estimates[level_no] AS estimate"
+        )
     )
 
 
@@ -95,7 +97,9 @@ def per_column(statistics: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _count_cells(values: DataFrame, *keys: str) -> DataFrame:
-    return values.groupBy(*keys).agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size"))
+    return values.groupBy(*keys).agg(
+        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")
+    )
 
 
 def _subdivide(values: DataFrame, cells: DataFrame, subcells: int) -> DataFrame:

@@ -23,8 +23,8 @@ def labelled_panel(rows: DataFrame) -> DataFrame:
 def labelled_panel_on(rows: DataFrame, dates: Calendar) -> DataFrame:
     """:func:`labelled_panel` on some dates. Earlier history is shuffled as just one row per ticker."""
     carried = last_snapshot(null_non_finite(with_label(rows).filter(dates.earlier_condition)))
-    panel = distinct_panel(with_label(rows).filter(dates.condition)).unionByName(carried)
-    return forward_fill(panel, feature_columns(rows), default=0.0).filter(dates.condition)
+    panel = distinct_panel(dates.rows_of(with_label(rows))).unionByName(carried)
+    return dates.rows_of(forward_fill(panel, feature_columns(rows), default=0.0))
 
 
 def label_quartiles(labelled: DataFrame) -> tuple[float, ...]:

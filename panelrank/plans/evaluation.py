@@ -1,11 +1,11 @@
 """Jobs that apply the saved rankers to history and measure how well scores rank."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.errors import MissingInputError
-from panelrank.functions.scalars import text
 from panelrank.operators.bounded import collect_bounded
 from panelrank.operators.calendar import Calendar
 from panelrank.operators.cleaning import distinct_panel, with_label
@@ -19,6 +19,7 @@ from panelrank.operators.ranking_sets import (
     labelled_panel,
     labelled_panel_on,
 )
+from panelrank.plans.training import REPORTED_TICKERS
 from panelrank.ranker.evaluation import block_metrics
 from panelrank.ranker.importance import rank_features
 from panelrank.ranker.model import MAX_SAVED_FEATURES, load_rankers, score_with_each
@@ -48,9 +49,9 @@ def last_day_top_ten(
     rows = read_features(spark, data_dir)
     rankers = load_rankers(spark, artifact_dir or data_dir)
     chosen = labelled_panel_on(rows, Calendar((date,)) if date else Calendar.of(with_label(rows)).last(1))
-    best = top_k(score_with_each(chosen, rankers, [*KEYS, LABEL]), 10, ["model_name"])
+    best = top_k(score_with_each(chosen, rankers, [*KEYS, LABEL]), REPORTED_TICKERS, ["model_name"])
     best = checkpointed(best.selectExpr("model_name", "rank_position", "trade_date", "ticker", "score", LABEL))
-    lists = {f"top_ten_{r.name}": lambda name=r.name: best.filter(f"model_name = {text(name)}") for r in rankers}
+    lists = {f"top_ten_{r.name}": partial(best.filter, best.model_name == r.name) for r in rankers}
     write_reports(spark, output_folder(spark, output_dir, "last_day_top_ten"), **lists)
     return best
 
@@ -89,4 +90,4 @@ def global_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDCG of the logged scores with all test dates ranked as one list, without a cut-off."""
     rows = read_judged_scores(spark, data_dir)
     calendar, graded = concurrently(spark, lambda: Calendar.of(rows), lambda: add_relevance(distinct_panel(rows)))
-    return single_list_ndcg(graded.filter(calendar.test.condition))
+    return single_list_ndcg(calendar.test.rows_of(graded))

@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.indicators.averages import SPANS, exponential_moving_averages, simple_moving_averages
 from panelrank.indicators.base import add_indicators
 from panelrank.operators import features
-from panelrank.operators.cleaning import collapse_copies, distinct_panel, impute_ticker_mean, interpolate_linear, with_label
+from panelrank.operators.cleaning import (
+    collapse_copies,
+    distinct_panel,
+    impute_ticker_mean,
+    interpolate_linear,
+    with_label,
+)
 from panelrank.operators.columns import KEYS, LABEL, feature_columns, technical_columns
 from panelrank.plans.ingest import clean_bars
 from panelrank.runtime import cached, output_folder

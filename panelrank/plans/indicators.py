@@ -25,7 +25,9 @@ def volume_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def money_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chaikin money flow, the rolling volume-weighted price and the money flow index."""
-    return _per_bar(spark, data_dir, volume.chaikin_money_flow(), volume.volume_weighted_price(), volume.money_flow_index())
+    return _per_bar(
+        spark, data_dir, volume.chaikin_money_flow(), volume.volume_weighted_price(), volume.money_flow_index()
+    )
 
 
 def force_and_ease_of_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,12 @@ def vortex_and_ultimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_of_change_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and cumulative returns, rate of change, know-sure-thing and the detrended price."""
     return _per_bar(
-        spark, data_dir, momentum.simple_returns(), momentum.rate_of_change(), trend.know_sure_thing(), trend.detrended_price()
+        spark,
+        data_dir,
+        momentum.simple_returns(),
+        momentum.rate_of_change(),
+        trend.know_sure_thing(),
+        trend.detrended_price(),
     )
 
 
@@ -83,7 +90,12 @@ def range_oscillators(spark: SparkSession, data_dir: str) -> DataFrame:
 def macd_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """12- and 26-bar averages, MACD, and the percentage price and volume oscillators."""
     return _per_bar(
-        spark, data_dir, trend.simple_averages(), trend.macd(), momentum.price_oscillator(), momentum.volume_oscillator()
+        spark,
+        data_dir,
+        trend.simple_averages(),
+        trend.macd(),
+        momentum.price_oscillator(),
+        momentum.volume_oscillator(),
     )
 
 

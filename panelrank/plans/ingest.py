@@ -11,9 +11,9 @@ from panelrank.sources.csv_files import read_csv, write_csv
 from panelrank.sources.fundamentals import attach_fundamentals, fundamentals
 from panelrank.sources.news import recent_articles, unreadable_responses
 from panelrank.sources.reports import report_rejects
-from panelrank.sources.tables import BAR_VALUES, read_table
+from panelrank.sources.tables import BAR_VALUES, BAR_VALUES_SCHEMA, read_table
 
-BAR_PANEL_SCHEMA = f"ticker string, trade_date date, {' double, '.join(BAR_VALUES)} double, batch_id bigint"
+BAR_PANEL_SCHEMA = f"ticker string, trade_date date, {BAR_VALUES_SCHEMA}, batch_id bigint"
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:

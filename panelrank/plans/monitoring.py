@@ -18,7 +18,7 @@ from panelrank.plans.ingest import clean_bars
 from panelrank.plans.training import DEFAULT_TREES
 from panelrank.ranker.boosting import fit_ranker
 from panelrank.ranker.registry import Deployment, ModelRegistry
-from panelrank.ranker.settings import YETIRANK
+from panelrank.ranker.settings import YETIRANK, BoostingSettings
 from panelrank.runtime import checkpointed, output_folder
 from panelrank.sources.csv_files import store_csv
 from panelrank.sources.score_log import read_judged_scores
@@ -46,7 +46,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's population stability index by month after the training dates."""
     rows = read_features(spark, data_dir)
     calendar = Calendar.of(rows)
-    return population_stability(distinct_panel(rows), feature_columns(rows), calendar.train, calendar[len(calendar.train) :])
+    baseline, watched = calendar.train, calendar[len(calendar.train) :]
+    return population_stability(distinct_panel(rows), feature_columns(rows), baseline, watched)
 
 
 def retrain_on_trigger(
@@ -64,25 +65,31 @@ def retrain_on_trigger(
     the registry ``models`` and takes over the dates after them. Returns each date's top five
     with the ``model_version`` that picked them. A rerun without new labels trains nothing.
     """
+    settings = YETIRANK.limited_to(max_trees)
     folder = output_folder(spark, output_dir, "retrain_on_trigger")
     registry = ModelRegistry(spark, f"{folder}/models", artifact_dir or data_dir)
     incumbent = registry.in_service()
     rows = read_features(spark, data_dir)
-    features = feature_columns(rows)
-    panel = checkpointed(forward_fill(distinct_panel(rows), features, default=0.0))
+    panel = checkpointed(forward_fill(distinct_panel(rows), feature_columns(rows), default=0.0))
 
-    record = incumbent.ranker.score(with_label(panel).filter(incumbent.unseen_dates))
-    review = store_csv(monthly_sharpe(equity_curves(record), sharpe_floor).drop("scenario"), f"{folder}/monthly_review")
+    curve = equity_curves(incumbent.ranker.score(with_label(panel).filter(incumbent.unseen_dates)))
+    review = store_csv(monthly_sharpe(curve, sharpe_floor).drop("scenario"), f"{folder}/monthly_review")
     if review.filter("must_retrain").isEmpty():
         return _picks(incumbent, panel)
 
-    calendar, graded = Calendar.of(with_label(rows)), add_relevance(with_label(panel))
-    held_out = calendar.last(len(calendar.validation)).condition
-    ranker = fit_ranker(graded.filter(f"NOT {held_out}"), graded.filter(held_out), features, YETIRANK.limited_to(max_trees))
-    registry.publish(Deployment(ranker, incumbent.version + 1, calendar.dates[-1]))
+    registry.publish(_retrained(with_label(panel), settings, incumbent.version + 1))
     successor = registry.in_service()
-    log.warning("version %d fell below the Sharpe floor; version %d is in service", incumbent.version, successor.version)
-    return _picks(incumbent, panel.filter(f"NOT {successor.unseen_dates}")).unionByName(_picks(successor, panel))
+    log.warning("two months fell below the Sharpe floor; version %d is now in service", successor.version)
+    before_handover = panel.filter(f"NOT {successor.unseen_dates}")
+    return _picks(incumbent, before_handover).unionByName(_picks(successor, panel))
+
+
+def _retrained(labelled: DataFrame, settings: BoostingSettings, version: int) -> Deployment:
+    """Train on all labelled dates but the latest tenth, which decides how many trees are kept."""
+    calendar, graded = Calendar.of(labelled), add_relevance(labelled)
+    cut = len(calendar) - len(calendar.validation)
+    train, validation = calendar[:cut].rows_of(graded), calendar[cut:].rows_of(graded)
+    return Deployment(fit_ranker(train, validation, feature_columns(labelled), settings), version, calendar.dates[-1])
 
 
 def _picks(deployment: Deployment, panel: DataFrame) -> DataFrame:

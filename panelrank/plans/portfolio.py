@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.formatting import fixed_decimals
 from panelrank.operators import portfolio
+from panelrank.operators.bounded import broadcast_per_date
 from panelrank.operators.calendar import Calendar
 from panelrank.operators.cleaning import distinct_panel, with_label
 from panelrank.operators.columns import KEYS, LABEL
@@ -35,7 +36,8 @@ def liquid_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     liquid = _traded_volumes(spark, data_dir).filter(f"volume > {MIN_VOLUME}")
     candidates = distinct_panel(read_scores(spark, data_dir)).join(liquid, list(KEYS))
     counts = candidates.groupBy("trade_date").agg(F.expr("count(score) AS candidate_count"))
-    picks = top_k(candidates, TOP_K).join(F.broadcast(counts.filter(f"candidate_count >= {TOP_K}")), "trade_date")
+    full_dates = broadcast_per_date(counts.filter(f"candidate_count >= {TOP_K}"))
+    picks = top_k(candidates, TOP_K).join(full_dates, "trade_date")
     return picks.selectExpr("trade_date", "rank_position", "ticker", "score", "volume", "candidate_count")
 
 
@@ -51,23 +53,25 @@ def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exit date, costs and proceeds of every logged pick of the last fifth of dates, per scenario."""
     rows = read_judged_scores(spark, data_dir)
     dates = Calendar.of(rows).backtest
-    return portfolio.ledger(portfolio.full_picks(distinct_panel(rows.filter(dates.condition))), dates)
+    return portfolio.ledger(portfolio.full_picks(distinct_panel(dates.rows_of(rows))), dates)
 
 
 def best_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most profitable logged picks of the last ten dates, compounded at the lowest fee."""
     rows = read_judged_scores(spark, data_dir)
-    recent = distinct_panel(rows.filter(Calendar.of(rows).last(portfolio.SWEEP_DATES).condition))
+    recent = distinct_panel(Calendar.of(rows).last(portfolio.SWEEP_DATES).rows_of(rows))
     return portfolio.most_profitable(portfolio.compound_picks(top_k(recent, TOP_K)))
 
 
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capital, daily return and drawdown of the logged top five over the last fifth of dates."""
     rows = read_judged_scores(spark, data_dir)
-    return portfolio.equity_curves(distinct_panel(rows.filter(Calendar.of(rows).backtest.condition))).drop("scenario")
+    return portfolio.equity_curves(distinct_panel(Calendar.of(rows).backtest.rows_of(rows))).drop("scenario")
 
 
-def fee_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None, artifact_dir: str | None = None) -> DataFrame:
+def fee_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, artifact_dir: str | None = None
+) -> DataFrame:
     """Capital compounded over the saved ranker's picks of the last ten dates, at three fees.
 
     The five most profitable trades at the lowest fee go to the CSV dataset ``best_trades``.
@@ -95,7 +99,7 @@ def sensitivity_report(spark: SparkSession, data_dir: str, artifact_dir: str | N
     """The saved ranker's backtest under six fee, liquidity and holding-period scenarios."""
     volumes = _traded_volumes(spark, data_dir)
     scored, dates = _scored(spark, data_dir, artifact_dir, lambda calendar: calendar.backtest)
-    candidates = scored.join(volumes.filter(dates.condition), list(KEYS), "left")
+    candidates = scored.join(dates.rows_of(volumes), list(KEYS), "left")
     return portfolio.performance(portfolio.equity_curves(candidates, portfolio.ALL_SCENARIOS)).selectExpr(
         "scenario",
         "total_return_pct",
@@ -125,4 +129,5 @@ def _scored(
 
 
 def _traded_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_complete_bars(read_table(spark, data_dir, "price_bars", require=["volume"])).selectExpr(*KEYS, "volume")
+    landed = read_table(spark, data_dir, "price_bars", require=["volume"])
+    return first_complete_bars(landed).selectExpr(*KEYS, "volume")

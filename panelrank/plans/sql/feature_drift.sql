@@ -1,11 +1,13 @@
 WITH cells AS (
     SELECT feature, x,
-           if(dense_rank() OVER (ORDER BY trade_date) <= (SELECT floor(0.75 * count(DISTINCT trade_date)) FROM feature_rows),
+           if(dense_rank() OVER (ORDER BY trade_date)
+                  <= (SELECT floor(0.75 * count(DISTINCT trade_date)) FROM feature_rows),
               NULL, date_trunc('month', trade_date)::DATE) AS month_start
     FROM $feature_values WHERE feature <> 'return_7d'
 ), cuts AS (
     SELECT feature, [sorted[k * (len(sorted) - 1) // 10 + 1] FOR k IN range(1, 10)] AS cuts
-    FROM (SELECT feature, list(x ORDER BY x) AS sorted FROM cells WHERE month_start IS NULL AND x IS NOT NULL GROUP BY feature)
+    FROM (SELECT feature, list(x ORDER BY x) AS sorted
+          FROM cells WHERE month_start IS NULL AND x IS NOT NULL GROUP BY feature)
 ), shares AS (
     SELECT feature, month_start, bin, count(x) AS value_count,
            if(count(x) > 0, greatest(count(x) FILTER (value_bin = bin) / count(x), 0.0001), NULL) AS share

@@ -12,7 +12,8 @@ WITH nodes AS (
 ), totals AS (
     SELECT model_name, feature, coalesce(sum(gain), 0) AS gain,
            sum(if(a > 0 AND b > 0, a * b * (u - v) * (u - v) / (a + b), 0)) AS change
-    FROM (SELECT DISTINCT model_name, feature FROM ranker_trees, ranker_inputs) LEFT JOIN splits USING (model_name, feature)
+    FROM (SELECT DISTINCT model_name, feature FROM ranker_trees, ranker_inputs)
+    LEFT JOIN splits USING (model_name, feature)
     GROUP BY ALL
 )
 SELECT model_name, importance_kind, feature, importance,

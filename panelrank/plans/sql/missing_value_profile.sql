@@ -1,9 +1,11 @@
 WITH typed_cells AS (
     SELECT 'price_bars' AS table_name, *
-    FROM (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM price_bars) UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM price_bars)
+    UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'feature_rows', *
-    FROM (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM feature_rows) UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM feature_rows)
+    UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name, replace(lower(split_part(cell[1], ' ', 1)), 'varchar', 'string') AS data_type,
        count(*) FILTER (cell[2] IS NULL) AS null_count,

@@ -1,6 +1,7 @@
 WITH fields AS (
     SELECT ticker, key, if(json_valid(info_json), info_json, NULL)::JSON -> key AS value
-    FROM (SELECT *, unnest(['longName', 'shortName', 'sector', 'industry', 'marketCap', 'trailingPE', 'trailingEps']) AS key
+    FROM (SELECT *, unnest(['longName', 'shortName', 'sector', 'industry',
+                            'marketCap', 'trailingPE', 'trailingEps']) AS key
           FROM company_info)
 ), typed AS (
     SELECT ticker, key,

@@ -4,7 +4,8 @@ WITH inputs AS (
            list(spread ORDER BY feature) AS spreads
     FROM ranker_inputs
 ), scaled AS MATERIALIZED (
-    SELECT ticker, trade_date, [(coalesce(cells[names[i]], 0) - centers[i]) / spreads[i] FOR i IN range(1, len(names) + 1)] AS xs
+    SELECT ticker, trade_date,
+           [(coalesce(cells[names[i]], 0) - centers[i]) / spreads[i] FOR i IN range(1, len(names) + 1)] AS xs
     FROM (SELECT ticker, trade_date, map(list(feature), list(x)) AS cells
           FROM to_score UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (ticker, trade_date))))
           GROUP BY ticker, trade_date), inputs
@@ -14,7 +15,8 @@ WITH inputs AS (
     FROM ranker_trees, inputs
 ), reached AS (
     SELECT model_name, ticker, trade_date, tree_id,
-           leaf_values[list_reduce(levels, lambda node, level: 2 * node + (xs[places[node]] > thresholds[node])::BIGINT, 1)
+           leaf_values[list_reduce(levels,
+                                   lambda node, level: 2 * node + (xs[places[node]] > thresholds[node])::BIGINT, 1)
                        - len(thresholds)] AS leaf_value
     FROM scaled, trees
 )

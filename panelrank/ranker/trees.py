@@ -6,6 +6,9 @@ import numpy as np
 
 from panelrank.ranker.settings import BoostingSettings
 
+# What a histogram sums, in the order of its first axis.
+PULL, CURVATURE, ROWS = SUMS = range(3)
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -59,25 +62,32 @@ class Tree:
         right = whole - left
 
         def worth(sums: np.ndarray) -> np.ndarray:
-            return sums[0] ** 2 / (sums[1] + settings.leaf_penalty)
+            return sums[PULL] ** 2 / (sums[CURVATURE] + settings.leaf_penalty)
 
         gains = worth(left) + worth(right) - worth(whole)
-        gains[np.minimum(left[2], right[2]) < settings.min_leaf_rows] = -np.inf
+        gains[np.minimum(left[ROWS], right[ROWS]) < settings.min_leaf_rows] = -np.inf
+        features, bins = _best_splits(gains, np.count_nonzero(whole[ROWS, :, 0]), settings)
         leaves = np.arange(len(gains))
-        choices = gains.sum(axis=0, keepdims=True).repeat(len(gains), axis=0) if settings.symmetric else gains
-        # Single precision hides the order in which Spark added the sums, so ties break alike every time.
-        best = choices.astype(np.float32).reshape(len(gains), -1).argmax(axis=1)
-        features, bins = np.unravel_index(best, gains.shape[1:])
-        splits = choices[leaves, features, bins] > settings.min_gain
-        if settings.max_leaves:
-            spare = settings.max_leaves - np.count_nonzero(whole[2, :, 0])
-            splits[np.argsort(-choices[leaves, features, bins], kind="stable")[spare:]] = False
-        bins = np.where(splits, bins, gains.shape[-1] - 1)
-        pull, curvature, counts = np.stack([side[:, leaves, features, bins] for side in (left, right)], -1).reshape(3, -1)
+        sides = [side[:, leaves, features, bins] for side in (left, right)]
+        children = np.stack(sides, axis=-1).reshape(len(histogram), -1)
         return Tree(
             np.append(self.features, features),
             np.append(self.thresholds, bins.astype(np.uint8)),
             np.append(self.gains, gains[leaves, features, bins].clip(min=0)),
-            settings.learning_rate * pull / (curvature + settings.leaf_penalty),
-            counts.astype(int),
+            settings.learning_rate * children[PULL] / (children[CURVATURE] + settings.leaf_penalty),
+            children[ROWS].astype(int),
         )
+
+
+def _best_splits(gains: np.ndarray, occupied_leaves: int, settings: BoostingSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Each leaf's feature and bin. A leaf that stays whole gets the last bin, which no row exceeds."""
+    if settings.symmetric:
+        gains = np.broadcast_to(gains.sum(axis=0), gains.shape)
+    # Single precision hides the order in which Spark added the sums, so ties break alike every time.
+    by_leaf = gains.astype(np.float32).reshape(len(gains), -1)
+    features, bins = np.unravel_index(by_leaf.argmax(axis=1), gains.shape[1:])
+    best = by_leaf.max(axis=1)
+    splits = best > settings.min_gain
+    if settings.max_leaves:
+        splits[np.argsort(-best, kind="stable")[settings.max_leaves - occupied_leaves :]] = False
+    return features, np.where(splits, bins, gains.shape[-1] - 1)

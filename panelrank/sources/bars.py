@@ -64,15 +64,16 @@ def stack_quote_columns(downloads: Sequence[DataFrame], separator: str = "|") ->
     A field that a download lacks is null.
     """
 
+    def value(wide: DataFrame, ticker: str, field: str) -> str:
+        column = f"{ticker}{separator}{field}"
+        return f"double({finite(quoted(column)) if column in wide.columns else 'NULL'}) AS {field}"
+
     def stack(wide: DataFrame) -> DataFrame:
-        present = wide.columns
-        bars = []
-        for ticker in dict.fromkeys(column.rpartition(separator)[0] for column in present if separator in column):
-            cells = {field: f"{ticker}{separator}{field}" for field in BAR_VALUES}
-            values = (
-                f"double({finite(quoted(cell)) if cell in present else 'NULL'}) AS {field}" for field, cell in cells.items()
-            )
-            bars.append(f"struct({text(ticker)} AS ticker, {', '.join(values)})")
+        tickers = dict.fromkeys(column.rpartition(separator)[0] for column in wide.columns if separator in column)
+        bars = (
+            f"struct({text(ticker)} AS ticker, {', '.join(value(wide, ticker, field) for field in BAR_VALUES)})"
+            for ticker in tickers
+        )
         return wide.selectExpr("trade_date", f"inline({array(bars)})")
 
     return reduce(DataFrame.unionByName, map(stack, downloads))

@@ -34,7 +34,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """
     with reporting_absence("the CSV dataset", path):
         if schema is None:
-            return scan_csv(spark, path, spark.read.options(**DIALECT).csv(path, inferSchema=True, multiLine=True).schema)
+            inferred = spark.read.options(**DIALECT).csv(path, inferSchema=True, multiLine=True)
+            return scan_csv(spark, path, inferred.schema)
         header = require_columns(spark.read.options(**DIALECT).csv(path), schema.names, path).columns
     stored = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
     return scan_csv(spark, path, stored).selectExpr(*map(quoted, schema.names))

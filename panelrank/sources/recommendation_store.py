@@ -3,8 +3,8 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from panelrank.operators.bounded import broadcast_per_date
 from panelrank.operators.calendar import latest_date, on_date
 from panelrank.operators.columns import KEYS
 from panelrank.runtime import cached
@@ -31,7 +31,7 @@ class RecommendationStore:
     def without_stored_dates(self, panel: DataFrame) -> DataFrame:
         """The rows of ``panel`` on dates for which nothing is stored yet."""
         stored_dates = self.read().selectExpr("recommendation_date AS trade_date").distinct()
-        return panel.join(F.broadcast(stored_dates), "trade_date", "left_anti")
+        return panel.join(broadcast_per_date(stored_dates), "trade_date", "left_anti")
 
     def append(self, picks: DataFrame, holding_days: int = HOLDING_PERIOD_DAYS) -> int:
         """Store the ranked picks of dates not stored yet, and return how many rows that were.

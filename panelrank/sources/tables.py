@@ -22,8 +22,9 @@ def _typed(columns: Sequence[str], data_type: str) -> str:
     return ", ".join(f"{column} {data_type}" for column in columns)
 
 
+BAR_VALUES_SCHEMA = _typed(BAR_VALUES, "double")
 SCHEMAS = {
-    "price_bars": f"bar_id bigint, ticker string, trade_date date, {_typed(BAR_VALUES, 'double')}, fetched_at timestamp",
+    "price_bars": f"bar_id bigint, ticker string, trade_date date, {BAR_VALUES_SCHEMA}, fetched_at timestamp",
     "quote_batches": f"batch_id bigint, trade_date date, tickers array<string>, {_typed(BAR_VALUES, 'array<double>')}",
     "ticker_lists": "ticker string, list_name string",
     "company_info": "ticker string, info_json string",

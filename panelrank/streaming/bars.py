@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.operators.cleaning import dedup_by_key
 from panelrank.operators.columns import KEYS
 from panelrank.runtime import output_folder
 from panelrank.sources.bars import complete_rows
-from panelrank.sources.tables import BAR_VALUES
-from panelrank.streaming.batch_table import BatchTable
+from panelrank.sources.tables import BAR_VALUES, BAR_VALUES_SCHEMA
+from panelrank.streaming.batch_table import BatchTable, newest_by
 from panelrank.streaming.landing import process_batches, read_landed
 
 EMA_SPAN = 20
 
-_PANEL_SCHEMA = f"ticker string, trade_date date, bar_id bigint, {' double, '.join(BAR_VALUES)} double, delivery_count bigint"
+_PANEL_SCHEMA = f"ticker string, trade_date date, bar_id bigint, {BAR_VALUES_SCHEMA}, delivery_count bigint"
 _STATE_SCHEMA = (
-    "ticker string, trade_date date, bar_count bigint, ema_20 double, volume_obv double, close_price double, batch_id bigint"
+    "ticker string, trade_date date, bar_count bigint, ema_20 double, volume_obv double, "
+    "close_price double, batch_id bigint"
 )
 
 
@@ -77,7 +77,7 @@ def bar_panel(spark: SparkSession, folder: str) -> BatchTable:
 
 def indicator_states(spark: SparkSession, folder: str) -> BatchTable:
     """The stored per-ticker indicators in a stream's output folder."""
-    return BatchTable(spark, f"{folder}/state", _STATE_SCHEMA, lambda rows: dedup_by_key(rows, ["ticker"], "batch_id", "last"))
+    return BatchTable(spark, f"{folder}/state", _STATE_SCHEMA, newest_by("ticker"))
 
 
 def _deliveries(landed: DataFrame) -> DataFrame:
@@ -94,11 +94,13 @@ def _fold(bars: DataFrame, resumed: DataFrame) -> DataFrame:
     series = bars.groupBy("ticker").agg(
         F.expr("sort_array(collect_list(struct(trade_date, close_price, adj_close, volume))) AS series")
     )
-    start = "struct(trade_date, coalesce(bar_count, 0) AS bar_count, ema_20, coalesce(volume_obv, 0D) AS volume_obv, close_price)"
+    start = """struct(
+        trade_date, coalesce(bar_count, 0) AS bar_count, ema_20, coalesce(volume_obv, 0D) AS volume_obv, close_price)"""
     step = f"""struct(
         bar.trade_date AS trade_date,
         s.bar_count + 1 AS bar_count,
         coalesce(s.ema_20 + 2 * (bar.adj_close - s.ema_20) / {EMA_SPAN + 1}, s.ema_20, bar.adj_close) AS ema_20,
         s.volume_obv + coalesce(if(bar.close_price < s.close_price, -bar.volume, bar.volume), 0D) AS volume_obv,
         bar.close_price AS close_price)"""
-    return series.join(resumed, "ticker", "left").selectExpr("ticker", f"inline(array(aggregate(series, {start}, (s, bar) -> {step})))")
+    folded = f"aggregate(series, {start}, (s, bar) -> {step})"
+    return series.join(resumed, "ticker", "left").selectExpr("ticker", f"inline(array({folded}))")

@@ -6,17 +6,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.operators.bounded import small_table
+from panelrank.operators.cleaning import dedup_by_key
 from panelrank.sources import files
 
 MAX_SEGMENTS = 16
 
 
+def newest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge for a table in which a key's row replaces those with a lower ``batch_id``."""
+    return lambda rows: dedup_by_key(rows, keys, "batch_id", keep="last")
+
+
 class BatchTable:
     """A batch writes only the keys it changes, as a new segment; reading merges the segments.
 
     ``merge`` reduces the rows of one key to one row of the same schema. A batch counts once its
     commit file, which lists the live segments, exists: a half-written batch is never read and a
     replayed one is skipped. After ``max_segments`` batches the segments are merged into one.
+    Nothing is deleted: segments that the last two commits do not list may be removed at leisure.
     """
 
     def __init__(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrank.operators.bounded import broadcast_per_date
 from panelrank.operators.cleaning import distinct_panel
 from panelrank.operators.metrics import TOP_K
 from panelrank.operators.ordering import top_k
@@ -35,7 +36,7 @@ def score_stream(
 
     def step(landed: DataFrame, _batch_id: int) -> None:
         arrivals = store.without_stored_dates(landed.groupBy("trade_date").agg(F.expr("min(landed_at) AS landed_at")))
-        first_deliveries = landed.join(F.broadcast(arrivals), ["trade_date", "landed_at"], "left_semi")
+        first_deliveries = landed.join(broadcast_per_date(arrivals), ["trade_date", "landed_at"], "left_semi")
         store.append(top_k(ranker.score(distinct_panel(first_deliveries)), TOP_K))
 
     process_batches(stream, step, f"{folder}/progress", every)

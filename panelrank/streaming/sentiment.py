@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.operators.cleaning import dedup_by_key
 from panelrank.operators.sentiment import ARTICLE_IDENTITY, daily_mean_sentiment, score_distinct_articles
 from panelrank.runtime import output_folder
 from panelrank.sources.news import recent_articles
 from panelrank.sources.tables import read_table
-from panelrank.streaming.batch_table import BatchTable
+from panelrank.streaming.batch_table import BatchTable, newest_by
 from panelrank.streaming.landing import process_batches, read_landed
 
 _DAY = ("ticker", "news_date")
 _ARTICLE_SCHEMA = "ticker string, news_date date, text_digest binary, first_seen date, sentiment double"
-_DAILY_SCHEMA = "ticker string, news_date date, article_count bigint, sentiment double, first_seen date, batch_id bigint"
+_DAILY_SCHEMA = (
+    "ticker string, news_date date, article_count bigint, sentiment double, first_seen date, batch_id bigint"
+)
 
 
 def stream_daily_sentiment(
@@ -30,7 +31,8 @@ def stream_daily_sentiment(
     """
     folder = output_folder(spark, output_dir, "stream_daily_sentiment")
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
-    articles, daily = BatchTable(spark, f"{folder}/articles", _ARTICLE_SCHEMA, _merge_articles), daily_table(spark, folder)
+    articles = BatchTable(spark, f"{folder}/articles", _ARTICLE_SCHEMA, _merge_articles)
+    daily = daily_table(spark, folder)
 
     def touched_days(new: DataFrame, batch_id: int) -> DataFrame:
         known = articles.read(batch_id, new.select(*_DAY).distinct())
@@ -46,7 +48,7 @@ def stream_daily_sentiment(
 
 def daily_table(spark: SparkSession, folder: str) -> BatchTable:
     """The stored daily sentiment in the stream's output folder."""
-    return BatchTable(spark, f"{folder}/daily", _DAILY_SCHEMA, lambda rows: dedup_by_key(rows, _DAY, "batch_id", "last"))
+    return BatchTable(spark, f"{folder}/daily", _DAILY_SCHEMA, newest_by(*_DAY))
 
 
 def _merge_articles(rows: DataFrame) -> DataFrame:

@@ -60,11 +60,11 @@ class Scaler(SavedAsJson):
         return small_table(spark, rows, "feature string, input_order int, center double, spread double")
 
     def _scaled(self, frame: DataFrame) -> dict[str, str]:
-        absent = self.absent_from(frame)
-        return {
-            feature: f"({'0D' if feature in absent else finite_or_zero(quoted(feature))} - {number(center)}) / {number(spread)}"
-            for feature, center, spread in zip(self.features, self.centers, self.spreads, strict=True)
-        }
+        absent, scaled = self.absent_from(frame), {}
+        for feature, center, spread in zip(self.features, self.centers, self.spreads, strict=True):
+            value = "0D" if feature in absent else finite_or_zero(quoted(feature))
+            scaled[feature] = f"({value} - {number(center)}) / {number(spread)}"
+        return scaled
 
 
 def zero_filled(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -195,10 +195,14 @@ def shapiro_wilk(values):
         return w, 6 / math.pi * (math.asin(math.sqrt(w)) - math.asin(math.sqrt(0.75)))
     if n <= 11:
         y = -math.log(0.459 * n - 2.273 - math.log(1 - w))
-        mean, spread = np.polyval([-6.714e-4, 0.025054, -0.39978, 0.544], n), np.polyval([-2.0322e-3, 0.062767, -0.77857, 1.3822], n)
+        mean, spread = np.polyval([-6.714e-4, 0.025054, -0.39978, 0.544], n), np.polyval(
+            [-2.0322e-3, 0.062767, -0.77857, 1.3822], n
+        )
     else:
         y, size = math.log(1 - w), math.log(n)
-        mean, spread = np.polyval([3.8915e-3, -0.083751, -0.31082, -1.5861], size), np.polyval([3.0302e-3, -0.082676, -0.4803], size)
+        mean, spread = np.polyval([3.8915e-3, -0.083751, -0.31082, -1.5861], size), np.polyval(
+            [3.0302e-3, -0.082676, -0.4803], size
+        )
     return w, 1 - NormalDist(mean, math.exp(spread)).cdf(y)
 
 
@@ -207,6 +211,9 @@ def mean_ndcg(scored, score="score"):
     per_date = []
     for _, rows in scored.groupby("trade_date"):
         gains = rows.assign(gain=rows.groupby(score).relevance.transform("mean")).sort_values(score).gain[::-1]
-        dcg, ideal = (sum(g / math.log2(i + 2) for i, g in enumerate(list(order)[:5])) for order in (gains, sorted(rows.relevance)[::-1]))
+        dcg, ideal = (
+            sum(g / math.log2(i + 2) for i, g in enumerate(list(order)[:5]))
+            for order in (gains, sorted(rows.relevance)[::-1])
+        )
         per_date += [dcg / ideal if ideal else 0] * (len(rows) > 1)
     return fmean(per_date)

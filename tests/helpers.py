@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -43,6 +44,16 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+def outcomes_of_cases(request, test, action):
+    """Run ``action`` for every selected case of a parametrised test, keyed by the case's parameters.
+
+    Jobs on small tables mostly wait for Spark's planner, so a few run side by side.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        return {frozenset(case.values()): pool.submit(action, **case) for case in cases}
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -69,7 +80,9 @@ def make_data_dir(folder, like=None, **tables):
     for name in SCHEMAS:
         path = folder / f"{name}.parquet"
         if tables.get(name) is not None:
-            pq.write_table(tables[name] if isinstance(tables[name], pa.Table) else arrow_table(name, tables[name]), path)
+            pq.write_table(
+                tables[name] if isinstance(tables[name], pa.Table) else arrow_table(name, tables[name]), path
+            )
         elif like and name not in tables:
             path.symlink_to(Path(like) / path.name)
     return str(folder)

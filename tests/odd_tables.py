@@ -49,7 +49,10 @@ def _price_bars(random):
             high, low = (price, price) if flat else price * (1 + random.normal([0.02, -0.02], 0.02))
             values = [price, high, low, price, price * 0.9, 0 if flat else random.integers(8, 14) * 10_000, 0, 0]
             for copy in range(random.choice([0, 1, 2], p=[0.02, 0.88, 0.1]) + 20 * (ticker == "AAA")):
-                bar = {name: _spoiled(random, v + copy, 0 if flat else 0.02) for name, v in zip(BAR_VALUES, values, strict=True)}
+                bar = {
+                    name: _spoiled(random, v + copy, 0 if flat else 0.02)
+                    for name, v in zip(BAR_VALUES, values, strict=True)
+                }
                 bar |= {"adj_close": None} if ticker == "NOADJ" else {}
                 rows.append(bar | {"bar_id": len(rows) - 50, "ticker": ticker, "trade_date": date})
     return [rows[i] | {"fetched_at": instant(n)} for n, i in enumerate(random.permutation(len(rows)))]
@@ -70,7 +73,9 @@ def _quote_batches():
 def _company_info():
     numbers = '"marketCap": 5000000000, "trailingPE": 12.5, "trailingEps": -0.000001'
     snapshots = [
-        json.dumps({"longName": ' A, "quoted"\\ name\r\nwith breaks ', "sector": "", "industry": "N/A", "marketCap": 0}),
+        json.dumps(
+            {"longName": ' A, "quoted"\\ name\r\nwith breaks ', "sector": "", "industry": "N/A", "marketCap": 0}
+        ),
         '{"longName": null, "shortName": "Zürich 株式", "sector": 7, ' + numbers + "}",
         '{"longName": 12, "shortName": ["x"], "marketCap": "Infinity", "trailingPE": true, "trailingEps": "3"}',
         '{"LongName": "wrong case", "other": {"longName": "nested"}, "marketCap": 1e999, "trailingPE": {"a": 1}}',
@@ -97,7 +102,10 @@ def _news_responses():
         article(None, 5),
         article("succès", published="2024-04-02"),
         article("succès", published="2024-04-01"),
-        *(article("bad date", published=text) for text in ("2024-05-03", "2024-5-1", "2024-04-31T", "2024-05-01 10:00", 20240501)),
+        *(
+            article("bad date", published=text)
+            for text in ("2024-05-03", "2024-5-1", "2024-04-31T", "2024-05-01 10:00", 20240501)
+        ),
         "not an object",
         None,
         {},
@@ -115,7 +123,13 @@ def _news_responses():
         None,
     ]
     return [
-        {"response_id": 100 * t + i, "ticker": ticker, "as_of_date": day(122 + i), "response_json": body, "fetched_at": instant(i)}
+        {
+            "response_id": 100 * t + i,
+            "ticker": ticker,
+            "as_of_date": day(122 + i),
+            "response_json": body,
+            "fetched_at": instant(i),
+        }
         for t, ticker in enumerate(["AAA", "aaa"])
         for i, body in enumerate(bodies)
         for _ in range(2 - t)
@@ -127,15 +141,30 @@ def _feature_rows(random):
     for i, date in enumerate(DATES):
         for ticker in TICKERS[: {5: 1, 40: 4, 76: 3, 80: 1}.get(i, 10)]:
             row = {name: _spoiled(random, round(random.normal(), 2), 0.1) for name in (*FEED_FEATURES, "return_7d")}
-            row |= {"pe_ratio": None, "beta": 1.25, "sentiment": 0.1, "volume": row["volume"] and 1e12 + row["volume"] * 1e6}
+            row |= {
+                "pe_ratio": None,
+                "beta": 1.25,
+                "sentiment": 0.1,
+                "volume": row["volume"] and 1e12 + row["volume"] * 1e6,
+            }
             row |= {"return_7d": None if i == len(DATES) - 1 else row["return_7d"] and row["return_7d"] / 16}
             late = random.random() < 0.1
-            rows += [row | {"ticker": ticker, "trade_date": date, "landed_at": instant(24 * i + 60 * late)}] * (1 + late)
+            rows += [row | {"ticker": ticker, "trade_date": date, "landed_at": instant(24 * i + 60 * late)}] * (
+                1 + late
+            )
     return rows
 
 
 def _stored_recommendations():
-    picks = [("AAA", 2, 5), ("NOADJ", 2, None), ("UNQUOTED", 2, 5), ("B.B", 5, 0), ("aaa", 7, -1), ("GONE", 127, 7), ("AAA", 127, 1)]
+    picks = [
+        ("AAA", 2, 5),
+        ("NOADJ", 2, None),
+        ("UNQUOTED", 2, 5),
+        ("B.B", 5, 0),
+        ("aaa", 7, -1),
+        ("GONE", 127, 7),
+        ("AAA", 127, 1),
+    ]
     return [
         {
             "recommendation_id": 50 - i,
@@ -162,7 +191,16 @@ def _documents():
         entry(2, True, 100_000),
         {"id": "", "score": 1, "extra_data": "none", "note": 1},
     ]
-    lists = [entries, [], [entry(1), {"score": 1}], [entry("1")], [entry(NAN)], [entry(1), None], [entry(1) | {"id": 5}], entry(1)]
+    lists = [
+        entries,
+        [],
+        [entry(1), {"score": 1}],
+        [entry("1")],
+        [entry(NAN)],
+        [entry(1), None],
+        [entry(1) | {"id": 5}],
+        entry(1),
+    ]
     texts = [json.dumps({"top_k_recommendations": content}, indent=2) for content in lists]
     texts += [texts[0][:-1], texts[0] + "}", texts[0].replace("top_k", "TOP_K"), "", None]
     return [{"document_id": i, "published_at": instant(i), "document_json": text} for i, text in enumerate(texts)]

@@ -4,18 +4,23 @@ import pytest
 
 from panelrank.functions.formatting import compact_number, fixed_decimals
 from panelrank.functions.scalars import number
+from panelrank.operators.calendar import Calendar
 from panelrank.operators.metrics import compare_models, list_metrics
-from panelrank.operators.portfolio import Scenario, equity_curves, performance
+from panelrank.operators.portfolio import Scenario, equity_curves, ledger, performance
 from panelrank.plans import portfolio
 from tests.helpers import column, day, read_csv_dataset
 
 SCORED = "ticker string, trade_date date, score double, return_7d double"
 
 
-@pytest.mark.parametrize(("scores", "ndcg"), [([0.9, 0.5, 0.1], 0.703918), ([0.9, 0.5, 0.5], 0.851959), ([0.9, 0.0, -0.0], 0.851959)])
+@pytest.mark.parametrize(
+    ("scores", "ndcg"), [([0.9, 0.5, 0.1], 0.703918), ([0.9, 0.5, 0.5], 0.851959), ([0.9, 0.0, -0.0], 0.851959)]
+)
 def test_ties_across_the_cut_off_share_their_gain(spark, scores, ndcg):
     rows = [(ticker, day(0), score, grade) for ticker, score, grade in zip("ABC", scores, [3, 0, 2], strict=True)]
-    result = list_metrics(spark.createDataFrame(rows, "ticker string, trade_date date, score double, relevance int"), k=2)
+    result = list_metrics(
+        spark.createDataFrame(rows, "ticker string, trade_date date, score double, relevance int"), k=2
+    )
     assert tuple(result.first())[1:] == (3, pytest.approx(ndcg, abs=1e-6), 0.5)
 
 
@@ -30,8 +35,14 @@ def test_ties_across_the_cut_off_share_their_gain(spark, scores, ndcg):
     ],
 )
 def test_a_winner_leads_on_both_ndcgs(spark, ndcgs, verdicts):
-    rows = [(str(i), block, ndcg, 0.5) for i, pair in enumerate(ndcgs) for block, ndcg in zip(["fold_1", "test"], pair, strict=True)]
-    blocks = spark.createDataFrame(rows, "model_name string, block_name string, mean_ndcg double, mean_precision double")
+    rows = [
+        (str(i), block, ndcg, 0.5)
+        for i, pair in enumerate(ndcgs)
+        for block, ndcg in zip(["fold_1", "test"], pair, strict=True)
+    ]
+    blocks = spark.createDataFrame(
+        rows, "model_name string, block_name string, mean_ndcg double, mean_precision double"
+    )
     assert column(compare_models(blocks), "verdict", "model_name") == verdicts
 
 
@@ -43,6 +54,16 @@ def test_cash_waits_through_a_thin_date_and_ruin_ends_trading(spark):
     assert column(curve, "capital") == pytest.approx([100_000, 100_000, 110_000, 110_000, -55_000, -55_000])
 
 
+def test_a_scenario_can_count_trading_days_and_book_its_own_return(spark):
+    rows = spark.createDataFrame([("A", day(number), 1.0, 9.0) for number in (0, 10, 20, 21, 22)], SCORED)
+    rows = rows.selectExpr("*", "0.1D AS return_2d")
+    terms = Scenario("two dates", fee=0, slippage=0, holding_days=2, in_trading_days=True, return_column="return_2d")
+    assert column(equity_curves(rows, [terms], k=1), "capital") == pytest.approx([1e5, 1e5, 1.1e5, 1.1e5, 1.21e5])
+    trades = ledger(rows, Calendar.of(rows), [terms])
+    assert column(trades, "exit_date") == [day(20), day(21), day(22), None, None]
+    assert column(trades, "proceeds") == [1.1] * 5
+
+
 def test_a_portfolio_that_never_trades_has_no_sharpe_ratio(spark):
     rows = spark.createDataFrame([("A", day(i), 1.0, 0.5) for i in range(4)], SCORED)
     assert tuple(performance(equity_curves(rows)).first())[3:] == (4, 0.0, None, 0.0)
@@ -59,7 +80,19 @@ def test_backtest_and_fee_sweep_write_their_details(spark, small_dir, tmp_path):
 
 
 def test_report_text(spark):
-    compact = {999_999_000: "1000M", 2.4e15: "2400T", -1e-6: "0", -1500: "-1.5K", 100: "100", 1_005_000: "1.01M", None: None}
-    assert list(spark.range(1).selectExpr(*(compact_number(number(x)) for x in compact)).first()) == list(compact.values())
+    compact = {
+        999_999_000: "1000M",
+        2.4e15: "2400T",
+        -1e-6: "0",
+        -1500: "-1.5K",
+        100: "100",
+        1_005_000: "1.01M",
+        None: None,
+    }
+    assert list(spark.range(1).selectExpr(*(compact_number(number(x)) for x in compact)).first()) == list(
+        compact.values()
+    )
     fixed = {1234567.891: "1234567.89%", -2.675: "-2.68%", -0.0: "0.00%", None: None}
-    assert list(spark.range(1).selectExpr(*(fixed_decimals(number(x), 2, "%") for x in fixed)).first()) == list(fixed.values())
+    assert list(spark.range(1).selectExpr(*(fixed_decimals(number(x), 2, "%") for x in fixed)).first()) == list(
+        fixed.values()
+    )

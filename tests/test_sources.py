@@ -10,11 +10,39 @@ from panelrank.plans import evaluation, ingest, portfolio, training
 from panelrank.sources import files
 from panelrank.sources.bars import first_complete_bars, stack_quote_columns
 from panelrank.sources.csv_files import read_csv, write_csv
-from tests.helpers import NAN, as_pandas, assert_same_rows, day, defined_result, make_data_dir, read_csv_dataset, run_sql
+from tests.helpers import (
+    NAN,
+    as_pandas,
+    assert_same_rows,
+    day,
+    defined_result,
+    make_data_dir,
+    read_csv_dataset,
+    run_sql,
+)
 
 
 def test_csv_gives_back_every_text_and_number(spark, tmp_path):
-    texts = [None, "", " ", "N/A", "null", '"', '""', '\\"', "\\", "a,b", "#x", "\n", "\r", "x\r\ny", " é😀 ", "\t", "\0", '"a"\n']
+    texts = [
+        None,
+        "",
+        " ",
+        "N/A",
+        "null",
+        '"',
+        '""',
+        '\\"',
+        "\\",
+        "a,b",
+        "#x",
+        "\n",
+        "\r",
+        "x\r\ny",
+        " é😀 ",
+        "\t",
+        "\0",
+        '"a"\n',
+    ]
     numbers = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, 2e-3, 1 / 3, 1e23, 9007199254740993.0] * 2
     table = pa.table({"text": texts, "number": numbers, "date": [day(i) for i in range(18)], "again": texts})
     frame = spark.createDataFrame(table)
@@ -26,6 +54,7 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "bars.csv").write_text("note,trade_date,ticker\nx,2024-01-01,A\n")
     keys = StructType.fromDDL("ticker string, trade_date date")
     assert [tuple(row) for row in read_csv(spark, f"{tmp_path}/bars.csv", keys).collect()] == [("A", day(0))]
+    assert read_csv(spark, f"{tmp_path}/bars.csv").dtypes[1] == ("trade_date", "date")
     with pytest.raises(MissingColumnError, match="volume"):
         read_csv(spark, f"{tmp_path}/bars.csv", StructType.fromDDL("volume double"))
     with pytest.raises(MissingInputError):
@@ -39,14 +68,21 @@ def test_cleaning_clean_bars_changes_nothing(spark, odd_dir):
 
 def test_merging_again_after_a_partial_merge_adds_no_bar_twice(spark, small_dir, tmp_path):
     first_dates = run_sql(small_dir, "FROM quote_batches QUALIFY trade_date <= median(trade_date) OVER ()")
-    ingest.merge_quote_batches(spark, make_data_dir(tmp_path / "data", like=small_dir, quote_batches=first_dates), str(tmp_path))
+    ingest.merge_quote_batches(
+        spark, make_data_dir(tmp_path / "data", like=small_dir, quote_batches=first_dates), str(tmp_path)
+    )
     for _ in range(2):
-        assert_same_rows(ingest.merge_quote_batches(spark, small_dir, str(tmp_path)), defined_result(small_dir, "merge_quote_batches"))
+        assert_same_rows(
+            ingest.merge_quote_batches(spark, small_dir, str(tmp_path)),
+            defined_result(small_dir, "merge_quote_batches"),
+        )
 
 
 def test_a_table_whose_creation_failed_does_not_exist(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
-        files.create_table_once(spark, f"{tmp_path}/table", lambda: spark.range(9).selectExpr("int(raise_error('stopped'))"))
+        files.create_table_once(
+            spark, f"{tmp_path}/table", lambda: spark.range(9).selectExpr("int(raise_error('stopped'))")
+        )
     assert files.list_names(spark, str(tmp_path)) == []
 
 
@@ -54,7 +90,8 @@ def test_downloads_with_a_column_per_ticker_and_field_are_stacked(spark):
     first = pa.table({"trade_date": [day(0)], "A|close_price": [1.0], "A|volume": [5], "B.X|close_price": [NAN]})
     second = pa.table({"trade_date": [day(1)], "C|dividends": [0.5]})
     stacked = stack_quote_columns([spark.createDataFrame(first), spark.createDataFrame(second)])
-    assert sorted(map(tuple, stacked.select("ticker", "trade_date", "close_price", "volume", "dividends").collect())) == [
+    rows = stacked.select("ticker", "trade_date", "close_price", "volume", "dividends").collect()
+    assert sorted(map(tuple, rows)) == [
         ("A", day(0), 1.0, 5.0, None),
         ("B.X", day(0), None, None, None),
         ("C", day(1), None, None, 0.5),
@@ -93,7 +130,9 @@ def test_top_ten_lists_are_written_per_model_for_any_date(spark, odd_dir, tmp_pa
     chosen = as_pandas(evaluation.last_day_top_ten(spark, odd_dir, str(tmp_path), date=day(9)))
     assert set(chosen.trade_date) == {day(9)}
     for model_name, rows in chosen.groupby("model_name"):
-        assert list(read_csv_dataset(tmp_path / f"top_ten_{model_name}").ticker) == list(rows.sort_values("rank_position").ticker)
+        assert list(read_csv_dataset(tmp_path / f"top_ten_{model_name}").ticker) == list(
+            rows.sort_values("rank_position").ticker
+        )
     assert evaluation.last_day_top_ten(spark, odd_dir, str(tmp_path), date=day(5)).count() == 0
 
 

@@ -4,14 +4,25 @@ import pytest
 
 from panelrank.jobs import all_jobs
 from panelrank.sql_definitions import definition_names
-from tests.helpers import assert_same_rows, defined_result
+from tests.helpers import assert_same_rows, defined_result, outcomes_of_cases
 
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, odd_dir):
+    def both_results(name, tables):
+        folder = {"sample": small_dir, "hand-made": odd_dir}[tables]
+        return JOBS[name](spark, folder).toArrow(), defined_result(folder, name)
+
+    return outcomes_of_cases(request, test_job_matches_its_definition, both_results)
+
+
+@pytest.mark.parametrize("tables", ["sample", "hand-made"])
 @pytest.mark.parametrize("name", [name for name in definition_names() if name in JOBS])
-def test_job_matches_its_definition(spark, data_dir, name):
-    actual, expected = JOBS[name](spark, data_dir).toArrow(), defined_result(data_dir, name)
+def test_job_matches_its_definition(outcomes, name, tables):
+    actual, expected = outcomes[frozenset([name, tables])].result()
     assert expected.num_rows > 0
     assert actual.schema.types == expected.schema.types
+    assert [values.null_count for values in actual] == [values.null_count for values in expected]
     assert_same_rows(actual, expected)

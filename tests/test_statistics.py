@@ -36,7 +36,9 @@ def test_exact_quantiles_of_awkward_distributions(spark, parts, subcells):
     for name, quantiles in found.items():
         values = np.sort(table[name][np.isfinite(table[name])])
         assert quantiles.lower == tuple(values[k * (len(values) - 1) // parts] for k in range(1, parts))
-        assert quantiles.interpolated == pytest.approx(np.quantile(values, np.arange(1, parts) / parts), rel=1e-12, abs=0)
+        assert quantiles.interpolated == pytest.approx(
+            np.quantile(values, np.arange(1, parts) / parts), rel=1e-12, abs=0
+        )
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -109,4 +111,8 @@ def _assert_normality(result, panel, columns):
         if np.isnan(w):
             assert (w_statistic, p_value, is_normal) == (None, None, None)
         else:
-            assert (w_statistic, p_value, is_normal) == (pytest.approx(w, abs=1e-9), pytest.approx(p, abs=1e-5), p > 0.05)
+            assert (w_statistic, p_value, is_normal) == (
+                pytest.approx(w, abs=1e-9),
+                pytest.approx(p, abs=1e-5),
+                p > 0.05,
+            )

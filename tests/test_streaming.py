@@ -27,7 +27,9 @@ class Landing:
         self._folder, self._landed = folder / f"{name}.parquet", 0
         self._folder.mkdir()
         table = pq.read_table(Path(source_dir) / f"{name}.parquet")
-        moments = table[ordered_by].to_pandas() if ordered_by else pd.Series(np.random.default_rng(12).random(len(table)))
+        moments = table[ordered_by].to_pandas() if ordered_by else pd.Series(
+            np.random.default_rng(12).random(len(table))
+        )
         file_no = np.ceil(moments.rank(method="dense", pct=True) * FILES) - 1
         self._files = [table.filter((file_no == i).to_numpy()) for i in range(FILES)]
 
@@ -85,7 +87,9 @@ def test_a_stop_between_two_tables_loses_and_repeats_nothing(spark, small_dir, t
 
 def test_merging_segments_keeps_every_version_readable(spark, tmp_path):
     schema = "key bigint, total bigint"
-    table = BatchTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").sum("total").toDF("key", "total"), 2)
+    table = BatchTable(
+        spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").sum("total").toDF("key", "total"), 2
+    )
     assert table.read().count() == 0
     for batch_id in (0, 1, 2, 2, 3):
         table.commit(batch_id, lambda: spark.createDataFrame([(7, 1)], schema))

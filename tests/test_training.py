@@ -28,7 +28,9 @@ def check_trained(spark, data_dir, folder, name, result):
     assert {tree.leaf_counts.sum() for tree in ranker.trees} == {(sets.split_name == "train").sum()}
     rescored = as_pandas(ranker.score(labelled_panel(read_features(spark, data_dir))).select(*KEYS, "score"))
     assert_same_rows(scored[[*KEYS, "score"]], scored[KEYS].merge(rescored), atol=0, rtol=0)
-    last_day = scored[scored.trade_date == scored.trade_date.max()].sort_values(["score", "ticker"], ascending=[False, True])
+    last_day = scored[scored.trade_date == scored.trade_date.max()].sort_values(
+        ["score", "ticker"], ascending=[False, True]
+    )
     assert list(read_csv_dataset(folder / "top_ten").ticker) == list(last_day.ticker[:10])
     assert read_csv_dataset(folder / "top_features").feature[0].startswith(("trend_", "momentum_"))
     return ranker
@@ -46,14 +48,20 @@ def test_yetirank_learns_and_is_saved(spark, medium_dir, tmp_path):
     result = training.train_yetirank(spark, medium_dir, str(tmp_path))
     ranker = check_trained(spark, medium_dir, tmp_path, "yetirank", result)
     assert {tree.depth for tree in ranker.trees} == {7}
-    assert_same_rows(ranker.scaler.as_table(spark), defined_result(medium_dir, "export_scaler").drop_columns("row_count"))
+    assert_same_rows(
+        ranker.scaler.as_table(spark), defined_result(medium_dir, "export_scaler").drop_columns("row_count")
+    )
     assert read_csv_dataset(tmp_path / "test_metrics").mean_ndcg[0] == pytest.approx(mean_ndcg(as_pandas(result)))
 
 
 def test_test_dates_take_no_part_in_training(spark, odd_dir, tmp_path):
     first_test_date = min(as_pandas(training.train_yetirank(spark, odd_dir, f"{tmp_path}/a", max_trees=3)).trade_date)
-    changed = ", ".join(f"{name} + 99 * (trade_date >= '{first_test_date}')::INTEGER AS {name}" for name in FEED_FEATURES)
-    other_dir = make_data_dir(tmp_path / "data", feature_rows=run_sql(odd_dir, f"SELECT * REPLACE ({changed}) FROM feature_rows"))
+    changed = ", ".join(
+        f"{name} + 99 * (trade_date >= '{first_test_date}')::INTEGER AS {name}" for name in FEED_FEATURES
+    )
+    other_dir = make_data_dir(
+        tmp_path / "data", feature_rows=run_sql(odd_dir, f"SELECT * REPLACE ({changed}) FROM feature_rows")
+    )
     training.train_yetirank(spark, other_dir, f"{tmp_path}/b", max_trees=3)
     panel = labelled_panel(read_features(spark, odd_dir))
     assert_same_rows(*(load_ranker(spark, f"{tmp_path}/{run}/model", "yetirank").score(panel) for run in "ab"))
@@ -97,6 +105,9 @@ def test_research_run_resumes_after_a_stop(spark, small_dir, tmp_path, monkeypat
     selected = json.loads((tmp_path / "statistics" / "selection.json").read_text())["information"]
     assert load_ranker(spark, f"{tmp_path}/deployed").scaler.features == list(selected)
 
+    top_ten = as_pandas(research.rank_with_research(spark, small_dir, str(tmp_path))).sort_values("rank_position")
+    assert list(top_ten.rank_position) == list(range(1, 11)) and top_ten.score.is_monotonic_decreasing
+
     assert_same_rows(run(), summary)
     assert stored_files() == complete
     with pytest.raises(JobError, match="other inputs or settings"):
@@ -105,7 +116,9 @@ def test_research_run_resumes_after_a_stop(spark, small_dir, tmp_path, monkeypat
 
 def test_two_poor_months_replace_the_ranker_once(spark, small_dir, tmp_path):
     def run(floor):
-        return as_pandas(monitoring.retrain_on_trigger(spark, small_dir, str(tmp_path), sharpe_floor=floor, max_trees=3))
+        return as_pandas(
+            monitoring.retrain_on_trigger(spark, small_dir, str(tmp_path), sharpe_floor=floor, max_trees=3)
+        )
 
     pointer = tmp_path / "models" / "in_service.json"
     untouched = run(floor=-1e9)

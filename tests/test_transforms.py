@@ -36,7 +36,9 @@ def test_power_transform_keeps_the_order_of_huge_and_unseen_values(spark, tmp_pa
     PowerTransform.fit(spark.createDataFrame(pa.table({"x": seen})), ["x"]).save(spark, f"{tmp_path}/power.json")
     loaded = PowerTransform.load(spark, f"{tmp_path}/power.json")
     values = np.append([-5.0, 0.0, 5.0], seen)
-    result = np.array(column(loaded.transform(spark.createDataFrame(pa.table({"x": values, "raw": values}))), "x", "raw"))
+    result = np.array(
+        column(loaded.transform(spark.createDataFrame(pa.table({"x": values, "raw": values}))), "x", "raw")
+    )
     assert (np.diff(result) > 0).all()
     assert (result[3:].mean(), result[3:].std()) == pytest.approx((0, 1), abs=1e-9)
 
@@ -63,7 +65,9 @@ def test_the_exported_scaler_loads_back_unchanged(spark, small_dir, tmp_path):
     exported = training.export_scaler(spark, small_dir, str(tmp_path))
     loaded = Scaler.load(spark, f"{tmp_path}/scaler.json")
     assert loaded.features == list(FEED_FEATURES)
-    assert (loaded.centers, loaded.spreads) == tuple(column(exported, name, "input_order") for name in ("center", "spread"))
+    assert (loaded.centers, loaded.spreads) == tuple(
+        column(exported, name, "input_order") for name in ("center", "spread")
+    )
 
 
 def test_selection_keeps_the_best_in_input_order_and_breaks_ties_by_name(spark):
