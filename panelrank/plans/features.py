@@ -14,7 +14,7 @@ from panelrank.operators.cleaning import (
 )
 from panelrank.operators.columns import KEYS, LABEL, feature_columns, technical_columns
 from panelrank.plans.ingest import clean_bars
-from panelrank.runtime import cached, output_folder
+from panelrank.runtime import cached, output_folder, spread
 from panelrank.sources.csv_files import store_csv, write_csv
 from panelrank.sources.tables import read_features
 from panelrank.transforms.clipping import Fences
@@ -112,4 +112,4 @@ def select_informative_features(spark: SparkSession, data_dir: str, output_dir:
 
 
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_bars(spark, data_dir).selectExpr(*KEYS, "adj_close")
+    return spread(clean_bars(spark, data_dir).selectExpr(*KEYS, "adj_close"), "ticker")

@@ -7,6 +7,7 @@ from panelrank.indicators.base import Indicator, add_indicators
 from panelrank.indicators.catalogue import add_filled_indicators, all_indicators
 from panelrank.operators.columns import KEYS
 from panelrank.plans.ingest import clean_bars
+from panelrank.runtime import spread
 
 _INPUTS = ("high_price", "low_price", "close_price", "volume")
 
@@ -126,9 +127,12 @@ def adaptive_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_indicators_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 86 indicators without nulls: gaps take the last earlier value, warm-up a neutral one."""
-    bars = clean_bars(spark, data_dir).selectExpr(*KEYS, *_INPUTS)
-    return add_filled_indicators(bars, all_indicators()).drop(*_INPUTS)
+    return add_filled_indicators(_bars(spark, data_dir), all_indicators()).drop(*_INPUTS)
 
 
 def _per_bar(spark: SparkSession, data_dir: str, *indicators: Indicator) -> DataFrame:
-    return add_indicators(clean_bars(spark, data_dir).selectExpr(*KEYS, *_INPUTS), indicators).drop(*_INPUTS)
+    return add_indicators(_bars(spark, data_dir), indicators).drop(*_INPUTS)
+
+
+def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(clean_bars(spark, data_dir).selectExpr(*KEYS, *_INPUTS), "ticker")
