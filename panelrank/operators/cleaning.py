@@ -38,7 +38,7 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEYS).agg(*(F.expr(f"max({value}) AS {value}") for value in values))
 
 
-def with_label(rows: DataFrame) -> DataFrame:
+def only_labelled(rows: DataFrame) -> DataFrame:
     """The rows that have a finite label, repeats included."""
     return require_columns(rows, [*KEYS, LABEL], "the feature table").filter(is_finite(LABEL))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.scalars import array, cuts_exceeded, number, text
 from panelrank.operators.calendar import FOLDS, TRAIN_END_PCT, VALIDATION_END_PCT, Calendar
-from panelrank.operators.cleaning import distinct_panel, forward_fill, last_snapshot, null_non_finite, with_label
+from panelrank.operators.cleaning import distinct_panel, forward_fill, last_snapshot, null_non_finite, only_labelled
 from panelrank.operators.columns import KEYS, LABEL, derive, feature_columns
 from panelrank.operators.ordering import number_rows
 from panelrank.operators.quantiles import quartiles
@@ -17,13 +17,13 @@ TOP_GRADE = 3
 
 def labelled_panel(rows: DataFrame) -> DataFrame:
     """The distinct labelled rows; a missing feature takes the ticker's last earlier value, else 0."""
-    return forward_fill(distinct_panel(with_label(rows)), feature_columns(rows), default=0.0)
+    return forward_fill(distinct_panel(only_labelled(rows)), feature_columns(rows), default=0.0)
 
 
 def labelled_panel_on(rows: DataFrame, dates: Calendar) -> DataFrame:
     """:func:`labelled_panel` on some dates. Earlier history is shuffled as just one row per ticker."""
-    carried = last_snapshot(null_non_finite(with_label(rows).filter(dates.earlier_condition)))
-    panel = distinct_panel(dates.rows_of(with_label(rows))).unionByName(carried)
+    carried = last_snapshot(null_non_finite(only_labelled(rows).filter(dates.earlier_condition)))
+    panel = distinct_panel(dates.rows_of(only_labelled(rows))).unionByName(carried)
     return dates.rows_of(forward_fill(panel, feature_columns(rows), default=0.0))
 
 

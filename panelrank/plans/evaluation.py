@@ -2,13 +2,12 @@
 
 import datetime as dt
 from functools import partial
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrank.errors import MissingInputError
-from panelrank.operators.bounded import collect_bounded
 from panelrank.operators.calendar import Calendar
-from panelrank.operators.cleaning import distinct_panel, with_label
+from panelrank.operators.cleaning import distinct_panel, only_labelled
 from panelrank.operators.columns import KEYS, LABEL
 from panelrank.operators.metrics import compare_models, list_metrics, single_list_ndcg
 from panelrank.operators.ordering import top_k
@@ -22,7 +21,7 @@ from panelrank.operators.ranking_sets import (
 from panelrank.plans.training import REPORTED_TICKERS
 from panelrank.ranker.evaluation import block_metrics
 from panelrank.ranker.importance import rank_features
-from panelrank.ranker.model import MAX_SAVED_FEATURES, load_rankers, score_with_each
+from panelrank.ranker.model import load_rankers, load_scaler, score_with_each
 from panelrank.runtime import checkpointed, concurrently, output_folder
 from panelrank.sources.reports import write_reports
 from panelrank.sources.score_log import read_judged_scores
@@ -48,10 +47,10 @@ def last_day_top_ten(
     """
     rows = read_features(spark, data_dir)
     rankers = load_rankers(spark, artifact_dir or data_dir)
-    chosen = labelled_panel_on(rows, Calendar((date,)) if date else Calendar.of(with_label(rows)).last(1))
+    chosen = labelled_panel_on(rows, Calendar((date,)) if date else Calendar.of(only_labelled(rows)).last(1))
     best = top_k(score_with_each(chosen, rankers, [*KEYS, LABEL]), REPORTED_TICKERS, ["model_name"])
     best = checkpointed(best.selectExpr("model_name", "rank_position", "trade_date", "ticker", "score", LABEL))
-    lists = {f"top_ten_{r.name}": partial(best.filter, best.model_name == r.name) for r in rankers}
+    lists = {f"top_ten_{quote_plus(r.name)}": partial(best.filter, best.model_name == r.name) for r in rankers}
     write_reports(spark, output_folder(spark, output_dir, "last_day_top_ten"), **lists)
     return best
 
@@ -62,8 +61,8 @@ def walk_forward_saved_rankers(spark: SparkSession, data_dir: str, artifact_dir:
     rankers, calendar, cuts = concurrently(
         spark,
         lambda: load_rankers(spark, artifact_dir or data_dir),
-        lambda: Calendar.of(with_label(rows)),
-        lambda: label_quartiles(distinct_panel(with_label(rows))),
+        lambda: Calendar.of(only_labelled(rows)),
+        lambda: label_quartiles(distinct_panel(only_labelled(rows))),
     )
     return block_metrics(add_relevance(labelled_panel(rows), cuts), rankers, evaluation_blocks(calendar))
 
@@ -75,10 +74,7 @@ def compare_saved_rankers(spark: SparkSession, data_dir: str, artifact_dir: str
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved ranker's top 20 features by split gain and by prediction change."""
-    inputs = collect_bounded(read_table(spark, data_dir, "ranker_inputs"), MAX_SAVED_FEATURES, "ranker_inputs")
-    if not inputs:
-        raise MissingInputError(f"{data_dir} holds no saved feature list")
-    return rank_features(read_table(spark, data_dir, "ranker_trees"), [row.feature for row in inputs])
+    return rank_features(read_table(spark, data_dir, "ranker_trees"), load_scaler(spark, data_dir).features)
 
 
 def daily_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

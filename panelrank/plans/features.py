@@ -10,7 +10,7 @@ from panelrank.operators.cleaning import (
     distinct_panel,
     impute_ticker_mean,
     interpolate_linear,
-    with_label,
+    only_labelled,
 )
 from panelrank.operators.columns import KEYS, LABEL, feature_columns, technical_columns
 from panelrank.plans.ingest import clean_bars
@@ -105,7 +105,7 @@ def technical_components(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def select_informative_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 50 features that say most about the label; the CSV dataset ``selected`` has their values."""
-    with cached(distinct_panel(with_label(read_features(spark, data_dir))).fillna(0)) as labelled:
+    with cached(distinct_panel(only_labelled(read_features(spark, data_dir))).fillna(0)) as labelled:
         selection = Selection.fit(labelled, feature_columns(labelled))
         write_csv(selection.transform(labelled), f"{output_folder(spark, output_dir, 'select_features')}/selected")
     return selection.as_table(spark)

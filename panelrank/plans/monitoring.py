@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.operators.calendar import Calendar
-from panelrank.operators.cleaning import distinct_panel, forward_fill, with_label
+from panelrank.operators.cleaning import distinct_panel, forward_fill, only_labelled
 from panelrank.operators.columns import KEYS, feature_columns
 from panelrank.operators.features import screen_by_average_volume
 from panelrank.operators.metrics import TOP_K, monthly_quality
@@ -72,12 +72,12 @@ def retrain_on_trigger(
     rows = read_features(spark, data_dir)
     panel = checkpointed(forward_fill(distinct_panel(rows), feature_columns(rows), default=0.0))
 
-    curve = equity_curves(incumbent.ranker.score(with_label(panel).filter(incumbent.unseen_dates)))
+    curve = equity_curves(incumbent.ranker.score(only_labelled(panel).filter(incumbent.unseen_dates)))
     review = store_csv(monthly_sharpe(curve, sharpe_floor).drop("scenario"), f"{folder}/monthly_review")
     if review.filter("must_retrain").isEmpty():
         return _picks(incumbent, panel)
 
-    registry.publish(_retrained(with_label(panel), settings, incumbent.version + 1))
+    registry.publish(_retrained(only_labelled(panel), settings, incumbent.version + 1))
     successor = registry.in_service()
     log.warning("two months fell below the Sharpe floor; version %d is now in service", successor.version)
     before_handover = panel.filter(f"NOT {successor.unseen_dates}")

@@ -9,7 +9,7 @@ from panelrank.functions.formatting import fixed_decimals
 from panelrank.operators import portfolio
 from panelrank.operators.bounded import broadcast_per_date
 from panelrank.operators.calendar import Calendar
-from panelrank.operators.cleaning import distinct_panel, with_label
+from panelrank.operators.cleaning import distinct_panel, only_labelled
 from panelrank.operators.columns import KEYS, LABEL
 from panelrank.operators.features import MIN_VOLUME, screen_by_average_volume
 from panelrank.operators.metrics import TOP_K
@@ -123,7 +123,7 @@ def _scored(
     """The serving ranker's scores on the chosen labelled dates."""
     rows = read_features(spark, data_dir)
     ranker, dates = concurrently(
-        spark, lambda: load_ranker(spark, artifact_dir or data_dir), lambda: choose(Calendar.of(with_label(rows)))
+        spark, lambda: load_ranker(spark, artifact_dir or data_dir), lambda: choose(Calendar.of(only_labelled(rows)))
     )
     return ranker.score(labelled_panel_on(rows, dates)).selectExpr(*KEYS, "score", LABEL), dates
 

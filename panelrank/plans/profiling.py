@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.functions.scalars import text
 from panelrank.operators import distributions, profiling
-from panelrank.operators.cleaning import distinct_panel, with_label
+from panelrank.operators.cleaning import distinct_panel, only_labelled
 from panelrank.operators.columns import LABEL, numeric_columns
 from panelrank.operators.quantiles import approximate_quantiles
 from panelrank.plans.features import KEY_COLUMNS
@@ -74,7 +74,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_return_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonality: the mean forward return in each month of the year, with a 95% interval."""
-    return profiling.mean_label_by_month(distinct_panel(with_label(read_features(spark, data_dir))))
+    return profiling.mean_label_by_month(distinct_panel(only_labelled(read_features(spark, data_dir))))
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.errors import MissingInputError
@@ -15,15 +15,14 @@ from panelrank.functions.scalars import text
 from panelrank.operators.batches import as_matrix, as_vectors
 from panelrank.operators.bounded import collect_bounded, small_table
 from panelrank.ranker.trees import Tree
-from panelrank.runtime import concurrently
+from panelrank.sources import files
 from panelrank.sources.tables import SCHEMAS, read_table, table_path
 from panelrank.transforms.scaling import Scaler
 
 log = logging.getLogger(__name__)
 
 SERVING_MODEL = "champion"
-MAX_SAVED_FEATURES = 10_000
-MAX_SAVED_TREES = 50_000
+MAX_SAVED_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -84,20 +83,18 @@ class Ranker:
         """Write the trees, the scaler and the ordered feature list for :func:`load_rankers`."""
         tables = {"ranker_inputs": self.scaler.as_table(spark), "ranker_trees": self.tree_table(spark)}
         for name, table in tables.items():
-            table.coalesce(1).write.mode("overwrite").parquet(table_path(folder, name))
+            files.replace_dataset(table.coalesce(1), table_path(folder, name))
+
+
+def load_scaler(spark: SparkSession, folder: str) -> Scaler:
+    """The ordered feature list and scaler that the rankers saved in ``folder`` share."""
+    rows = sorted(_saved_rows(spark, folder, "ranker_inputs"), key=lambda row: (row.input_order, row.feature))
+    return Scaler(*([row[column] for row in rows] for column in ("feature", "center", "spread")))
 
 
 def load_rankers(spark: SparkSession, folder: str) -> list[Ranker]:
     """Every ranker saved in ``folder``, by name. Fails if trees, scaler or feature list are missing."""
-    inputs, saved = concurrently(
-        spark,
-        lambda: collect_bounded(read_table(spark, folder, "ranker_inputs"), MAX_SAVED_FEATURES, "ranker_inputs"),
-        lambda: collect_bounded(read_table(spark, folder, "ranker_trees"), MAX_SAVED_TREES, "ranker_trees"),
-    )
-    if not inputs or not saved:
-        raise MissingInputError(f"{folder} holds no saved {'model' if inputs else 'scaler and feature list'}")
-    inputs.sort(key=lambda row: (row.input_order, row.feature))
-    scaler = Scaler(*([row[column] for row in inputs] for column in ("feature", "center", "spread")))
+    scaler, saved = load_scaler(spark, folder), _saved_rows(spark, folder, "ranker_trees")
     positions = {feature: position for position, feature in enumerate(scaler.features)}
     if unknown := {feature for row in saved for feature in row.split_features} - positions.keys():
         raise MissingInputError(f"the feature list in {folder} lacks {', '.join(sorted(unknown))}")
@@ -125,6 +122,13 @@ def score_with_each(frame: DataFrame, rankers: Sequence[Ranker], keep: Sequence[
     return stacked.selectExpr("model_name", *keep, "score")
 
 
+def _saved_rows(spark: SparkSession, folder: str, table: str) -> list[Row]:
+    rows = collect_bounded(read_table(spark, folder, table), MAX_SAVED_ROWS, table)
+    if not rows:
+        raise MissingInputError(f"{table} in {folder} is empty")
+    return rows
+
+
 def _by_feature(scaled: pa.Array, width: int) -> np.ndarray:
     return np.ascontiguousarray(as_matrix(scaled, width).T)
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelrank.functions.scalars import quoted
 from panelrank.operators.columns import require_columns
+from panelrank.sources import files
 from panelrank.sources.tables import reporting_absence
 
 # Quotes are doubled as in RFC 4180. A null is an empty field and an empty text a quoted one.
@@ -24,7 +25,7 @@ ROWS_PER_FILE = 250_000
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Overwrite the dataset at ``path``. Its files, in name order, keep the frame's row order."""
-    frame.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    files.replace_dataset(frame, path, "csv", DIALECT | {"maxRecordsPerFile": ROWS_PER_FILE})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrank.errors import MissingInputError
+from panelrank.errors import JobError, MissingInputError
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -50,6 +50,13 @@ def write_json(spark: SparkSession, path: str, content: dict | list) -> None:
     _rename(spark, draft, _location(spark, path), "OVERWRITE")
 
 
+def replace_dataset(frame: DataFrame, path: str, file_format: str = "parquet", options: dict | None = None) -> None:
+    """Write ``frame`` in place of its earlier version. Fails if anything but a dataset lies there."""
+    if foreign := [name for name in list_names(frame.sparkSession, path) if not name.startswith("part-")]:
+        raise JobError(f"{path} is not overwritten, because it holds {foreign[0]}")
+    frame.write.format(file_format).mode("overwrite").options(**(options or {})).save(path)
+
+
 def create_table_once(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> None:
     """Create a Parquet table unless it exists. A stop halfway leaves no partial table."""
     if not exists(spark, path):

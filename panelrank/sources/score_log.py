@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.functions.scalars import is_finite
-from panelrank.operators.cleaning import with_label
+from panelrank.operators.cleaning import only_labelled
 from panelrank.sources.tables import read_table
 
 
@@ -14,4 +14,4 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged rows that have a finite score and a realised return, repeats included."""
-    return with_label(read_scores(spark, data_dir))
+    return only_labelled(read_scores(spark, data_dir))

@@ -35,7 +35,9 @@ def stream_daily_sentiment(
     daily = daily_table(spark, folder)
 
     def touched_days(new: DataFrame, batch_id: int) -> DataFrame:
-        known = articles.read(batch_id, new.select(*_DAY).distinct())
+        # The date filter lets the scan skip the stored segments that hold only older news.
+        since = new.selectExpr("min(news_date)").collect()[0][0]
+        known = articles.read(batch_id, new.select(*_DAY).distinct()).filter(F.col("news_date") >= since)
         return daily_mean_sentiment(known).selectExpr("*", f"{batch_id}L AS batch_id")
 
     def step(responses: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
-from panelrank.errors import MissingColumnError, MissingInputError, TooLargeError
+from panelrank.errors import JobError, MissingColumnError, MissingInputError, TooLargeError
 from panelrank.operators.bounded import collect_bounded
 from panelrank.plans import evaluation, ingest, portfolio, training
 from panelrank.sources import files
@@ -61,6 +61,16 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/absent", keys)
 
 
+def test_only_an_earlier_dataset_is_overwritten(spark, tmp_path):
+    for rows in (3, 2):
+        write_csv(spark.range(rows), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(JobError, match="holds notes.txt"):
+            write_csv(spark.range(1), str(target))
+    assert len(read_csv_dataset(tmp_path)) == 2
+
+
 def test_cleaning_clean_bars_changes_nothing(spark, odd_dir):
     clean = ingest.clean_bars(spark, odd_dir)
     assert_same_rows(first_complete_bars(clean), clean)

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelrank.errors import JobError
@@ -54,6 +55,14 @@ def test_yetirank_learns_and_is_saved(spark, medium_dir, tmp_path):
     assert read_csv_dataset(tmp_path / "test_metrics").mean_ndcg[0] == pytest.approx(mean_ndcg(as_pandas(result)))
 
 
+@pytest.mark.parametrize("job", [training.train_lambdarank, training.train_yetirank, training.walk_forward_refit])
+def test_a_signal_planted_among_awkward_rows_is_found(spark, odd_dir, tmp_path, job):
+    planted = run_sql(odd_dir, "SELECT * REPLACE (trend_trix / 2 - 16 * return_7d AS trend_trix) FROM feature_rows")
+    scored = as_pandas(job(spark, make_data_dir(tmp_path, feature_rows=planted)))
+    assert np.isfinite(scored.score).all() and not scored.duplicated(KEYS).any()
+    assert gain_over_constant_scores(scored) > 0.2
+
+
 def test_test_dates_take_no_part_in_training(spark, odd_dir, tmp_path):
     first_test_date = min(as_pandas(training.train_yetirank(spark, odd_dir, f"{tmp_path}/a", max_trees=3)).trade_date)
     changed = ", ".join(
@@ -81,9 +90,9 @@ def test_walk_forward_refit_scores_each_block_out_of_sample(spark, medium_dir, t
     assert gain_over_constant_scores(scored) > 0.1
 
 
-def test_research_run_resumes_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
+def test_research_run_resumes_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     def run(max_trees=3):
-        return as_pandas(research.research_run_end_to_end(spark, small_dir, str(tmp_path), max_trees=max_trees))
+        return as_pandas(research.research_run_end_to_end(spark, odd_dir, str(tmp_path), max_trees=max_trees))
 
     def stored_files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
@@ -105,8 +114,11 @@ def test_research_run_resumes_after_a_stop(spark, small_dir, tmp_path, monkeypat
     selected = json.loads((tmp_path / "statistics" / "selection.json").read_text())["information"]
     assert load_ranker(spark, f"{tmp_path}/deployed").scaler.features == list(selected)
 
-    top_ten = as_pandas(research.rank_with_research(spark, small_dir, str(tmp_path))).sort_values("rank_position")
-    assert list(top_ten.rank_position) == list(range(1, 11)) and top_ten.score.is_monotonic_decreasing
+    dates = pd.read_parquet(tmp_path / "stages" / "candidates").trade_date
+    newest_rows = (dates == dates.max()).sum()
+    top_ten = as_pandas(research.rank_with_research(spark, odd_dir, str(tmp_path))).sort_values("rank_position")
+    assert list(top_ten.rank_position) == list(range(1, 11))[:newest_rows]
+    assert newest_rows > 5 and top_ten.score.is_monotonic_decreasing
 
     assert_same_rows(run(), summary)
     assert stored_files() == complete
@@ -114,10 +126,10 @@ def test_research_run_resumes_after_a_stop(spark, small_dir, tmp_path, monkeypat
         run(max_trees=4)
 
 
-def test_two_poor_months_replace_the_ranker_once(spark, small_dir, tmp_path):
+def test_two_poor_months_replace_the_ranker_once(spark, odd_dir, tmp_path):
     def run(floor):
         return as_pandas(
-            monitoring.retrain_on_trigger(spark, small_dir, str(tmp_path), sharpe_floor=floor, max_trees=3)
+            monitoring.retrain_on_trigger(spark, odd_dir, str(tmp_path), sharpe_floor=floor, max_trees=3)
         )
 
     pointer = tmp_path / "models" / "in_service.json"
@@ -125,7 +137,7 @@ def test_two_poor_months_replace_the_ranker_once(spark, small_dir, tmp_path):
     assert set(untouched.model_version) == {0} and not pointer.exists()
 
     picks = run(floor=1e9)
-    last_label = max(defined_result(small_dir, "prepare_ranking_sets")["trade_date"].to_pylist())
+    last_label = max(defined_result(odd_dir, "prepare_ranking_sets")["trade_date"].to_pylist())
     assert read_csv_dataset(tmp_path / "monthly_review").must_retrain.any()
     assert json.loads(pointer.read_text()) == {"version": 1, "trained_through": str(last_label)}
     assert list(picks.model_version) == list(picks.trade_date > last_label) and len(picks) == len(untouched)
