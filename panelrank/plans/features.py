@@ -14,7 +14,7 @@ from panelrank.operators.cleaning import (
 )
 from panelrank.operators.columns import KEYS, LABEL, feature_columns, technical_columns
 from panelrank.plans.ingest import clean_bars
-from panelrank.runtime import cached, output_folder, spread
+from panelrank.runtime import checkpointed, output_folder, spread
 from panelrank.sources.csv_files import store_csv, write_csv
 from panelrank.sources.tables import read_features
 from panelrank.transforms.clipping import Fences
@@ -105,9 +105,9 @@ def technical_components(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def select_informative_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 50 features that say most about the label; the CSV dataset ``selected`` has their values."""
-    with cached(distinct_panel(only_labelled(read_features(spark, data_dir))).fillna(0)) as labelled:
-        selection = Selection.fit(labelled, feature_columns(labelled))
-        write_csv(selection.transform(labelled), f"{output_folder(spark, output_dir, 'select_features')}/selected")
+    labelled = checkpointed(distinct_panel(only_labelled(read_features(spark, data_dir))).fillna(0))
+    selection = Selection.fit(labelled, feature_columns(labelled))
+    write_csv(selection.transform(labelled), f"{output_folder(spark, output_dir, 'select_features')}/selected")
     return selection.as_table(spark)
 
 

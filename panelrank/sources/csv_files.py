@@ -8,7 +8,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from panelrank.functions.scalars import quoted
 from panelrank.operators.columns import require_columns
 from panelrank.sources import files
-from panelrank.sources.tables import reporting_absence
 
 # Quotes are doubled as in RFC 4180. A null is an empty field and an empty text a quoted one.
 DIALECT = {
@@ -33,11 +32,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     Without a schema all columns are read, and an extra scan infers their types.
     """
-    with reporting_absence("the CSV dataset", path):
-        if schema is None:
-            inferred = spark.read.options(**DIALECT).csv(path, inferSchema=True, multiLine=True)
-            return scan_csv(spark, path, inferred.schema)
-        header = require_columns(spark.read.options(**DIALECT).csv(path), schema.names, path).columns
+    files.existing(spark, path, "the CSV dataset")
+    if schema is None:
+        return scan_csv(spark, path, spark.read.options(**DIALECT).csv(path, inferSchema=True, multiLine=True).schema)
+    header = require_columns(spark.read.options(**DIALECT).csv(path), schema.names, path).columns
     stored = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
     return scan_csv(spark, path, stored).selectExpr(*map(quoted, schema.names))
 

@@ -15,6 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, location).exists(location)
 
 
+def existing(spark: SparkSession, path: str, what: str) -> str:
+    """Return ``path`` if it exists; say what is missing otherwise."""
+    if not exists(spark, path):
+        raise MissingInputError(f"{what} was not found at {path}")
+    return path
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if it does not exist."""
     location = _location(spark, folder)
@@ -27,11 +34,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_json(spark: SparkSession, path: str) -> dict | list:
     """The content of one small JSON file."""
-    location = _location(spark, path)
-    file_system = _file_system(spark, location)
-    if not file_system.exists(location):
-        raise MissingInputError(f"{path} does not exist")
-    stream = file_system.open(location)
+    location = _location(spark, existing(spark, path, "the saved file"))
+    stream = _file_system(spark, location).open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
     finally:

@@ -1,13 +1,13 @@
 """The input tables: their declared schemas, and readers that fail in plain words."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.errors import MissingInputError
 from panelrank.operators.columns import KEYS, require_columns
+from panelrank.sources import files
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 BAR_VALUES = (*PRICES, "adj_close", "volume", "dividends", "stock_splits")
@@ -57,26 +57,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, require: Sequence[
 
     A column that the files lack reads as null, unless it is named in ``require``.
     """
-    path = table_path(data_dir, name)
-    with reporting_absence(name, path):
-        if require:
-            require_columns(spark.read.parquet(path), require, name)
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    path = files.existing(spark, table_path(data_dir, name), name)
+    if require:
+        require_columns(_stored(spark, path), require, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared feature feed, with whatever feature columns it holds."""
-    path = table_path(data_dir, "feature_rows")
-    with reporting_absence("feature_rows", path):
-        return require_columns(spark.read.parquet(path), KEYS, "feature_rows")
+    path = files.existing(spark, table_path(data_dir, "feature_rows"), "feature_rows")
+    return require_columns(_stored(spark, path), KEYS, "feature_rows")
 
 
-@contextmanager
-def reporting_absence(name: str, path: str) -> Iterator[None]:
-    """Turn Spark's errors for a missing or file-less path into :class:`MissingInputError`."""
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table under the schema of its own files."""
     try:
-        yield
+        return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise MissingInputError(f"{name} was not found at {path}") from None
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise MissingInputError(f"{path} holds no data files") from None
         raise

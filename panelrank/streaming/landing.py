@@ -5,16 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrank.errors import MissingInputError
 from panelrank.sources import files
 from panelrank.sources.tables import SCHEMAS, table_path
 
 
 def read_landed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a table, oldest first, as a stream with the table's declared schema."""
-    path = table_path(folder, name)
-    if not files.exists(spark, path):
-        raise MissingInputError(f"{name} was not found at {path}")
+    path = files.existing(spark, table_path(folder, name), name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
