@@ -35,24 +35,28 @@ def list_metrics(scored: DataFrame, within: Sequence[str] = ("trade_date",), k:
     finds the mean gain of all rows tied there. ``within`` is the date and at most a few variants
     such as models, so the table of leaders is bounded by the calendar.
     """
-    leaders = top_k(scored, k, within).groupBy(*within).agg(
-        F.expr("array_sort(collect_list(struct(rank_position, score, relevance))) AS leaders"),
+    each_list = f"PARTITION BY {', '.join(within)}"
+    leaders = derive(
+        top_k(scored, k, within),
+        {
+            "gain": f"avg(relevance) OVER ({each_list}, score)",
+            "at_cut_off": f"score = min(score) OVER ({each_list})",
+            "discount": "1 / log2(rank_position + 1)",
+        },
+    )
+    heads = leaders.groupBy(*within).agg(
         F.expr("min(score) AS cut_off"),
+        F.expr("sum(if(at_cut_off, 0D, gain * discount)) AS dcg_above"),
+        F.expr("sum(if(at_cut_off, discount, 0D)) AS cut_off_discount"),
         F.expr(f"avg(int(relevance >= {RELEVANT_GRADE})) AS top_precision"),
     )
-    leaders = broadcast_per_date(leaders)
-    totals = scored.join(leaders, list(within)).groupBy(*within).agg(
+    totals = scored.join(broadcast_per_date(heads), list(within)).groupBy(*heads.columns).agg(
         F.expr("count(*) AS item_count"),
         F.expr("avg(relevance) FILTER (WHERE score = cut_off) AS cut_off_gain"),
         F.expr(f"{ideal_dcg(k)} AS ideal"),
     )
-    tied = "filter(leaders, other -> other.score = leader.score)"
-    tied_mean = f"aggregate({tied}, 0, (grades, other) -> grades + other.relevance) / size({tied})"
-    gain = f"if(leader.score = cut_off, cut_off_gain, {tied_mean})"
-    dcg = f"aggregate(leaders, 0D, (total, leader) -> total + {gain} / log2(leader.rank_position + 1))"
-    return totals.join(leaders, list(within)).selectExpr(
-        *within, "item_count", f"{_normalised(dcg, 'ideal')} AS ndcg", "top_precision"
-    )
+    ndcg = _normalised("dcg_above + cut_off_gain * cut_off_discount", "ideal")
+    return totals.selectExpr(*within, "item_count", f"{ndcg} AS ndcg", "top_precision")
 
 
 def mean_metrics(per_date: DataFrame, *within: str) -> DataFrame:

@@ -11,7 +11,7 @@ from panelrank.functions.scalars import array
 from panelrank.operators.bounded import small_table
 from panelrank.operators.calendar import Calendar
 from panelrank.operators.columns import derive, stack_values
-from panelrank.operators.quantiles import exact_quantiles, quantile_bin
+from panelrank.operators.quantiles import find_quantiles, quantile_bin
 
 SHARPE_FLOOR = 5.0
 # Bin shares are raised to this, so that an empty bin has a logarithm.
@@ -35,7 +35,7 @@ def population_stability(
     panel: DataFrame, columns: Sequence[str], baseline: Calendar, watched: Calendar, bins: int = 10
 ) -> DataFrame:
     """Per column and month of the ``watched`` dates, its shift from the ``baseline`` deciles."""
-    cuts = exact_quantiles(baseline.rows_of(panel), columns, bins)
+    cuts = find_quantiles(baseline.rows_of(panel), columns, bins)
     # The baseline is counted in the same pass, as the month that is null.
     month = f"if({baseline.condition}, NULL, trunc(trade_date, 'month')) AS month_start"
     shares = array(f"greatest(count_if(bin = {i}) / count(*), {MIN_SHARE})" for i in range(bins))

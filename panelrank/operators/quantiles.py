@@ -5,6 +5,7 @@ only ever counted: first in logarithmic cells, then in ever finer cells within t
 hold a wanted rank. Two scans settle tens of millions of rows and four settle any table.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,11 +36,13 @@ class Quantiles:
     interpolated: tuple[float, ...]
 
 
-def exact_quantiles(
-    frame: DataFrame, columns: Sequence[str], parts: int, subcells: int = SUBCELLS
+def find_quantiles(
+    frame: DataFrame, columns: Sequence[str], parts: int, rank_error: float = 0.0, subcells: int = SUBCELLS
 ) -> dict[str, Quantiles]:
     """The quantiles of each column's finite values; columns without any are left out.
 
+    They are exact unless ``rank_error`` lets them lie up to that share of the values too low,
+    which mostly saves a scan. Either way they do not depend on how the table is partitioned.
     At most two cells per column and quantile are collected or broadcast.
     """
     values = derive(stack_values(frame, columns), {"log_cell": _LOG_CELL})
@@ -47,23 +50,25 @@ def exact_quantiles(
         _count_cells(values, "column_no", "log_cell"),
         {"start": "0L", "total": "sum(size) OVER (PARTITION BY column_no)"},
     )
-    open_cells, settled = _wanted(coarse, parts), []
+
+    def narrowed(cells: DataFrame) -> DataFrame:
+        return _wanted(_subdivide(values, cells, subcells), parts)
+
+    wanted = _wanted(coarse, parts) if rank_error else narrowed(_wanted(coarse, parts))
+    settled: dict[int, list[Row]] = defaultdict(list)
     while True:
-        cells = _wanted(_subdivide(values, open_cells, subcells), parts).collect()
-        settled += [cell for cell in cells if cell.low == cell.high]
-        unsettled = [cell for cell in cells if cell.low < cell.high]
-        if not unsettled:
-            break
-        open_cells = small_table(frame.sparkSession, unsettled, _CELL_SCHEMA)
-    by_column: dict[str, list[Row]] = {}
-    for cell in sorted(settled):
-        by_column.setdefault(columns[cell.column_no], []).append(cell)
-    return {column: _read_off(cells, parts) for column, cells in by_column.items()}
+        too_wide = []
+        for cell in wanted.collect():
+            is_settled = cell.low == cell.high or cell.size <= rank_error * cell.total
+            (settled[cell.column_no] if is_settled else too_wide).append(cell)
+        if not too_wide:
+            return {columns[column_no]: _read_off(settled[column_no], parts) for column_no in sorted(settled)}
+        wanted = narrowed(small_table(frame.sparkSession, too_wide, _CELL_SCHEMA))
 
 
 def quartiles(frame: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, ...]]:
     """The three exact, linearly interpolated quartiles of each column that has values."""
-    return {column: found.interpolated for column, found in exact_quantiles(frame, columns, 4).items()}
+    return {column: found.interpolated for column, found in find_quantiles(frame, columns, 4).items()}
 
 
 def quantile_bin(quantiles: dict[str, Quantiles], columns: Sequence[str], parts: int) -> str:
@@ -113,10 +118,10 @@ def _subdivide(values: DataFrame, cells: DataFrame, subcells: int) -> DataFrame:
 def _wanted(cells: DataFrame, parts: int) -> DataFrame:
     """Place sibling cells after their parent's ``start`` and keep those that hold a wanted rank."""
     below = "start + sum(size) OVER (PARTITION BY column_no, start ORDER BY low ROWS UNBOUNDED PRECEDING) - size"
-    holds_rank = f"k * (total - 1) DIV {parts} < below + size AND (k * (total - 1) + {parts - 1}) DIV {parts} >= below"
-    return cells.selectExpr("column_no", "log_cell", "low", "high", "size", f"{below} AS below", "total").filter(
-        f"exists(sequence(1, {parts - 1}), k -> {holds_rank})"
-    )
+    placed = cells.selectExpr("column_no", "log_cell", "low", "high", "size", f"{below} AS below", "total")
+    # The first quantile that lies beyond the previous cell must lie before the next one.
+    k = f"greatest((below - 1) * {parts} DIV greatest(total - 1, 1) + 1, 1)"
+    return placed.filter(f"{k} < {parts} AND {k} * (total - 1) < (below + size) * {parts}")
 
 
 def _read_off(cells: list[Row], parts: int) -> Quantiles:

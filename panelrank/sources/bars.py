@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from panelrank.functions.scalars import array, day, finite, is_finite, quoted, text
+from panelrank.operators.calendar import Calendar
 from panelrank.operators.cleaning import dedup_by_key
 from panelrank.operators.columns import KEYS
 from panelrank.sources.tables import BAR_VALUES, PRICES
@@ -83,7 +84,8 @@ def missing_bars(panel: DataFrame, batches: DataFrame) -> DataFrame:
     """For each ticker and date that ``panel`` lacks, the earliest complete offer in the downloads."""
     offers = stack_quote_lists(batches).filter(IS_COMPLETE)
     earliest = dedup_by_key(offers, KEYS, "struct(batch_id, slot)")
-    return earliest.join(panel, list(KEYS), "left_anti").selectExpr(*KEYS, *BAR_VALUES, "batch_id")
+    overlapping = Calendar.of(batches).rows_of(panel)
+    return earliest.join(overlapping, list(KEYS), "left_anti").selectExpr(*KEYS, *BAR_VALUES, "batch_id")
 
 
 def _members(ticker_lists: DataFrame, list_name: str) -> DataFrame:

@@ -45,13 +45,17 @@ def read_json(spark: SparkSession, path: str) -> dict | list:
 def write_json(spark: SparkSession, path: str, content: dict | list) -> None:
     """Write one small JSON file. It takes the place of an earlier one only when complete."""
     encoded = json.dumps(content, indent=4, allow_nan=False, default=str).encode()
-    draft = _location(spark, _draft_of(path))
-    stream = _file_system(spark, draft).create(draft, False)
+    draft = _draft_of(path)
+    location = _location(spark, draft)
+    stream = _file_system(spark, location).create(location, False)
     try:
         stream.write(encoded)
     finally:
         stream.close()
-    _rename(spark, draft, _location(spark, path), "OVERWRITE")
+    if exists(spark, path):
+        _rename_over(spark, draft, path)
+    else:
+        _rename(spark, draft, path)
 
 
 def replace_dataset(frame: DataFrame, path: str, file_format: str = "parquet", options: dict | None = None) -> None:
@@ -66,7 +70,7 @@ def create_table_once(spark: SparkSession, path: str, rows: Callable[[], DataFra
     if not exists(spark, path):
         draft = _draft_of(path)
         rows().write.parquet(draft)
-        _rename(spark, _location(spark, draft), _location(spark, path), "NONE")
+        _rename(spark, draft, path)
 
 
 def _draft_of(path: str) -> str:
@@ -74,13 +78,20 @@ def _draft_of(path: str) -> str:
     return f"{folder}{separator}_{name}.{uuid.uuid4().hex}.draft"
 
 
-def _rename(spark: SparkSession, source, target, option: str) -> None:
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    location = _location(spark, source)
+    if not _file_system(spark, location).rename(location, _location(spark, target)):
+        raise JobError(f"{source} could not be renamed to {target}")
+
+
+def _rename_over(spark: SparkSession, source: str, target: str) -> None:
+    """Only Hadoop's ``FileContext`` can rename onto an existing file in one step."""
     rename = _hadoop_class(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.valueOf(option)
-    file_system = _file_system(spark, target)
+    options[0] = rename.OVERWRITE
+    file_system = _file_system(spark, _location(spark, target))
     context = _hadoop_class(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(file_system.makeQualified(source), file_system.makeQualified(target), options)
+    context.rename(*(file_system.makeQualified(_location(spark, path)) for path in (source, target)), options)
 
 
 def _hadoop_class(spark: SparkSession, name: str):

@@ -13,7 +13,7 @@ from panelrank.functions.normal import normal_quantile, normal_upper_tail
 from panelrank.operators.columns import derive
 from panelrank.operators.distributions import shapiro_wilk
 from panelrank.operators.ordering import number_rows
-from panelrank.operators.quantiles import exact_quantiles
+from panelrank.operators.quantiles import find_quantiles
 from panelrank.plans import profiling
 from tests import brute_force
 from tests.helpers import INF, NAN, assert_same_rows, column, defined_result, session_settings
@@ -31,7 +31,7 @@ def test_exact_quantiles_of_awkward_distributions(spark, parts, subcells):
         "single": np.array([3.0] + [NAN] * (size - 1)),
         "void": np.full(size, NAN),
     }
-    found = exact_quantiles(spark.createDataFrame(pa.table(table)), list(table), parts, subcells)
+    found = find_quantiles(spark.createDataFrame(pa.table(table)), list(table), parts, subcells=subcells)
     assert list(found) == list(table)[:-1]
     for name, quantiles in found.items():
         values = np.sort(table[name][np.isfinite(table[name])])
@@ -44,10 +44,18 @@ def test_exact_quantiles_of_awkward_distributions(spark, parts, subcells):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(-1e300, 1e300), min_size=1, max_size=40))
 def test_exact_quartiles_of_any_values(spark, values):
-    found = exact_quantiles(spark.createDataFrame(pa.table({"x": values})), ["x"], 4)["x"]
+    found = find_quantiles(spark.createDataFrame(pa.table({"x": values})), ["x"], 4)["x"]
     assert found.lower == tuple(sorted(values)[k * (len(values) - 1) // 4] for k in (1, 2, 3))
 
 
+def test_quantiles_with_a_rank_error_stay_within_it(spark):
+    random = np.random.default_rng(14)
+    table = {"wide": random.normal(size=2001), "narrow": 1e9 + random.normal(size=2001)}
+    for name, found in find_quantiles(spark.createDataFrame(pa.table(table)), list(table), 10, 0.02).items():
+        shortfall = np.arange(200, 2000, 200) - np.searchsorted(np.sort(table[name]), found.lower)
+        assert ((shortfall >= 0) & (shortfall <= 40)).all()
+
+
 def test_approximate_quantiles_keep_their_rank_bound(spark, medium_dir, odd_dir):
     for data_dir in (medium_dir, odd_dir):
         panel = defined_result(data_dir, "distinct_features").to_pandas()
