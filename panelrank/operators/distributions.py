@@ -108,6 +108,7 @@ def densities(frame: DataFrame, columns: Sequence[str], points: int = 200) -> Da
         stack_values(frame, columns).join(constants, "column_no"),
         {"place": "(value - low) / bandwidth"},
         {"middle": f"rint(place * {CELLS_PER_BANDWIDTH}) / {CELLS_PER_BANDWIDTH}"},
+        # Never null; telling Spark so keeps the code for the many products short.
         {"u": "coalesce(place - middle, 0D)"},
         {"weight": "coalesce(exp(-u * u / 2), 0D)"},
     )
@@ -133,7 +134,7 @@ def shapiro_wilk(panel: DataFrame, columns: Sequence[str], significance: float =
     values = stack_values(panel, columns, keep=["hash(ticker, trade_date) AS tie_spreader"])
     scored = derive(
         number_rows(values, order=["value", "tie_spreader"], within=["column_no"]),
-        {"level": "(row_no + 0.625D) / (row_count + 0.25D)", "from_top": "row_count - 1 - row_no"},
+        {"level": "(row_no + 1 - 0.375D) / (row_count + 0.25D)", "from_top": "row_count - 1 - row_no"},
         *normal_quantile("level", "normal_score"),
     )
     sums = scored.groupBy("column_no").agg(

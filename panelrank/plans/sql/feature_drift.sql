@@ -16,6 +16,6 @@ WITH cells AS (
     GROUP BY ALL
 )
 SELECT feature, c.month_start, c.value_count, sum((c.share - b.share) * ln(c.share / b.share)) AS stability_index
-FROM shares c JOIN shares b USING (feature, bin)
-WHERE c.month_start IS NOT NULL AND b.month_start IS NULL
+FROM shares c LEFT JOIN (FROM shares WHERE month_start IS NULL) b USING (feature, bin)
+WHERE c.month_start IS NOT NULL
 GROUP BY ALL

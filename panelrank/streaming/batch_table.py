@@ -9,7 +9,7 @@ from panelrank.operators.bounded import small_table
 from panelrank.operators.cleaning import dedup_by_key
 from panelrank.sources import files
 
-MAX_SEGMENTS = 16
+SEGMENTS_PER_MERGE = 8
 
 
 def newest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -22,8 +22,8 @@ class BatchTable:
 
     ``merge`` reduces the rows of one key to one row of the same schema. A batch counts once its
     commit file, which lists the live segments, exists: a half-written batch is never read and a
-    replayed one is skipped. After ``max_segments`` batches the segments are merged into one.
-    Nothing is deleted: segments that the last two commits do not list may be removed at leisure.
+    replayed one is skipped. Nothing is deleted: segments that the last two commits do not list
+    may be removed at leisure.
     """
 
     def __init__(
@@ -32,10 +32,10 @@ class BatchTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        max_segments: int = MAX_SEGMENTS,
+        segments_per_merge: int = SEGMENTS_PER_MERGE,
     ):
         self.spark, self.path, self.schema = spark, path, schema
-        self.merge, self.max_segments = merge, max_segments
+        self.merge, self.segments_per_merge = merge, segments_per_merge
 
     def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table after batch ``as_of``, by default the newest, optionally only for some ``keys``."""
@@ -51,12 +51,21 @@ class BatchTable:
         if files.exists(self.spark, record):
             return self._scan([files.read_json(self.spark, record)["changes"]])
         changed = self._write(changes())
-        segments = [*self._segments(batch_id - 1), changed]
-        if len(segments) > self.max_segments:
-            segments = [self._write(self.merge(self._scan(segments)))]
+        segments = self._compacted([*self._segments(batch_id - 1), changed], batches=batch_id + 1)
         files.write_json(self.spark, record, {"changes": changed, "segments": segments})
         return self._scan([changed])
 
+    def _compacted(self, segments: list[str], batches: int) -> list[str]:
+        """Merge the newest segments when enough of them cover equally many batches, as a counter carries.
+
+        The number of segments, and how often a row is rewritten, grow with the logarithm of ``batches``.
+        """
+        count = self.segments_per_merge
+        while batches % count == 0:
+            segments[-count:] = [self._write(self.merge(self._scan(segments[-count:])))]
+            batches //= count
+        return segments
+
     def _segments(self, as_of: int | None) -> list[str]:
         if as_of is None:
             commits = files.list_names(self.spark, f"{self.path}/commits")

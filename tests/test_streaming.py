@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelrank.operators.bounded import small_table
 from panelrank.sources import files
 from panelrank.streaming.bars import stream_clean_bars, stream_indicator_state
 from panelrank.streaming.batch_table import BatchTable
@@ -85,13 +86,16 @@ def test_a_stop_between_two_tables_loses_and_repeats_nothing(spark, small_dir, t
     assert_same_rows(resumed, defined_result(small_dir, "stream_indicator_state"))
 
 
-def test_merging_segments_keeps_every_version_readable(spark, tmp_path):
+def test_segments_merge_in_tiers_and_every_version_stays_readable(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").sum("total").toDF("key", "total")
+
     schema = "key bigint, total bigint"
-    table = BatchTable(
-        spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").sum("total").toDF("key", "total"), 2
-    )
+    table = BatchTable(spark, str(tmp_path), schema, add_up, segments_per_merge=2)
     assert table.read().count() == 0
-    for batch_id in (0, 1, 2, 2, 3):
-        table.commit(batch_id, lambda: spark.createDataFrame([(7, 1)], schema))
-    assert [table.read(as_of).collect()[0].total for as_of in (0, 1, 2, None)] == [1, 2, 3, 4]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 6):
+        table.commit(batch_id, lambda: small_table(spark, [(7, 1)], schema))
+    versions = [table.read(as_of) for as_of in (*range(6), None)]
+    assert [[row.total for row in version.collect()] for version in versions] == [[n] for n in range(1, 8)]
+    segment_counts = [len({Path(file).parent for file in version.inputFiles()}) for version in versions]
+    assert segment_counts == [1, 1, 2, 1, 2, 2, 3]
