@@ -101,13 +101,10 @@ def add_indicators(bars: DataFrame, indicators: Sequence[Indicator], carry_forwa
     carried = [f.name for f in schema if carry_forward and isinstance(f.dataType, NumericType)]
 
     def all_recurrences(series: SeriesBlock) -> dict[str, np.ndarray]:
-        columns = {name: values for recurrence in recurrences for name, values in recurrence(series).items()}
-        for name in carried:
-            columns[name] = series.last_known(columns[name] if name in columns else series[name])
-        return columns
+        return {name: values for recurrence in recurrences for name, values in recurrence(series).items()}
 
     reads = dict.fromkeys(column for indicator in indicators for column in indicator.reads)
-    return apply_recurrence(panel.selectExpr(*kept, "_row", *reads), all_recurrences, schema)
+    return apply_recurrence(panel.selectExpr(*kept, "_row", *reads), all_recurrences, schema, carried)
 
 
 def _shared_layers(indicators: Sequence[Indicator]) -> Iterable[dict]:

@@ -4,7 +4,7 @@ Spark clusters and sorts the panel by ticker. Each task then advances hundreds o
 one row of history per NumPy step. A ticker has one row per date, so its series is bounded.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +45,10 @@ class SeriesBlock:
             combine(result, np.roll(values, back), out=result)
         return result
 
-    def last_known(self, values: np.ndarray) -> np.ndarray:
+    def last_known(self, values: pa.Array) -> pa.Array:
         """Replace a null by the series' last earlier value."""
-        sources = np.where(np.isnan(values) & (self.row > 1), 0, np.arange(len(values)))
-        return values[np.maximum.accumulate(sources)]
+        is_gap = values.is_null().to_numpy(zero_copy_only=False) & (self.row > 1)
+        return values.take(np.maximum.accumulate(np.where(is_gap, 0, np.arange(len(values)))))
 
     def smooth(self, values: np.ndarray, weight: float | np.ndarray, divisor: float = 1) -> np.ndarray:
         """y starts at the first value, then y += weight * (x - y) / divisor.
@@ -102,11 +102,14 @@ def divide(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     return numerator / np.where(denominator == 0, np.nan, denominator)
 
 
-def apply_recurrence(panel: DataFrame, recurrence: Recurrence, schema: StructType) -> DataFrame:
+def apply_recurrence(
+    panel: DataFrame, recurrence: Recurrence, schema: StructType, carried: Sequence[str] = ()
+) -> DataFrame:
     """The columns of ``schema``, each computed by ``recurrence`` or else taken from ``panel``.
 
     ``panel`` must come from the window that numbered each ticker's rows from 1 as ``_row``; its
     partitioning and sort are reused. Spark forgets both afterwards, so windows belong before this step.
+    For that reason it also fills the gaps of the ``carried`` columns forward.
     """
     target, block_rows = to_arrow_schema(schema), BLOCK_ROWS
 
@@ -116,8 +119,10 @@ def apply_recurrence(panel: DataFrame, recurrence: Recurrence, schema: StructTyp
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, series_starts, block_rows):
             columns = dict(zip(batch.column_names, batch.columns, strict=True))
-            for name, values in recurrence(SeriesBlock(batch)).items():
+            series = SeriesBlock(batch)
+            for name, values in recurrence(series).items():
                 columns[name] = pa.array(values, target.field(name).type, mask=~np.isfinite(values))
+            columns |= {name: series.last_known(columns[name]) for name in carried}
             yield pa.record_batch([columns[name] for name in target.names], target.names)
 
     return panel.sortWithinPartitions(*KEYS).mapInArrow(extend, schema)

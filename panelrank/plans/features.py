@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrank.functions.scalars import quoted
 from panelrank.indicators.averages import SPANS, exponential_moving_averages, simple_moving_averages
 from panelrank.indicators.base import add_indicators
 from panelrank.operators import features
@@ -73,7 +74,7 @@ def interpolate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature feed with gaps interpolated within each ticker and infinities set to 0."""
     rows = read_features(spark, data_dir)
     columns = feature_columns(rows)
-    return interpolate_linear(collapse_copies(rows.select(*KEYS, *columns)), columns)
+    return interpolate_linear(collapse_copies(rows.select(*KEYS, *map(quoted, columns))), columns)
 
 
 def clip_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
