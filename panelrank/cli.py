@@ -5,7 +5,7 @@ import datetime as dt
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from panelrank.errors import JobError
 from panelrank.jobs import all_jobs, extra_arguments
@@ -14,9 +14,9 @@ from panelrank.runtime import build_session
 log = logging.getLogger("panelrank")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. Returns 0 on success and 1 if its inputs or settings are unusable."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
+    """Run one of ``jobs``, by default all the ranking jobs. Returns 1 if its inputs or settings are unusable."""
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     name, job, result_dir = options.pop("name"), options.pop("job"), options.pop("save_result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -33,11 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's optional parameters."""
     parser = argparse.ArgumentParser(prog="panelrank", description="Rank listed shares by date with Spark.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -51,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.default is not parameter.empty:
                 flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
                 hint = None if default is None else f"default: {default}"
-                command.add_argument(flag, type=_converter(parameter.annotation), default=default, help=hint)
+                required = parameter.name == "output_dir" and getattr(job, "keeps_state", False)
+                converter = _converter(parameter.annotation)
+                command.add_argument(flag, type=converter, default=default, required=required, help=hint)
     return parser
 
 

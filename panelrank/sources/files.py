@@ -73,6 +73,12 @@ def create_table_once(spark: SparkSession, path: str, rows: Callable[[], DataFra
         _rename(spark, draft, path)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself created, under a name of its own making, in this run."""
+    location = _location(spark, folder)
+    _file_system(spark, location).delete(location, True)
+
+
 def _draft_of(path: str) -> str:
     folder, separator, name = path.rstrip("/").rpartition("/")
     return f"{folder}{separator}_{name}.{uuid.uuid4().hex}.draft"
