@@ -2,7 +2,7 @@
 
 Each class interpolates word pairs with single words, and both back off to one shared word
 distribution. All counts are continuation counts (Kneser and Ney 1995): a pair counts once per distinct
-three words before it, so that copied documents and boilerplate count once.
+context, the two words on either side of it, so that copied documents and boilerplate count once.
 
 A class keeps its own count only of *telling* expressions, whose rate clearly differs between the
 classes. All others, the rare ones above all, pass their whole count down to the next level (as in
@@ -28,10 +28,10 @@ from panelrank.llm.scratch import Store, scratch_tables
 
 CLASSES = ("toxic", "ordinary")
 DISCOUNT = 0.75
-# An expression is telling if a likelihood-ratio test shows, at the 1% level, that its rate in one
-# class is more than this many times its rate in the other.
+# An expression is telling if a likelihood-ratio test shows that its rate in one class is more than this
+# many times its rate in the other: at the 1% level for words, and at 0.01% for pairs, which are far more.
 TELLING_RATIO = 2.0
-TELLING_STATISTIC = 6.63
+WORD_STATISTIC, PAIR_STATISTIC = 6.63, 15.14
 # The evidence in a long text is scaled to this many words.
 REFERENCE_WORDS = 100
 
@@ -78,8 +78,7 @@ class ToxicityModel:
             )
             labelled = classes.agg(F.expr("count_if(is_toxic)"), F.expr("count_if(NOT is_toxic)")).first()
             sampled = texts.join(F.broadcast(_sample(classes, labelled, max_documents)), "id")
-            pairs, words = _count(sampled, [min(count, max_documents) for count in labelled], store)
-            tables = [most_frequent(table, max_entries).sort_by("key") for table in (pairs, words)]
+            tables = [most_frequent(table, max_entries).sort_by("key") for table in _count(sampled, store)]
         columns = [{name: table[name].to_numpy() for name in table.column_names} for table in tables]
         # Odds below one make a text without any evidence ordinary.
         return cls(*columns, prior_odds=min((labelled[0] + 1) / (labelled[1] + 1), 0.5))
@@ -133,7 +132,7 @@ class ClassModels:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, offsets = word_ids(texts)
-        logarithms = np.log(self.probabilities(_previous(words, offsets), words))
+        logarithms = np.log(self.probabilities(_neighbours(words, offsets, -1), words))
         (toxic, ordinary), lengths = (sum_between(row, offsets) for row in logarithms), np.diff(offsets)
         log_odds = (toxic - ordinary + self._prior) / (1 + lengths / REFERENCE_WORDS)
         score = np.exp(-np.logaddexp(0, -log_odds))
@@ -150,11 +149,11 @@ def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ids) % _WORD_IDS, offsets_of(np.array([len(part) for part in ids]))
 
 
-def _previous(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each position's predecessor; 0 at the start of a text."""
-    shifted = np.append(0, values)
-    shifted[offsets] = 0
-    return shifted[:-1]
+def _neighbours(words: np.ndarray, offsets: np.ndarray, distance: int) -> np.ndarray:
+    """The word so many places after each word; 0 beyond either end of its text."""
+    places, lengths = np.arange(len(words)) + distance, np.diff(offsets)
+    is_inside = (places >= np.repeat(offsets[:-1], lengths)) & (places < np.repeat(offsets[1:], lengths))
+    return np.where(is_inside, np.roll(words, -distance), 0)
 
 
 def _sample(classes: DataFrame, labelled: tuple[int, int], limit: int) -> DataFrame:
@@ -170,16 +169,14 @@ def _sample(classes: DataFrame, labelled: tuple[int, int], limit: int) -> DataFr
 
 
 def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per word: its pair, a hash of the three words before that, and what is new to the document."""
+    """One row per word: its pair, a hash of the words around that, and what is new to the document."""
     for batch in batches:
         for block in blocks(sizes_of(batch["text"])):
             words, offsets = word_ids(batch["text"][block])
             documents = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-            earlier = _previous(words, offsets)
-            pairs, context = earlier * _WORD_IDS + words, np.zeros_like(words)
-            for _ in range(3):
-                earlier = _previous(earlier, offsets)
-                context = (context * 1_000_003 + earlier) % _WORD_IDS
+            pairs, context = _neighbours(words, offsets, -1) * _WORD_IDS + words, np.zeros_like(words)
+            for distance in (-3, -2, 1, 2):
+                context = (context * 1_000_003 + _neighbours(words, offsets, distance)) % _WORD_IDS
             is_new = {
                 f"new_{name}": ~pd.DataFrame({"document": documents, "key": keys}).duplicated().to_numpy()
                 for name, keys in (("pair", pairs), ("word", words))
@@ -188,39 +185,41 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"is_toxic": is_toxic, "key": pairs, "context": context.astype(np.int32)} | is_new)
 
 
-def _count(sampled: DataFrame, documents: list[int], store: Store) -> tuple[DataFrame, DataFrame]:
+def _count(sampled: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The telling pairs with the totals of their first words, and all words."""
-    members = dict(zip(CLASSES, (F.col("is_toxic"), ~F.col("is_toxic")), strict=True))
+    counts = {
+        f"{name}{suffix}": f"count_if({member} AND {condition})"
+        for name, member in zip(CLASSES, ("is_toxic", "NOT is_toxic"), strict=True)
+        for suffix, condition in (("", "true"), ("_with_pair", "new_pair"), ("_with_word", "new_word"))
+    }
     pairs = store(
         sampled.mapInArrow(_occurrences, _OCCURRENCES)
         .groupBy("is_toxic", "key", "context")
         .agg(F.max("new_pair").alias("new_pair"), F.max("new_word").alias("new_word"))
         .groupBy("key")
-        .agg(
-            *(F.count_if(member).alias(name) for name, member in members.items()),
-            *(F.count_if(member & F.col("new_word")).alias(f"{name}_documents") for name, member in members.items()),
-            _is_telling([F.count_if(member & F.col("new_pair")) for member in members.values()], documents),
-        )
+        .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
     )
+    volumes = pairs.agg(*(F.sum(f"{name}_with_word") for name in CLASSES)).first()
+    pairs = pairs.select("*", _is_telling([F.col(f"{name}_with_pair") for name in CLASSES], volumes, PAIR_STATISTIC))
     history = F.expr(f"key DIV {_WORD_IDS} AS history")
     totals = pairs.groupBy(history).agg(*(F.sum(name).alias(f"{name}_history") for name in CLASSES))
     telling_pairs = pairs.filter("telling").select("key", *CLASSES, history).join(totals, "history").drop("history")
     words = pairs.groupBy(F.expr(f"key % {_WORD_IDS} AS key")).agg(
         *(F.expr(f"sum(if(telling, least({name}, 1), {name})) AS {name}") for name in CLASSES),
-        _is_telling([F.sum(f"{name}_documents") for name in CLASSES], documents),
+        _is_telling([F.sum(f"{name}_with_word") for name in CLASSES], volumes, WORD_STATISTIC),
     )
     return tuple(store(table.withColumn("count", F.expr("toxic + ordinary"))) for table in (telling_pairs, words))
 
 
-def _is_telling(holders: list[Column], documents: list[int]) -> Column:
-    """Test the numbers of documents that hold an expression, per class, against the numbers of all documents."""
+def _is_telling(holders: list[Column], volumes: tuple[int, int], critical: float) -> Column:
+    """Test the numbers of documents that hold an expression, per class, against the classes' volumes of text."""
     telling = F.lit(False)
-    for own, other in ((0, 1), (1, 0)) if all(documents) else ():
-        share = TELLING_RATIO * documents[own] / (TELLING_RATIO * documents[own] + documents[other])
+    for own, other in ((0, 1), (1, 0)) if all(volumes) else ():
+        share = TELLING_RATIO * volumes[own] / (TELLING_RATIO * volumes[own] + volumes[other])
         total = holders[own] + holders[other]
         statistic = 2 * sum(
             F.when(count > 0, count * F.log(count / expected)).otherwise(0)
             for count, expected in ((holders[own], total * share), (holders[other], total * (1 - share)))
         )
-        telling |= (holders[own] > F.greatest(total * share, F.lit(1))) & (statistic > TELLING_STATISTIC)
+        telling |= (holders[own] > F.greatest(total * share, F.lit(1))) & (statistic > critical)
     return telling.alias("telling")
