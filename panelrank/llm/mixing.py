@@ -45,8 +45,8 @@ def plan_mix(
     A null source is a source of its own, and a null or negative size is 0. Repeated rows each count;
     rows with equal ids, null included, are drawn together. An empty table stays empty.
     """
-    planned, added = _planned(docs, size, weights, share, max_epochs, seed, id_column, source_column)
-    return planned.withColumns(added).drop(planned[-1])
+    planned, plan, added = _planned(docs, size, weights, share, max_epochs, seed, id_column, source_column)
+    return planned.withColumns(added).drop(plan)
 
 
 def mix_sources(
@@ -61,9 +61,8 @@ def mix_sources(
     source_column: str = "source",
 ) -> DataFrame:
     """The mix itself: every row of ``docs``, unchanged, as many times as ``plan_mix`` takes it."""
-    planned, added = _planned(docs, size, weights, share, max_epochs, seed, id_column, source_column)
-    repeated = planned.select(docs["*"], F.explode(F.array_repeat(F.lit(True), added["copies"])))
-    return repeated.drop(repeated[-1])
+    planned, _, added = _planned(docs, size, weights, share, max_epochs, seed, id_column, source_column)
+    return planned.select(F.inline(F.array_repeat(F.struct(docs["*"]), added["copies"])))
 
 
 def water_level(sources: DataFrame, budget: float) -> float:
@@ -92,8 +91,8 @@ def _planned(
     seed: int,
     id_column: str,
     source_column: str,
-) -> tuple[DataFrame, dict[str, Column]]:
-    """``docs`` with its source's plan as one last column, and the expressions that apply that plan."""
+) -> tuple[DataFrame, Column, dict[str, Column]]:
+    """``docs`` joined to one more column with its source's plan, that column, and the expressions that apply it."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, share) < 0 or max_epochs < 1:
         raise ValueError("weights are needed, they and share must not be negative, and max_epochs must be positive")
@@ -106,7 +105,7 @@ def _planned(
     plan = plans["mix_plan"]
     copies = (plan["epochs"] + (draw < plan["cutoff"]).cast("int")).cast("int")
     added = {"size": size, "source_size": plan["source_size"], "target": plan["target"], "copies": copies}
-    return docs.join(broadcast_if_small(plans, MAX_BROADCAST_SOURCES), source.eqNullSafe(plan["source"])), added
+    return docs.join(broadcast_if_small(plans, MAX_BROADCAST_SOURCES), source.eqNullSafe(plan["source"])), plan, added
 
 
 def _targets(rows: DataFrame, weights: Weights, share: float, max_epochs: int, store: Store) -> DataFrame:
