@@ -57,17 +57,25 @@ def find_pii(
 
 
 def redact_pii(
-    docs: DataFrame, *, text_column: str = "text", seeds: DataFrame | None = None, min_confidence: float = 0.75
+    docs: DataFrame,
+    *,
+    text_column: str = "text",
+    length_column: str | None = None,
+    seeds: DataFrame | None = None,
+    min_confidence: float = 0.75,
 ) -> DataFrame:
     """Replace each span of ``find_pii`` by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one placeholder, named after the first. A null text stays null, and all
-    other text, rows and columns stay as they are.
+    Overlapping spans become one placeholder, named after the first. Where a text changes,
+    ``length_column`` gets its new length. A null text stays null, and all else stays as it is.
     """
     joined, learned = _with_learned(docs, text_column, seeds, min_confidence)
     text = F.make_valid_utf8(column(docs, text_column))
     redacted = block_udf(lambda: _redact_block, "string")(text, learned["spans"])
-    return joined.withColumn(text_column, redacted).drop(learned)
+    changes = {text_column: redacted}
+    if length_column:
+        changes[length_column] = F.when(redacted != text, F.length(redacted)).otherwise(column(docs, length_column))
+    return joined.withColumns(changes).drop(learned)
 
 
 def bootstrap(edges: DataFrame, known: DataFrame, min_confidence: float, store: Store) -> DataFrame:
