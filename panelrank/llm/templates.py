@@ -69,12 +69,9 @@ class Block:
 Node = Constant | Field | Apply | Choice | Block
 Renderer = Callable[[Turn | None, Callable[[str, bool], None]], None]
 
-_TAG = re.compile(
-    r"""\{(?P<kind>[{%])(?P<before>-?)(?P<body>(?:'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|[^'"])*?)(?P<after>-?)[}%]\}"""
-    r"|\{#.*?#\}",
-    re.DOTALL,
-)
-_TOKEN = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|[\w.]+|[=!<>]=|\S""", re.DOTALL)
+_STRING = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\""""
+_TAG = re.compile(rf"""(\{{[{{%](?:{_STRING}|[^'"])*?[}}%]\}}|\{{#.*?#\}})""", re.DOTALL)
+_TOKEN = re.compile(rf"{_STRING}|[\w.]+|[=!<>]=|\S", re.DOTALL)
 _LOOP_FIELDS = {
     "loop.index": lambda turn: turn.position + 1,
     "loop.index0": lambda turn: turn.position,
@@ -193,18 +190,17 @@ def _renderer(node: Node, masked: bool = False) -> Renderer:
 
 def _lex(source: str) -> Iterator[tuple[str, list[str]]]:
     """``("text", [text])``, ``("output", tokens)`` or a statement's first word with its other tokens."""
-    done, trim = 0, False
-    for tag in [*_TAG.finditer(source), None]:
-        text = source[done : tag.start() if tag else None]
+    pieces = ["", *_TAG.split(source), ""]
+    for previous, text, tag in zip(pieces[::2], pieces[1::2], pieces[2::2], strict=False):
         if re.search(r"\{[{%#]", text):
             raise TemplateError("a tag is not closed")
-        text = text.lstrip() if trim else text
-        yield "text", [text.rstrip() if tag and tag["before"] else text]
-        if tag:
-            done, trim = tag.end(), bool(tag["after"])
-        if tag and tag["kind"]:
-            tokens = _TOKEN.findall(tag["body"]) or [""]
-            yield ("output", tokens) if tag["kind"] == "{" else (f"{{% {tokens[0]} %}}", tokens[1:])
+        text = text.lstrip() if previous[-3:-2] == "-" else text
+        yield "text", [text.rstrip() if tag[2:3] == "-" else text]
+        tokens = _TOKEN.findall(tag[2:-2].strip("-")) or [""]
+        if tag.startswith("{{"):
+            yield "output", tokens
+        elif tag.startswith("{%"):
+            yield f"{{% {tokens[0]} %}}", tokens[1:]
     yield "the end", []
 
 
@@ -260,11 +256,11 @@ class _Parser:
 
     def _either(self) -> Node:
         node = self._both()
-        return Choice(node, Constant(True), Apply(bool, (self._either(),))) if self._take("or") else node
+        return Apply(lambda one, other: one or other, (node, self._either())) if self._take("or") else node
 
     def _both(self) -> Node:
         node = self._negation()
-        return Choice(node, Apply(bool, (self._both(),)), Constant(False)) if self._take("and") else node
+        return Apply(lambda one, other: one and other, (node, self._both())) if self._take("and") else node
 
     def _negation(self) -> Node:
         return Apply(operator.not_, (self._negation(),)) if self._take("not") else self._operation(0)
