@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.runtime import shared_folder
+from panelrank.sources.files import remove_own_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -37,5 +38,4 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield store
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, setting)
-        own_folder = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        remove_own_folder(spark, folder)

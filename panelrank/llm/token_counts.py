@@ -70,7 +70,7 @@ class TokenCounter:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_lower_case = self._tokenizer.normalizer is not None
-        self._frequent, self._cache, self.encoded = LengthTable(frequent), LengthTable.empty(cache_bits), 0
+        self.frequent, self.cache, self.encoded = LengthTable(frequent), LengthTable.empty(cache_bits), 0
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         parts, places, offsets = self.split(texts)
@@ -86,13 +86,13 @@ class TokenCounter:
         """The number of tokens in each pre-token."""
         distinct = pc.dictionary_encode(pretokens)
         keys = _fingerprints(distinct.dictionary)
-        lengths = np.maximum(self._frequent.get(keys), self._cache.get(keys))
+        lengths = np.maximum(self.frequent.get(keys), self.cache.get(keys))
         missed = np.flatnonzero(lengths < 0)
         lengths[missed] = [
             len(self._tokenizer.encode(pretoken, add_special_tokens=False))
             for pretoken in distinct.dictionary.take(missed).to_pylist()
         ]
-        self._cache.put(keys[missed], lengths[missed])
+        self.cache.put(keys[missed], lengths[missed])
         self.encoded += len(missed)
         return lengths[distinct.indices.to_numpy()]
 
