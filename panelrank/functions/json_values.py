@@ -1,38 +1,48 @@
 """Strict JSON parsing in which one bad field does not spoil the others.
 
-Declare leaves as ``variant`` and read them with :func:`json_text` or :func:`json_number`. Typed
-leaves would not do, because Spark then turns numbers into text and "Infinity" into a number.
+Declare leaves as ``string`` and read them with :func:`json_text`, :func:`json_number` or
+:func:`json_field`. Spark accepts any JSON value for such a leaf, even an object with a repeated key,
+but gives 12 and "12" alike. Every JSON string, key or value, therefore gets a mark before parsing.
 """
 
-from panelrank.functions.scalars import finite, text
+import re
+
+from panelrank.functions.scalars import finite, quoted, text
+
+_MARK = "_"
+# What follows a string's opening quote. A string may run to the end of a text that was cut off.
+_REST_OF_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def json_object(document: str, fields: str) -> str:
-    """The document's ``fields`` as a struct, or null unless it is exactly one valid JSON object.
+    """The document's ``fields``, written ``name: type``, as a struct; null unless it is exactly one valid object.
 
-    Spark's parser stops at the end of the first value and keeps what it read of a cut-off one.
-    The document is therefore parsed inside an envelope whose last key is only reached by
-    well-formed text. Bare NaN and Infinity are accepted as numbers.
+    Spark's parser stops at the end of the first value and keeps what it read of a cut-off one. The
+    document is therefore parsed as the first of two items in a list, of which only well-formed text
+    reaches the second. The keys around it have no mark, so the document cannot forge them. Bare NaN
+    and Infinity are accepted as numbers.
     """
-    envelope = f"""concat('{{"body":[', {document}, '],"closed":true}}')"""
-    schema = text(f"body array<struct<{fields}>>, closed boolean, _error string")
-    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_error')"
+    marked = f"""regexp_replace({document}, {text(_REST_OF_STRING)}, '"{_MARK}$1')"""
+    envelope = f"""concat('{{"items":[', {marked}, ',{{"closed":true}}]}}')"""
+    marked_fields = re.sub(r"(\w+):", rf"{_MARK}\1:", fields)
+    schema = text(f"items array<struct<{marked_fields}, closed: boolean>>, error string")
+    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'error')"
     parsed = f"array(from_json({envelope}, {schema}, {options}))"
-    return f"get(get(filter({parsed}, p -> p.closed AND p._error IS NULL AND size(p.body) = 1), 0).body, 0)"
+    valid = f"get(filter({parsed}, p -> p.error IS NULL AND size(p.items) = 2 AND get(p.items, 1).closed), 0)"
+    return f"cast(get({valid}.items, 0) AS struct<{fields}, closed: boolean>)"
 
 
-def json_field(value: str, *keys: str) -> str:
-    """The variant under the nested, case-sensitive ``keys``, or null."""
-    path = "$" + "".join(f'["{key}"]' for key in keys)
-    return f"try_variant_get({value}, {text(path)})"
+def json_field(value: str, key: str) -> str:
+    """The leaf under a case-sensitive key of a leaf that holds an object, or null."""
+    name = quoted(_MARK + key)
+    return f"from_json(if(startswith({value}, '{{'), {value}, NULL), {text(f'{name} string')}).{name}"
 
 
 def json_text(value: str) -> str:
-    """The decoded text of a variant, or null if it holds anything else."""
-    return f"if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)"
+    """The decoded text of a leaf, or null if it holds anything else."""
+    return f"if(startswith({value}, '{_MARK}'), substr({value}, 2), NULL)"
 
 
 def json_number(value: str) -> str:
-    """The finite number in a variant, or null if it holds anything else."""
-    is_castable_text = f"schema_of_variant({value}) IN ('STRING', 'BOOLEAN')"
-    return f"if({is_castable_text}, NULL, {finite(f'try_cast({value} AS double)')})"
+    """The finite number in a leaf, or null if it holds anything else."""
+    return finite(f"try_cast({value} AS double)")
