@@ -93,15 +93,17 @@ def impute_ticker_mean(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     return derive(panel, {c: f"coalesce(nullif({quoted(c)}, 0), {whole_series(f'avg({quoted(c)})')})" for c in columns})
 
 
-def standardise_per_ticker(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Z-scores over each ticker's whole history; nulls count as 0 and a constant gives 0.
+def standardise_per_ticker(panel: DataFrame, columns: Sequence[str], so_far: bool = False) -> DataFrame:
+    """Z-scores over each ticker's whole history, or its history ``so_far``; nulls count as 0 and a constant gives 0.
 
     This runs in Arrow batches, since two window aggregates for each of a hundred columns cost
     several times as much.
     """
 
     def z_scores(series: SeriesBlock) -> dict[str, np.ndarray]:
-        return {column: series.standardised(np.nan_to_num(series[column])) for column in columns}
+        values = [np.nan_to_num(series[column]) for column in columns]
+        scores = series.standardised_so_far(np.column_stack(values)).T if so_far else map(series.standardised, values)
+        return dict(zip(columns, scores, strict=True))
 
     fields = [StructField(f.name, DoubleType()) if f.name in columns else f for f in panel.schema]
     return apply_recurrence(derive(panel, {"_row": ROW_IN_SERIES}), z_scores, StructType(fields))

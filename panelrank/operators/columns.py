@@ -41,6 +41,12 @@ def technical_columns(frame: DataFrame) -> list[str]:
     return [column for column in numeric_columns(frame) if column.startswith(TECHNICAL_PREFIXES)]
 
 
+def feature_map(names: Sequence[str]) -> str:
+    """The expression for ``features``, which maps the names of these columns to their values."""
+    values = array(f"double({quoted(name)})" for name in names)
+    return f"map_from_arrays({array(map(text, names))}, {values}) AS features"
+
+
 def derive(frame: DataFrame, *layers: Mapping[str, str | Column]) -> DataFrame:
     """Add or replace columns, one projection per layer; a layer can use the layers before it."""
     for layer in filter(None, layers):

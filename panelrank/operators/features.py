@@ -66,10 +66,11 @@ def add_financial_ratios(panel: DataFrame) -> DataFrame:
     )
 
 
-def add_market_level(panel: DataFrame) -> DataFrame:
-    """``market_level``: the mean adjusted close of the row's date."""
-    levels = panel.groupBy("trade_date").agg(F.expr("avg(adj_close) AS market_level"))
-    return panel.join(broadcast_per_date(levels), "trade_date")
+def add_market_level(panel: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """``market_level``: the mean adjusted close on the row's date, of all tickers or of the ``members``."""
+    market = panel if members is None else panel.join(members, "ticker", "left_semi")
+    levels = market.groupBy("trade_date").agg(F.expr("avg(adj_close) AS market_level"))
+    return panel.join(broadcast_per_date(levels), "trade_date", "inner" if members is None else "left")
 
 
 def add_rolling_beta(panel: DataFrame, rows: int = 30) -> DataFrame:

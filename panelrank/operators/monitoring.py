@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.functions.aggregates import sharpe_ratio
+from panelrank.functions.aggregates import RISK_FREE_RATE, TRADING_DAYS_PER_YEAR, sharpe_ratio
 from panelrank.functions.scalars import array
 from panelrank.operators.bounded import small_table
 from panelrank.operators.calendar import Calendar
@@ -23,7 +23,33 @@ def monthly_sharpe(curves: DataFrame, floor: float = SHARPE_FLOOR) -> DataFrame:
     months = curves.groupBy("scenario", F.expr("trunc(trade_date, 'month') AS month_start")).agg(
         F.expr("int(count(daily_return)) AS return_count"), F.expr(f"{sharpe_ratio('daily_return')} AS sharpe_ratio")
     )
-    last_poor_month = "lag(if(below_floor, month_start, NULL)) OVER (PARTITION BY scenario ORDER BY month_start)"
+    return _flag_poor_months(months, floor, "PARTITION BY scenario")
+
+
+def monthly_trade_sharpe(trades: DataFrame, floor: float = SHARPE_FLOOR) -> DataFrame:
+    """The same review of closed trades, from their ``exit_date``, ``net_return`` and holding ``period``.
+
+    A trade's excess over the risk-free rate is scaled to one day by the root of its period, and a
+    day counts with the mean of the trades that it closed.
+    """
+    excess = f"(net_return - {RISK_FREE_RATE}D * period / {TRADING_DAYS_PER_YEAR}) / sqrt(period)"
+    months = (
+        trades.filter("net_return IS NOT NULL")
+        .groupBy("exit_date")
+        .agg(F.expr("count(*) AS trades"), F.expr("sum(net_return) AS earned"), F.expr(f"avg({excess}) AS excess"))
+        .groupBy(F.expr("trunc(exit_date, 'month') AS month_start"))
+        .agg(
+            F.expr("int(count(*)) AS day_count"),
+            F.expr("sum(trades) AS trade_count"),
+            F.expr("sum(earned) / sum(trades) AS mean_net_return"),
+            F.expr(f"{sharpe_ratio('excess', risk_free_rate=0)} AS sharpe_ratio"),
+        )
+    )
+    return _flag_poor_months(months, floor)
+
+
+def _flag_poor_months(months: DataFrame, floor: float, partition: str = "") -> DataFrame:
+    last_poor_month = f"lag(if(below_floor, month_start, NULL)) OVER ({partition} ORDER BY month_start)"
     return derive(
         months,
         {"below_floor": f"coalesce(sharpe_ratio < {floor}D, false)"},

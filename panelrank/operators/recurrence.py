@@ -88,6 +88,15 @@ class SeriesBlock:
         deviations = np.sqrt(np.bincount(self._series, centred * centred) / lengths)
         return centred / np.where(deviations > 0, deviations, 1)[self._series]
 
+    def standardised_so_far(self, values: np.ndarray) -> np.ndarray:
+        """Z-scores of a null-free matrix, each row by its series up to and including it; 0 while that is constant."""
+        means, squares = values.copy(), np.zeros_like(values)
+        for count, rows in enumerate(self.steps[1:], start=2):
+            change = values[rows] - means[rows - 1]
+            means[rows] = means[rows - 1] + change / count
+            squares[rows] = squares[rows - 1] + change * (values[rows] - means[rows])
+        return (values - means) / np.sqrt(np.where(squares > 0, squares / self.row[:, None], 1))
+
     def _seen(self, values: np.ndarray) -> np.ndarray:
         present = ~np.isnan(values)
         counts = np.cumsum(present)

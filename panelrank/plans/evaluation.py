@@ -11,18 +11,13 @@ from panelrank.operators.cleaning import distinct_panel, only_labelled
 from panelrank.operators.columns import KEYS, LABEL
 from panelrank.operators.metrics import compare_models, list_metrics, single_list_ndcg
 from panelrank.operators.ordering import top_k
-from panelrank.operators.ranking_sets import (
-    add_relevance,
-    evaluation_blocks,
-    label_quartiles,
-    labelled_panel,
-    labelled_panel_on,
-)
+from panelrank.operators.ranking_sets import add_relevance, evaluation_blocks, labelled_panel, labelled_panel_on
 from panelrank.plans.training import REPORTED_TICKERS
 from panelrank.ranker.evaluation import block_metrics
 from panelrank.ranker.importance import rank_features
-from panelrank.ranker.model import load_rankers, load_scaler, score_with_each
-from panelrank.runtime import checkpointed, concurrently, output_folder
+from panelrank.ranker.model import load_scaler, score_with_each
+from panelrank.ranker.registry import rankers_for
+from panelrank.runtime import checkpointed, output_folder
 from panelrank.sources.reports import write_reports
 from panelrank.sources.score_log import read_judged_scores
 from panelrank.sources.tables import read_features, read_table
@@ -30,7 +25,7 @@ from panelrank.sources.tables import read_features, read_table
 
 def score_history(spark: SparkSession, data_dir: str, artifact_dir: str | None = None) -> DataFrame:
     """The score that every saved ranker gives every feature row, labelled or not."""
-    rankers = load_rankers(spark, artifact_dir or data_dir)
+    rankers = rankers_for(spark, data_dir, artifact_dir)
     return score_with_each(distinct_panel(read_features(spark, data_dir)), rankers, KEYS)
 
 
@@ -46,7 +41,7 @@ def last_day_top_ten(
     Each list is also written to the CSV dataset ``top_ten_<model>``. An unknown date gives no rows.
     """
     rows = read_features(spark, data_dir)
-    rankers = load_rankers(spark, artifact_dir or data_dir)
+    rankers = rankers_for(spark, data_dir, artifact_dir)
     chosen = labelled_panel_on(rows, Calendar((date,)) if date else Calendar.of(only_labelled(rows)).last(1))
     best = top_k(score_with_each(chosen, rankers, [*KEYS, LABEL]), REPORTED_TICKERS, ["model_name"])
     best = checkpointed(best.selectExpr("model_name", "rank_position", "trade_date", "ticker", "score", LABEL))
@@ -57,14 +52,9 @@ def last_day_top_ten(
 
 def walk_forward_saved_rankers(spark: SparkSession, data_dir: str, artifact_dir: str | None = None) -> DataFrame:
     """Mean NDCG@5 and precision@5 of every saved ranker on five successive blocks and a test block."""
-    rows = read_features(spark, data_dir)
-    rankers, calendar, cuts = concurrently(
-        spark,
-        lambda: load_rankers(spark, artifact_dir or data_dir),
-        lambda: Calendar.of(only_labelled(rows)),
-        lambda: label_quartiles(distinct_panel(only_labelled(rows))),
-    )
-    return block_metrics(add_relevance(labelled_panel(rows), cuts), rankers, evaluation_blocks(calendar))
+    rankers = rankers_for(spark, data_dir, artifact_dir)
+    panel = checkpointed(labelled_panel(read_features(spark, data_dir)))
+    return block_metrics(add_relevance(panel), rankers, evaluation_blocks(Calendar.of(panel)))
 
 
 def compare_saved_rankers(spark: SparkSession, data_dir: str, artifact_dir: str | None = None) -> DataFrame:
@@ -79,11 +69,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDCG@5 and precision@5 of the logged scores on every date."""
-    return list_metrics(add_relevance(distinct_panel(read_judged_scores(spark, data_dir))))
+    return list_metrics(_graded_scores(spark, data_dir))
 
 
 def global_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """NDCG of the logged scores with all test dates ranked as one list, without a cut-off."""
-    rows = read_judged_scores(spark, data_dir)
-    calendar, graded = concurrently(spark, lambda: Calendar.of(rows), lambda: add_relevance(distinct_panel(rows)))
-    return single_list_ndcg(calendar.test.rows_of(graded))
+    graded = _graded_scores(spark, data_dir)
+    return single_list_ndcg(Calendar.of(graded).test.rows_of(graded))
+
+
+def _graded_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return add_relevance(checkpointed(distinct_panel(read_judged_scores(spark, data_dir))))

@@ -15,7 +15,7 @@ from panelrank.operators.cleaning import (
 )
 from panelrank.operators.columns import KEYS, LABEL, feature_columns, technical_columns
 from panelrank.plans.ingest import clean_bars
-from panelrank.runtime import checkpointed, output_folder, spread
+from panelrank.runtime import checkpointed, output_folder
 from panelrank.sources.csv_files import store_csv, write_csv
 from panelrank.sources.tables import read_features
 from panelrank.transforms.clipping import Fences
@@ -80,7 +80,7 @@ def interpolate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def clip_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clamp the label and key features to their fences; the CSV dataset ``clamped`` has all columns."""
     path = f"{output_folder(spark, output_dir, 'clip_outliers')}/clamped"
-    panel = distinct_panel(read_features(spark, data_dir))
+    panel = checkpointed(distinct_panel(read_features(spark, data_dir)))
     return store_csv(Fences.fit(panel, KEY_COLUMNS).transform(panel), path).selectExpr(*KEYS, *KEY_COLUMNS)
 
 
@@ -91,14 +91,14 @@ def power_transform(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     path = f"{output_folder(spark, output_dir, 'power_transform')}/transformed"
     columns = [LABEL, *SKEWED_INDICATORS]
-    panel = distinct_panel(read_features(spark, data_dir))
+    panel = checkpointed(distinct_panel(read_features(spark, data_dir)))
     clamped = Fences.fit(panel, columns).transform(panel)
     return store_csv(PowerTransform.fit(clamped, columns).transform(clamped), path).selectExpr(*KEYS, *columns)
 
 
 def technical_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Five principal components of the technical features; the fit is saved as ``components.json``."""
-    panel = distinct_panel(read_features(spark, data_dir))
+    panel = checkpointed(distinct_panel(read_features(spark, data_dir)))
     components = Components.fit(panel, technical_columns(panel))
     components.save(spark, f"{output_folder(spark, output_dir, 'technical_components')}/components.json")
     return components.transform(panel).selectExpr(*KEYS, *components.columns)
@@ -113,4 +113,4 @@ def select_informative_features(spark: SparkSession, data_dir: str, output_dir:
 
 
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(clean_bars(spark, data_dir).selectExpr(*KEYS, "adj_close"), "ticker")
+    return clean_bars(spark, data_dir).selectExpr(*KEYS, "adj_close")

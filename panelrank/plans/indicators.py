@@ -7,7 +7,6 @@ from panelrank.indicators.base import Indicator, add_indicators
 from panelrank.indicators.catalogue import add_filled_indicators, all_indicators
 from panelrank.operators.columns import KEYS
 from panelrank.plans.ingest import clean_bars
-from panelrank.runtime import spread
 
 _INPUTS = ("high_price", "low_price", "close_price", "volume")
 
@@ -135,4 +134,4 @@ def _per_bar(spark: SparkSession, data_dir: str, *indicators: Indicator) -> Data
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(clean_bars(spark, data_dir).selectExpr(*KEYS, *_INPUTS), "ticker")
+    return clean_bars(spark, data_dir).selectExpr(*KEYS, *_INPUTS)

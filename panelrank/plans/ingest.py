@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.operators.columns import KEYS
 from panelrank.operators.sentiment import daily_mean_sentiment, score_articles, score_distinct_articles
-from panelrank.runtime import output_folder
+from panelrank.runtime import keeps_state, output_folder
 from panelrank.sources import files
 from panelrank.sources.bars import first_complete_bars, missing_bars, stack_quote_lists
 from panelrank.sources.csv_files import read_csv, write_csv
@@ -26,6 +26,7 @@ def stack_quote_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_quote_lists(read_table(spark, data_dir, "quote_batches").dropDuplicates(["batch_id", "trade_date"]))
 
 
+@keeps_state
 def merge_quote_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add to the stored bar panel the ticker-dates that only the wide downloads have.
 

@@ -1,31 +1,20 @@
-"""Jobs that watch a ranker in service, and retrain it when its returns fall off."""
-
-import logging
+"""Jobs that watch a ranker in service and its inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.operators.calendar import Calendar
-from panelrank.operators.cleaning import distinct_panel, forward_fill, only_labelled
+from panelrank.operators.cleaning import distinct_panel
 from panelrank.operators.columns import KEYS, feature_columns
 from panelrank.operators.features import screen_by_average_volume
-from panelrank.operators.metrics import TOP_K, monthly_quality
-from panelrank.operators.monitoring import SHARPE_FLOOR, monthly_sharpe, population_stability
-from panelrank.operators.ordering import top_k
+from panelrank.operators.metrics import monthly_quality
+from panelrank.operators.monitoring import monthly_sharpe, population_stability
 from panelrank.operators.portfolio import equity_curves
-from panelrank.operators.ranking_sets import add_relevance
 from panelrank.plans.evaluation import daily_ranking_metrics
 from panelrank.plans.ingest import clean_bars
-from panelrank.plans.training import DEFAULT_TREES
-from panelrank.ranker.boosting import fit_ranker
-from panelrank.ranker.registry import Deployment, ModelRegistry
-from panelrank.ranker.settings import YETIRANK, BoostingSettings
-from panelrank.runtime import checkpointed, output_folder
-from panelrank.sources.csv_files import store_csv
+from panelrank.runtime import checkpointed
 from panelrank.sources.score_log import read_judged_scores
 from panelrank.sources.tables import read_features
 
-log = logging.getLogger(__name__)
-
 
 def average_volume_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker-dates liquid enough to be scored: a 20-bar mean volume above 100,000."""
@@ -44,54 +33,7 @@ def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's population stability index by month after the training dates."""
-    rows = read_features(spark, data_dir)
-    calendar = Calendar.of(rows)
+    panel = checkpointed(distinct_panel(read_features(spark, data_dir)))
+    calendar = Calendar.of(panel)
     baseline, watched = calendar.train, calendar[len(calendar.train) :]
-    return population_stability(distinct_panel(rows), feature_columns(rows), baseline, watched)
-
-
-def retrain_on_trigger(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    artifact_dir: str | None = None,
-    sharpe_floor: float = SHARPE_FLOOR,
-    max_trees: int = DEFAULT_TREES,
-) -> DataFrame:
-    """Review the ranker in service, replace it after two poor months, and carry on picking.
-
-    The review covers the labelled dates that the ranker was not trained on and is written to
-    the CSV dataset ``monthly_review``. A successor is trained on all labelled dates, published in
-    the registry ``models`` and takes over the dates after them. Returns each date's top five
-    with the ``model_version`` that picked them. A rerun without new labels trains nothing.
-    """
-    settings = YETIRANK.limited_to(max_trees)
-    folder = output_folder(spark, output_dir, "retrain_on_trigger")
-    registry = ModelRegistry(spark, f"{folder}/models", artifact_dir or data_dir)
-    incumbent = registry.in_service()
-    rows = read_features(spark, data_dir)
-    panel = checkpointed(forward_fill(distinct_panel(rows), feature_columns(rows), default=0.0))
-
-    curve = equity_curves(incumbent.ranker.score(only_labelled(panel).filter(incumbent.unseen_dates)))
-    review = store_csv(monthly_sharpe(curve, sharpe_floor).drop("scenario"), f"{folder}/monthly_review")
-    if review.filter("must_retrain").isEmpty():
-        return _picks(incumbent, panel)
-
-    registry.publish(_retrained(only_labelled(panel), settings, incumbent.version + 1))
-    successor = registry.in_service()
-    log.warning("two months fell below the Sharpe floor; version %d is now in service", successor.version)
-    before_handover = panel.filter(f"NOT {successor.unseen_dates}")
-    return _picks(incumbent, before_handover).unionByName(_picks(successor, panel))
-
-
-def _retrained(labelled: DataFrame, settings: BoostingSettings, version: int) -> Deployment:
-    """Train on all labelled dates but the latest tenth, which decides how many trees are kept."""
-    calendar, graded = Calendar.of(labelled), add_relevance(labelled)
-    cut = len(calendar) - len(calendar.validation)
-    train, validation = calendar[:cut].rows_of(graded), calendar[cut:].rows_of(graded)
-    return Deployment(fit_ranker(train, validation, feature_columns(labelled), settings), version, calendar.dates[-1])
-
-
-def _picks(deployment: Deployment, panel: DataFrame) -> DataFrame:
-    picks = top_k(deployment.ranker.score(panel.filter(deployment.unseen_dates)), TOP_K)
-    return picks.selectExpr("trade_date", "rank_position", "ticker", "score", f"{deployment.version} AS model_version")
+    return population_stability(panel, feature_columns(panel), baseline, watched)

@@ -13,10 +13,12 @@ from panelrank.operators.cleaning import distinct_panel, only_labelled
 from panelrank.operators.columns import KEYS, LABEL
 from panelrank.operators.features import MIN_VOLUME, screen_by_average_volume
 from panelrank.operators.metrics import TOP_K
+from panelrank.operators.monitoring import SHARPE_FLOOR, monthly_trade_sharpe
 from panelrank.operators.ordering import top_k
 from panelrank.operators.ranking_sets import labelled_panel_on
 from panelrank.plans.ingest import clean_bars
-from panelrank.ranker.model import SERVING_MODEL, load_ranker
+from panelrank.ranker.model import SERVING_MODEL
+from panelrank.ranker.registry import ranker_for
 from panelrank.runtime import checkpointed, concurrently, output_folder
 from panelrank.sources.bars import first_complete_bars
 from panelrank.sources.csv_files import store_csv, write_csv
@@ -43,7 +45,7 @@ def liquid_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screened_top_picks(spark: SparkSession, data_dir: str, artifact_dir: str | None = None) -> DataFrame:
     """The saved ranker's daily top five, scoring only tickers whose 20-bar mean volume is above 100,000."""
-    ranker = load_ranker(spark, artifact_dir or data_dir)
+    ranker = ranker_for(spark, data_dir, artifact_dir)
     liquid = screen_by_average_volume(_traded_volumes(spark, data_dir))
     candidates = distinct_panel(read_features(spark, data_dir)).join(liquid, list(KEYS), "left_semi")
     return top_k(ranker.score(candidates), TOP_K).selectExpr("trade_date", "rank_position", "ticker", "score")
@@ -113,6 +115,18 @@ def sensitivity_report(spark: SparkSession, data_dir: str, artifact_dir: str | N
 
 def paper_trading_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stored recommendation really earned over its holding period, before and after costs."""
+    return _paper_trades(spark, data_dir).drop("period")
+
+
+def paper_trading_sharpe(spark: SparkSession, data_dir: str, sharpe_floor: float = SHARPE_FLOOR) -> DataFrame:
+    """The Sharpe ratio that the stored recommendations really earned, by month of exit, after costs.
+
+    ``must_retrain`` marks the second of two calendar months in a row below the floor.
+    """
+    return monthly_trade_sharpe(_paper_trades(spark, data_dir), sharpe_floor)
+
+
+def _paper_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_recommendations")
     return portfolio.realised_returns(stored, clean_bars(spark, data_dir), HOLDING_PERIOD_DAYS)
 
@@ -123,7 +137,7 @@ def _scored(
     """The serving ranker's scores on the chosen labelled dates."""
     rows = read_features(spark, data_dir)
     ranker, dates = concurrently(
-        spark, lambda: load_ranker(spark, artifact_dir or data_dir), lambda: choose(Calendar.of(only_labelled(rows)))
+        spark, lambda: ranker_for(spark, data_dir, artifact_dir), lambda: choose(Calendar.of(only_labelled(rows)))
     )
     return ranker.score(labelled_panel_on(rows, dates)).selectExpr(*KEYS, "score", LABEL), dates
 

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrank.functions.scalars import text
+from panelrank.functions.scalars import quoted, text
 from panelrank.operators import distributions, profiling
 from panelrank.operators.cleaning import distinct_panel, only_labelled
-from panelrank.operators.columns import LABEL, numeric_columns
+from panelrank.operators.columns import LABEL, numeric_columns, require_columns
 from panelrank.operators.quantiles import approximate_quantiles
 from panelrank.plans.features import KEY_COLUMNS
+from panelrank.runtime import checkpointed
 from panelrank.sources.bars import IS_COMPLETE
 from panelrank.sources.tables import read_features, read_table
 
@@ -22,7 +23,7 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and deciles of every feature and the label in one pass, with bounded rank error."""
-    panel = _panel(spark, data_dir)
+    panel = distinct_panel(read_features(spark, data_dir))
     return approximate_quantiles(panel, numeric_columns(panel), QUARTILES_AND_DECILES)
 
 
@@ -43,27 +44,27 @@ def panel_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_plot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of beta, the label and the key features."""
-    return profiling.box_statistics(_panel(spark, data_dir), ["beta", *KEY_COLUMNS])
+    return profiling.box_statistics(_panel(spark, data_dir, "beta", *KEY_COLUMNS), ["beta", *KEY_COLUMNS])
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and key features counted in 50 equal-width bins each."""
-    return distributions.histograms(_panel(spark, data_dir), KEY_COLUMNS)
+    return distributions.histograms(_panel(spark, data_dir, *KEY_COLUMNS), KEY_COLUMNS)
 
 
 def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel densities of the label and key features at 200 points each."""
-    return distributions.densities(_panel(spark, data_dir), KEY_COLUMNS)
+    return distributions.densities(_panel(spark, data_dir, *KEY_COLUMNS), KEY_COLUMNS)
 
 
 def return_by_beta_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter of forward return against beta, as row counts on a 50 by 50 grid."""
-    return distributions.scatter_grid(_panel(spark, data_dir), "beta", LABEL)
+    return distributions.scatter_grid(_panel(spark, data_dir, "beta", LABEL), "beta", LABEL)
 
 
 def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the label and key features look normal, by the Shapiro-Wilk test on all their values."""
-    return distributions.shapiro_wilk(_panel(spark, data_dir), KEY_COLUMNS)
+    return distributions.shapiro_wilk(distinct_panel(read_features(spark, data_dir)), KEY_COLUMNS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +78,7 @@ def monthly_return_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.mean_label_by_month(distinct_panel(only_labelled(read_features(spark, data_dir))))
 
 
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_panel(read_features(spark, data_dir))
+def _panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """All or some columns of the distinct rows, stored for the several scans that a statistic takes."""
+    panel = distinct_panel(require_columns(read_features(spark, data_dir), columns, "the feature table"))
+    return checkpointed(panel.select(*map(quoted, columns or numeric_columns(panel))))

@@ -1,9 +1,10 @@
 """A trained ranker: scoring with it, and keeping it as the tables ``ranker_inputs`` and ``ranker_trees``."""
 
+import hashlib
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 
 from panelrank.errors import MissingInputError
 from panelrank.functions.scalars import text
-from panelrank.operators.batches import as_matrix, as_vectors
+from panelrank.operators.batches import as_matrix
 from panelrank.operators.bounded import collect_bounded, small_table
 from panelrank.ranker.trees import Tree
-from panelrank.sources import files
 from panelrank.sources.tables import SCHEMAS, read_table, table_path
 from panelrank.transforms.scaling import Scaler
 
@@ -33,6 +33,12 @@ class Ranker:
     scaler: Scaler
     trees: tuple[Tree, ...]
 
+    @property
+    def digest(self) -> str:
+        """Equal for rankers with the same features, scaler and trees."""
+        numbers = [values.astype(float).tolist() for tree in self.trees for values in astuple(tree)]
+        return hashlib.sha256(repr([astuple(self.scaler)[:3], numbers]).encode()).hexdigest()
+
     def score(self, frame: DataFrame) -> DataFrame:
         """Append ``score``. Features that ``frame`` lacks count as 0 and are reported in the log."""
         return frame.withColumn("score", self.score_column(frame))
@@ -53,19 +59,6 @@ class Ranker:
 
         return sum_of_leaves(F.expr(self.scaler.vector(frame)))
 
-    def staged_scores(self, frame: DataFrame, newest: int, keep: Sequence[str]) -> DataFrame:
-        """Each row's ``score`` as of each of the ``newest`` trees, told apart by ``tree_count``."""
-        older, recent, width = self.trees[:-newest], self.trees[-newest:], len(self.scaler.features)
-
-        @F.arrow_udf("array<double>")
-        def running_sums(scaled: pa.Array) -> pa.Array:
-            columns = _by_feature(scaled, width)
-            sums = np.cumsum([_total(older, columns), *(tree.predict(columns) for tree in recent)], axis=0)[1:]
-            return as_vectors(sums.T)
-
-        staged = frame.select(*keep, F.posexplode(running_sums(F.expr(self.scaler.vector(frame)))))
-        return staged.selectExpr(*keep, f"pos + {len(older) + 1} AS tree_count", "col AS score")
-
     def tree_table(self, spark: SparkSession) -> DataFrame:
         """One row per tree, in the layout of ``ranker_trees``."""
         rows = (
@@ -74,16 +67,17 @@ class Ranker:
                 self.name,
                 [self.scaler.features[feature] for feature in tree.features],
                 *(values.tolist() for values in (tree.thresholds, tree.gains, tree.leaf_values, tree.leaf_counts)),
+                tree.nodes.tolist(),
             )
             for tree_id, tree in enumerate(self.trees)
         )
         return small_table(spark, rows, SCHEMAS["ranker_trees"])
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees, the scaler and the ordered feature list for :func:`load_rankers`."""
+    def write_tables(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees, the scaler and the ordered feature list into a new folder, for :func:`read_rankers`."""
         tables = {"ranker_inputs": self.scaler.as_table(spark), "ranker_trees": self.tree_table(spark)}
         for name, table in tables.items():
-            files.replace_dataset(table.coalesce(1), table_path(folder, name))
+            table.coalesce(1).write.parquet(table_path(folder, name))
 
 
 def load_scaler(spark: SparkSession, folder: str) -> Scaler:
@@ -92,7 +86,7 @@ def load_scaler(spark: SparkSession, folder: str) -> Scaler:
     return Scaler(*([row[column] for row in rows] for column in ("feature", "center", "spread")))
 
 
-def load_rankers(spark: SparkSession, folder: str) -> list[Ranker]:
+def read_rankers(spark: SparkSession, folder: str) -> list[Ranker]:
     """Every ranker saved in ``folder``, by name. Fails if trees, scaler or feature list are missing."""
     scaler, saved = load_scaler(spark, folder), _saved_rows(spark, folder, "ranker_trees")
     positions = {feature: position for position, feature in enumerate(scaler.features)}
@@ -102,18 +96,11 @@ def load_rankers(spark: SparkSession, folder: str) -> list[Ranker]:
     for row in sorted(saved, key=lambda row: (row.model_name, row.tree_id)):
         features = np.array([positions[feature] for feature in row.split_features], dtype=int)
         arrays = map(np.array, (row.thresholds, row.split_gains, row.leaf_values, row.leaf_counts))
-        trees[row.model_name].append(Tree(features, *arrays))
+        nodes = np.array(row.split_nodes or range(len(features)), dtype=int)
+        trees[row.model_name].append(Tree(nodes, features, *arrays))
     return [Ranker(name, scaler, tuple(members)) for name, members in trees.items()]
 
 
-def load_ranker(spark: SparkSession, folder: str, name: str = SERVING_MODEL) -> Ranker:
-    """The saved ranker called ``name``."""
-    for ranker in load_rankers(spark, folder):
-        if ranker.name == name:
-            return ranker
-    raise MissingInputError(f"{folder} holds no saved model named {name}")
-
-
 def score_with_each(frame: DataFrame, rankers: Sequence[Ranker], keep: Sequence[str]) -> DataFrame:
     """One row per ranker and input row: ``model_name``, the ``keep`` columns and ``score``."""
     scores = {f"_score_{i}": ranker.score_column(frame) for i, ranker in enumerate(rankers)}

@@ -1,49 +1,104 @@
-"""Numbered versions of the serving ranker, and a pointer to the one in service."""
+"""Saved rankers: numbered releases, and which of them is in service when.
+
+Every job that takes an ``artifact_dir`` reads it through this module. The folder may be a registry,
+or simply hold the tables ``ranker_inputs`` and ``ranker_trees``, whose 'champion' is then in service.
+"""
 
 import datetime as dt
-from dataclasses import dataclass, replace
+import logging
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
-from panelrank.functions.scalars import day
-from panelrank.ranker.model import SERVING_MODEL, Ranker, load_ranker
+from panelrank.errors import JobError, MissingInputError
+from panelrank.ranker.model import SERVING_MODEL, Ranker, read_rankers
 from panelrank.sources import files
+from panelrank.sources.tables import FEED, feature_pipeline
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Deployment:
-    """A ranker in service. Its record starts after ``trained_through``, the last date it has seen."""
+class Release:
+    """A saved ranker, the features it was trained on, and the ISO moment from which it serves, if not always."""
 
-    ranker: Ranker
     version: int = 0
-    trained_through: dt.date | None = None
+    model_name: str = SERVING_MODEL
+    pipeline: str = FEED
+    serves_from: str | None = None
+    folder: str | None = None
 
     @property
-    def unseen_dates(self) -> str:
-        """The filter for the rows that took no part in this ranker's training."""
-        return f"trade_date > {day(self.trained_through)}" if self.trained_through else "true"
+    def start(self) -> dt.datetime:
+        """``serves_from`` as a moment; without a zone it is UTC."""
+        moment = dt.datetime.fromisoformat(self.serves_from) if self.serves_from else dt.datetime.min
+        return moment.replace(tzinfo=moment.tzinfo or dt.UTC)
 
 
 class ModelRegistry:
-    """A version is saved in full before the pointer moves, so a stop leaves the old one in service."""
-
-    def __init__(self, spark: SparkSession, folder: str, initial_folder: str):
-        self.spark, self.folder, self.initial_folder = spark, folder, initial_folder
-        self._pointer = f"{folder}/in_service.json"
-
-    def in_service(self) -> Deployment:
-        """The newest published version; before any, the ranker in ``initial_folder`` as version 0."""
-        if not files.exists(self.spark, self._pointer):
-            return Deployment(load_ranker(self.spark, self.initial_folder))
-        pointer = files.read_json(self.spark, self._pointer)
-        ranker = load_ranker(self.spark, self._version_folder(pointer["version"]))
-        return Deployment(ranker, pointer["version"], dt.date.fromisoformat(pointer["trained_through"]))
-
-    def publish(self, deployment: Deployment) -> None:
-        """Save a version and put it into service."""
-        replace(deployment.ranker, name=SERVING_MODEL).save(self.spark, self._version_folder(deployment.version))
-        pointer = {"version": deployment.version, "trained_through": deployment.trained_through}
-        files.write_json(self.spark, self._pointer, pointer)
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self.folder}/version_{version}"
+    """A release is written in full to a folder of its own before one file, replaced in one step, lists it.
+
+    A stop at any point thus leaves the earlier rankers whole. There is one publisher at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self._listing = spark, folder, f"{folder}/releases.json"
+
+    def published(self) -> list[Release]:
+        """The releases by now, oldest first."""
+        listed = files.read_json(self.spark, self._listing) if files.exists(self.spark, self._listing) else []
+        return [Release(**entry) for entry in listed]
+
+    def publish(self, ranker: Ranker, pipeline: str = FEED, serves_from: str | None = None) -> Release:
+        """Add a release. From the moment that it serves, it supersedes all published before it."""
+        earlier = self.published()
+        folder = f"version_{len(earlier)}_{uuid.uuid4().hex[:8]}"
+        release = Release(len(earlier), ranker.name, pipeline, serves_from, folder)
+        log.info("publishing %s, to serve from %s", ranker.name, release.start if serves_from else "now on")
+        ranker.write_tables(self.spark, f"{self.folder}/{folder}")
+        files.write_json(self.spark, self._listing, [asdict(entry) for entry in (*earlier, release)])
+        return release
+
+    def in_service(self, moments: Sequence[dt.datetime]) -> list[Release]:
+        """The release that serves at each of the moments."""
+        releases = self.published() or [Release()]
+        if moments and min(moments) < min(release.start for release in releases):
+            raise MissingInputError(f"{self.folder} has no ranker in service at {min(moments)}")
+        return [next(release for release in reversed(releases) if release.start <= moment) for moment in moments]
+
+    def load_all(self, release: Release, pipeline: str | None = None) -> list[Ranker]:
+        """The rankers in a release's tables. Fails if they were not trained on the features of ``pipeline``."""
+        if pipeline not in (None, release.pipeline):
+            raise JobError(f"the ranker in {self.folder} needs the features of {release.pipeline}, not of {pipeline}")
+        return read_rankers(self.spark, f"{self.folder}/{release.folder}" if release.folder else self.folder)
+
+    def load(self, release: Release, pipeline: str | None = None, name: str | None = None) -> Ranker:
+        """The release's own ranker, or another by ``name`` from the same tables."""
+        name = name or release.model_name
+        for ranker in self.load_all(release, pipeline):
+            if ranker.name == name:
+                return ranker
+        raise MissingInputError(f"{self.folder} holds no saved model named {name}")
+
+    def current(self) -> Release:
+        """The release in service now."""
+        return self.in_service([dt.datetime.now(dt.UTC)])[0]
+
+
+def load_ranker(spark: SparkSession, folder: str, name: str | None = None, pipeline: str | None = None) -> Ranker:
+    """The ranker now in service in ``folder``, or the one called ``name`` that was saved with it."""
+    registry = ModelRegistry(spark, folder)
+    return registry.load(registry.current(), pipeline, name)
+
+
+def ranker_for(spark: SparkSession, tables: str, artifact_dir: str | None) -> Ranker:
+    """The ranker now in service, checked to suit the features in the folder ``tables``."""
+    return load_ranker(spark, artifact_dir or tables, pipeline=feature_pipeline(spark, tables))
+
+
+def rankers_for(spark: SparkSession, tables: str, artifact_dir: str | None) -> list[Ranker]:
+    """That ranker and all that were saved with it."""
+    registry = ModelRegistry(spark, artifact_dir or tables)
+    return registry.load_all(registry.current(), feature_pipeline(spark, tables))

@@ -1,6 +1,9 @@
-"""Complete binary trees in array form, and how one gains a level from a histogram."""
+"""Binary trees in array form, and how one is grown from histograms of its rows."""
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,12 +15,13 @@ PULL, CURVATURE, ROWS = SUMS = range(3)
 
 @dataclass(frozen=True)
 class Tree:
-    """Inner node i sends a row to node 2i + 1 if its feature is at most the threshold, else to 2i + 2.
+    """Node i sends a row to node 2i + 1 if its feature is at most the threshold, else to 2i + 2.
 
-    With m inner nodes, node m + j is leaf j. A node that does not split has a threshold that no
-    value exceeds.
+    ``nodes`` are the ascending numbers of the nodes that split. Their other children are the
+    leaves, which are also listed by ascending number.
     """
 
+    nodes: np.ndarray
     features: np.ndarray
     thresholds: np.ndarray
     gains: np.ndarray
@@ -27,67 +31,129 @@ class Tree:
     @classmethod
     def single_leaf(cls) -> "Tree":
         """The tree that scores every row 0."""
-        return cls(np.zeros(0, int), np.zeros(0, np.uint8), np.zeros(0), np.zeros(1), np.zeros(1, int))
+        return cls(*np.zeros((2, 0), int), np.zeros(0, np.uint8), np.zeros(0), np.zeros(1), np.zeros(1, int))
 
     @property
     def depth(self) -> int:
-        """The number of levels of inner nodes."""
-        return len(self.features).bit_length()
+        """The number of splits on the longest path."""
+        return int(self.nodes.max(initial=-1) + 1).bit_length()
+
+    @cached_property
+    def leaf_nodes(self) -> np.ndarray:
+        """The numbers of the leaves."""
+        return np.array(_leaves_under(self.nodes.tolist()))
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches; ``columns`` is a features-by-rows matrix."""
-        rows = np.arange(columns.shape[1])
-        nodes = np.zeros_like(rows)
-        for level in range(self.depth):
-            span = slice(2**level - 1, 2 ** (level + 1) - 1)
-            features, thresholds = self.features[span], self.thresholds[span]
-            if (features == features[0]).all() and (thresholds == thresholds[0]).all():
-                goes_right = columns[features[0]] > thresholds[0]
-            else:
-                goes_right = columns.take((features * len(rows))[nodes] + rows) > thresholds[nodes]
-            nodes += nodes + goes_right
-        return nodes
+        """The position of the leaf that each row reaches; ``columns`` is a features-by-rows matrix."""
+        reached = np.zeros(columns.shape[1], int)
+        if self._is_symmetric:
+            for first in 2 ** np.arange(self.depth) - 1:
+                reached += reached + (columns[self.features[first]] > self.thresholds[first])
+            return reached
+        rows_at = {0: np.arange(len(reached))}
+        for node, feature, threshold in zip(self.nodes.tolist(), self.features, self.thresholds, strict=True):
+            rows = rows_at.pop(node)
+            goes_right = columns[feature][rows] > threshold
+            rows_at[2 * node + 1], rows_at[2 * node + 2] = rows.compress(~goes_right), rows.compress(goes_right)
+        for position, node in enumerate(sorted(rows_at)):
+            reached[rows_at[node]] = position
+        return reached
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches."""
         return self.leaf_values[self.leaves(columns)]
 
-    def deepened(self, histogram: np.ndarray, settings: BoostingSettings) -> "Tree":
-        """Split the leaves at their best bins and give the new ones shrunken Newton steps.
-
-        ``histogram`` holds the sums of pull, curvature and rows by leaf, feature and bin.
-        """
-        left = histogram.cumsum(axis=-1)
-        whole = left[..., -1:]
-        right = whole - left
-
-        def worth(sums: np.ndarray) -> np.ndarray:
-            return sums[PULL] ** 2 / (sums[CURVATURE] + settings.leaf_penalty)
-
-        gains = worth(left) + worth(right) - worth(whole)
-        gains[np.minimum(left[ROWS], right[ROWS]) < settings.min_leaf_rows] = -np.inf
-        features, bins = _best_splits(gains, np.count_nonzero(whole[ROWS, :, 0]), settings)
-        leaves = np.arange(len(gains))
-        sides = [side[:, leaves, features, bins] for side in (left, right)]
-        children = np.stack(sides, axis=-1).reshape(len(histogram), -1)
-        return Tree(
-            np.append(self.features, features),
-            np.append(self.thresholds, bins.astype(np.uint8)),
-            np.append(self.gains, gains[leaves, features, bins].clip(min=0)),
-            settings.learning_rate * children[PULL] / (children[CURVATURE] + settings.leaf_penalty),
-            children[ROWS].astype(int),
-        )
-
-
-def _best_splits(gains: np.ndarray, occupied_leaves: int, settings: BoostingSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's feature and bin. A leaf that stays whole gets the last bin, which no row exceeds."""
-    if settings.symmetric:
-        gains = np.broadcast_to(gains.sum(axis=0), gains.shape)
+    @cached_property
+    def _is_symmetric(self) -> bool:
+        widths = 2 ** np.arange(self.depth)
+        if len(self.nodes) < widths.sum():
+            return False
+        firsts = np.repeat(widths - 1, widths)
+        return bool(np.all((self.features == self.features[firsts]) & (self.thresholds == self.thresholds[firsts])))
+
+
+# One pass over the rows: for some leaves of a tree, the ``SUMS`` by leaf, feature and bin.
+Measure = Callable[[Tree, Sequence[int]], np.ndarray]
+
+
+class _Split(NamedTuple):
+    gain: float
+    feature: int
+    bin: int
+    left: np.ndarray
+    right: np.ndarray
+
+
+def grow_tree(measure: Measure, settings: BoostingSettings) -> Tree:
+    """Grow a symmetric tree level by level, or any other by always splitting the leaf that gains most.
+
+    The second kind would take a pass per leaf. Instead, each pass measures the children of every
+    split that would be made if no unmeasured leaf were better. Once there is no such leaf, the
+    tree is exactly the greedy one. Of two children only the smaller is measured.
+    """
+    tree, splits, known = Tree.single_leaf(), {}, {}
+    fresh = {0: measure(tree, [0])[:, 0]}
+    while True:
+        known |= fresh
+        splits |= zip(fresh, _best_splits(np.stack(list(fresh.values()), axis=1), settings), strict=True)
+        if settings.symmetric_depth:
+            chosen, may_grow = list(splits), range(min(len(splits), 2 ** (settings.symmetric_depth - 1) - 1))
+        else:
+            chosen = _best_first(splits, settings)
+            may_grow = chosen[: settings.max_leaves - 2]
+        tree = _assemble({node: splits[node] for node in sorted(chosen)}, settings)
+        parents = [node for node in may_grow if 2 * node + 1 not in known]
+        if not parents:
+            return tree
+        smaller = [2 * node + 1 + int(splits[node].right[ROWS] < splits[node].left[ROWS]) for node in parents]
+        fresh = {}
+        for parent, child, histogram in zip(parents, smaller, measure(tree, smaller).swapaxes(0, 1), strict=True):
+            fresh |= {child: histogram, 4 * parent + 3 - child: known[parent] - histogram}
+
+
+def _best_splits(histograms: np.ndarray, settings: BoostingSettings) -> list[_Split]:
+    """Each leaf's best split. A leaf that stays whole gets the last bin, which no row exceeds."""
+    left = histograms.cumsum(axis=-1)
+    whole = left[..., -1:]
+    right = whole - left
+
+    def worth(sums: np.ndarray) -> np.ndarray:
+        return sums[PULL] ** 2 / (sums[CURVATURE] + settings.leaf_penalty)
+
+    gains = worth(left) + worth(right) - worth(whole)
+    gains[np.minimum(left[ROWS], right[ROWS]) < settings.min_leaf_rows] = -np.inf
     # Single precision hides the order in which Spark added the sums, so ties break alike every time.
-    by_leaf = gains.astype(np.float32).reshape(len(gains), -1)
-    features, bins = np.unravel_index(by_leaf.argmax(axis=1), gains.shape[1:])
-    best = by_leaf.max(axis=1)
-    splits = best > settings.min_gain
-    if settings.max_leaves:
-        splits[np.argsort(-best, kind="stable")[settings.max_leaves - occupied_leaves :]] = False
-    return features, np.where(splits, bins, gains.shape[-1] - 1)
+    merits = (gains.sum(axis=0, keepdims=True) if settings.symmetric_depth else gains).astype(np.float32)
+    no_split = (0, gains.shape[-1] - 1)
+    best = [np.unravel_index(m.argmax(), m.shape) if m.max() > settings.min_gain else no_split for m in merits]
+    return [
+        _Split(max(gains[leaf, *cut], 0), *cut, left[:, leaf, *cut], right[:, leaf, *cut])
+        for leaf, cut in enumerate(best * len(gains) if settings.symmetric_depth else best)
+    ]
+
+
+def _best_first(splits: Mapping[int, _Split], settings: BoostingSettings) -> list[int]:
+    """The nodes that greedy growth splits, in order, as far as their gains are known."""
+    chosen, leaves = [], [0]
+    while leaves and len(chosen) < settings.max_leaves - 1:
+        leaves.remove(node := max(leaves, key=lambda leaf: np.float32(splits[leaf].gain)))
+        if splits[node].gain > settings.min_gain:
+            chosen.append(node)
+            leaves += [child for child in (2 * node + 1, 2 * node + 2) if child in splits]
+    return chosen
+
+
+def _assemble(splits: Mapping[int, _Split], settings: BoostingSettings) -> Tree:
+    """The tree of these splits, whose leaves take shrunken Newton steps."""
+    if not splits:
+        return Tree.single_leaf()
+    gains, features, bins, _, _ = zip(*splits.values(), strict=True)
+    sides = ((splits[(leaf - 1) // 2], leaf % 2) for leaf in _leaves_under(list(splits)))
+    sums = np.array([split.left if is_left else split.right for split, is_left in sides]).T
+    steps = settings.learning_rate * sums[PULL] / (sums[CURVATURE] + settings.leaf_penalty)
+    arrays = (list(splits), features, np.array(bins, np.uint8), np.array(gains, float), steps, sums[ROWS].astype(int))
+    return Tree(*map(np.asarray, arrays))
+
+
+def _leaves_under(nodes: list[int]) -> list[int]:
+    return sorted({0, *(2 * node + side for node in nodes for side in (1, 2))}.difference(nodes))

@@ -64,17 +64,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Prepare for a shuffle by ``keys`` that feeds work heavy for its bytes, such as sliding windows.
-
-    Spark merges small shuffle partitions by size. Where there are no more of them than cores,
-    that only leaves cores idle, so their number is then fixed.
-    """
-    spark = frame.sparkSession
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    if partitions.isdigit() and int(partitions) <= spark.sparkContext.defaultParallelism:
-        return frame.repartition(int(partitions), *keys)
-    return frame
+def keeps_state[Job: Callable](job: Job) -> Job:
+    """Mark a job whose runs build on one another through its ``output_dir``, so that the command line demands one."""
+    job.keeps_state = True
+    return job
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

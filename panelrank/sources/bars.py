@@ -30,23 +30,36 @@ def first_complete_bars(landed: DataFrame) -> DataFrame:
     return dedup_by_key(complete_rows(landed), KEYS, "bar_id")
 
 
+def list_members(ticker_lists: DataFrame, *list_names: str) -> DataFrame:
+    """The tickers that are in any of the lists."""
+    return ticker_lists.filter(f"list_name IN ({', '.join(map(text, list_names))})").select("ticker").distinct()
+
+
 def listed_bars(
-    landed: DataFrame, ticker_lists: DataFrame, list_name: str, start: dt.date | None = None, end: dt.date | None = None
+    landed: DataFrame, tickers: DataFrame, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """The clean bars of one list's tickers from ``start`` up to, not including, ``end``."""
+    """The clean bars of some tickers from ``start`` up to, not including, ``end``."""
     if start:
         landed = landed.filter(f"trade_date >= {day(start)}")
     if end:
         landed = landed.filter(f"trade_date < {day(end)}")
-    return first_complete_bars(landed).drop("bar_id").join(_members(ticker_lists, list_name), "ticker", "left_semi")
+    return first_complete_bars(landed).drop("bar_id").join(tickers, "ticker", "left_semi")
+
+
+def last_bar_dates(landed: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The ticker and date of each ticker's last clean bar."""
+    last_dates = complete_rows(landed).groupBy("ticker").agg({"trade_date": "max"}).toDF(*KEYS)
+    return last_dates.join(tickers, "ticker", "left_semi")
 
 
-def trailing_year_bars(landed: DataFrame, ticker_lists: DataFrame, list_name: str) -> DataFrame:
-    """The clean bars of one list's tickers in the calendar year that ends with their latest bar."""
-    last_dates = complete_rows(landed).groupBy("ticker").agg({"trade_date": "max"}).toDF("ticker", "last_date")
-    listed = last_dates.join(_members(ticker_lists, list_name), "ticker", "left_semi")
-    start = listed.selectExpr("add_months(max(last_date), -12) + 1").collect()[0][0]
-    return listed_bars(landed, ticker_lists, list_name, start)
+def trailing_year_start(panel: DataFrame) -> dt.date | None:
+    """The first day of the calendar year that ends with the panel's latest date."""
+    return panel.selectExpr("add_months(max(trade_date), -12) + 1").collect()[0][0]
+
+
+def trailing_year_bars(landed: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The clean bars of some tickers in the calendar year that ends with their latest bar."""
+    return listed_bars(landed, tickers, trailing_year_start(last_bar_dates(landed, tickers)))
 
 
 def stack_quote_lists(batches: DataFrame) -> DataFrame:
@@ -86,7 +99,3 @@ def missing_bars(panel: DataFrame, batches: DataFrame) -> DataFrame:
     earliest = dedup_by_key(offers, KEYS, "struct(batch_id, slot)")
     overlapping = Calendar.of(batches).rows_of(panel)
     return earliest.join(overlapping, list(KEYS), "left_anti").selectExpr(*KEYS, *BAR_VALUES, "batch_id")
-
-
-def _members(ticker_lists: DataFrame, list_name: str) -> DataFrame:
-    return ticker_lists.filter(f"list_name = {text(list_name)}").select("ticker").distinct()

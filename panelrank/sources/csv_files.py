@@ -35,11 +35,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     files.existing(spark, path, "the CSV dataset")
     if schema is None:
         return scan_csv(spark, path, spark.read.options(**DIALECT).csv(path, inferSchema=True, multiLine=True).schema)
-    header = require_columns(spark.read.options(**DIALECT).csv(path), schema.names, path).columns
+    header = require_columns(csv_header(spark, path), schema.names, path).columns
     stored = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
     return scan_csv(spark, path, stored).selectExpr(*map(quoted, schema.names))
 
 
+def csv_header(spark: SparkSession, path: str) -> DataFrame:
+    """A frame that has the dataset's column names; only a first line is read for it."""
+    return spark.read.options(**DIALECT).csv(files.existing(spark, path, "the CSV dataset"))
+
+
 def store_csv(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite the dataset at ``path`` and return it as stored, read under the frame's schema."""
     write_csv(frame, path)

@@ -2,9 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from panelrank.operators.bounded import broadcast_per_date
+from panelrank.operators.bounded import broadcast_per_date, small_table
 from panelrank.operators.calendar import latest_date, on_date
 from panelrank.operators.columns import KEYS
 from panelrank.runtime import cached
@@ -14,6 +14,8 @@ from panelrank.sources.tables import SCHEMAS
 log = logging.getLogger(__name__)
 
 HOLDING_PERIOD_DAYS = 5
+_PICKED_BY = ("model_name", "model_version")
+_SCHEMA = f"{SCHEMAS['stored_recommendations']}, model_name string, model_version int"
 
 
 class RecommendationStore:
@@ -25,8 +27,8 @@ class RecommendationStore:
         files.create_table_once(self.spark, path, lambda: seed)
 
     def read(self) -> DataFrame:
-        """Everything stored by now."""
-        return self.spark.read.schema(SCHEMAS["stored_recommendations"]).parquet(self.path)
+        """Everything stored by now. The rows that the store was created from name no model."""
+        return self.spark.read.schema(_SCHEMA).parquet(self.path)
 
     def without_stored_dates(self, panel: DataFrame) -> DataFrame:
         """The rows of ``panel`` on dates for which nothing is stored yet."""
@@ -38,7 +40,8 @@ class RecommendationStore:
 
         They are a few rows per date and go into one file, which appears whole or not at all.
         """
-        with cached(self.without_stored_dates(picks.select(*KEYS, "score", "rank_position")).repartition(1)) as new:
+        picks = picks.select(*KEYS, "score", "rank_position", *_PICKED_BY)
+        with cached(self.without_stored_dates(picks).repartition(1)) as new:
             added = new.count()
             if added:
                 last_id = self.read().selectExpr("coalesce(max(recommendation_id), 0)").collect()[0][0]
@@ -50,10 +53,16 @@ class RecommendationStore:
                     "rank_position",
                     f"{holding_days} AS holding_period_days",
                     "current_timestamp() AS created_at",
+                    *_PICKED_BY,
                 ).write.mode("append").option("maxRecordsPerFile", 0).parquet(self.path)
         return added
 
 
+def no_recommendations(spark: SparkSession) -> DataFrame:
+    """The seed of a store that starts empty."""
+    return small_table(spark, [], SCHEMAS["stored_recommendations"])
+
+
 def newest_recommendations(stored: DataFrame) -> DataFrame:
     """The stored rows of the newest date, best first."""
     date = latest_date(stored, "recommendation_date")

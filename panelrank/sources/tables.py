@@ -4,11 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelrank.errors import MissingInputError
-from panelrank.operators.columns import KEYS, require_columns
+from panelrank.functions.scalars import quoted
+from panelrank.operators.columns import KEYS, LABEL, require_columns
 from panelrank.sources import files
+from panelrank.sources.csv_files import csv_header, scan_csv
 
+# The two pipelines that make features. Their columns share names but not meanings.
+FEED, TRAINING_TABLE = "feature_rows", "training_table"
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 BAR_VALUES = (*PRICES, "adj_close", "volume", "dividends", "stock_splits")
 FEED_FEATURES = (
@@ -37,7 +42,9 @@ SCHEMAS = {
     "ranker_inputs": "feature string, input_order int, center double, spread double",
     "ranker_trees": (
         "tree_id bigint, model_name string, split_features array<string>, thresholds array<double>, "
-        "split_gains array<double>, leaf_values array<double>, leaf_counts array<bigint>"
+        "split_gains array<double>, leaf_values array<double>, leaf_counts array<bigint>, "
+        # The numbers of the nodes that split; null for a complete tree.
+        "split_nodes array<bigint>"
     ),
     "stored_recommendations": (
         "recommendation_id bigint, ticker string, recommendation_date date, model_score double, "
@@ -63,10 +70,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, require: Sequence[
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def feature_pipeline(spark: SparkSession, data_dir: str) -> str:
+    """Which features a folder holds: the prepared feed, or else a table that ``build_training_table`` wrote."""
+    has_feed = files.exists(spark, table_path(data_dir, FEED))
+    return TRAINING_TABLE if not has_feed and files.exists(spark, f"{data_dir}/{TRAINING_TABLE}") else FEED
+
+
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared feature feed, with whatever feature columns it holds."""
-    path = files.existing(spark, table_path(data_dir, "feature_rows"), "feature_rows")
-    return require_columns(_stored(spark, path), KEYS, "feature_rows")
+    """The folder's features, with whatever feature columns they have."""
+    if feature_pipeline(spark, data_dir) == TRAINING_TABLE:
+        return read_training_table(spark, f"{data_dir}/{TRAINING_TABLE}")
+    return require_columns(_stored(spark, files.existing(spark, table_path(data_dir, FEED), FEED)), KEYS, FEED)
+
+
+def read_training_table(spark: SparkSession, path: str) -> DataFrame:
+    """A written training table. Its header names the features; they and the label are doubles."""
+    names = require_columns(csv_header(spark, path), [*KEYS, LABEL], "the training table").columns
+    types = {"ticker": "string", "trade_date": "date"}
+    schema = ", ".join(f"{quoted(name)} {types.get(name, 'double')}" for name in names)
+    return scan_csv(spark, path, StructType.fromDDL(schema))
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:

@@ -1,43 +1,108 @@
-"""The stream over landed feature rows."""
+"""The stream over landed feature rows, and releasing rankers while it runs."""
+
+import datetime as dt
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.operators.bounded import broadcast_per_date
+from panelrank.errors import JobError
+from panelrank.operators.bounded import broadcast_per_date, small_table
 from panelrank.operators.cleaning import distinct_panel
-from panelrank.operators.metrics import TOP_K
-from panelrank.operators.ordering import top_k
-from panelrank.ranker.model import load_ranker
-from panelrank.runtime import output_folder
+from panelrank.plans.serving import daily_picks
+from panelrank.ranker.registry import ModelRegistry, load_ranker
+from panelrank.runtime import keeps_state, output_folder
 from panelrank.sources.recommendation_store import RecommendationStore, mark_additions
-from panelrank.sources.tables import read_table
+from panelrank.sources.tables import FEED, read_table
 from panelrank.streaming.landing import process_batches, read_landed
 
+RELEASES = "champion, challenger@2025-08-01T00:00Z"
+
 
+@keeps_state
 def score_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     artifact_dir: str | None = None,
-    files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """As each date's features land, add its top five to the store ``recommendations`` once.
 
-    A date is scored on its first delivery, the rows with its earliest ``landed_at``, which must
-    land together. The store itself says which dates are done, so late rows and replayed batches
-    add nothing. Returns the store.
+    A date is scored on its first delivery, the rows with its earliest ``landed_at``, by the ranker
+    that was in service at that moment. Each batch takes all files that have landed, so a delivery may
+    span any number of them if they appear together. Each also rereads ``artifact_dir``, so a new
+    release needs no restart. The store itself says which dates are done, so late rows and replayed
+    batches add nothing. Returns the store.
+    """
+    registry = ModelRegistry(spark, artifact_dir or data_dir)
+    store = _score_landings(spark, data_dir, registry, output_folder(spark, output_dir, "score_stream"), every)
+    return mark_additions(store.read(), read_table(spark, data_dir, "stored_recommendations"))
+
+
+@keeps_state
+def release_ranker_while_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    artifact_dir: str | None = None,
+    releases: str = RELEASES,
+    every: str | None = None,
+) -> DataFrame:
+    """Publish saved rankers to the registry ``models``, and score landed dates with whichever then serves.
+
+    ``releases`` lists rankers of ``artifact_dir`` as NAME or NAME@MOMENT; those already published are
+    passed over. Scoring is that of ``score_stream``, and ``release_ranker`` can add further releases
+    while it runs. No date mixes rankers or is scored again. Returns the store with each ``model_name``.
     """
-    folder = output_folder(spark, output_dir, "score_stream")
-    ranker = load_ranker(spark, artifact_dir or data_dir)
-    stream = read_landed(spark, data_dir, "feature_rows", files_per_batch)
-    seed = read_table(spark, data_dir, "stored_recommendations")
-    store = RecommendationStore(f"{folder}/recommendations", seed)
+    folder = output_folder(spark, output_dir, "release_while_scoring")
+    release_ranker(spark, artifact_dir or data_dir, f"{folder}/models", releases)
+    store = _score_landings(spark, data_dir, ModelRegistry(spark, f"{folder}/models"), folder, every)
+    return store.read().drop("recommendation_id", "created_at", "model_version")
+
+
+def release_ranker(spark: SparkSession, data_dir: str, registry_dir: str, releases: str) -> DataFrame:
+    """Publish rankers saved in ``data_dir`` to a registry, and return all of its releases.
+
+    ``releases`` lists them, separated by commas, as NAME to serve at once or NAME@MOMENT to serve what
+    lands from that ISO moment on. Repeating a request publishes nothing again.
+    """
+    source, registry = ModelRegistry(spark, data_dir), ModelRegistry(spark, registry_dir)
+    for name, _, moment in (wanted.strip().partition("@") for wanted in releases.split(",")):
+        try:
+            serves_from = dt.datetime.fromisoformat(moment).isoformat() if moment else None
+        except ValueError:
+            raise JobError(f"{moment} is not an ISO date or time") from None
+        ranker = load_ranker(spark, data_dir, name)
+        alike = (r for r in registry.published() if (r.model_name, r.serves_from) == (name, serves_from))
+        if not any(registry.load(release).digest == ranker.digest for release in alike):
+            registry.publish(ranker, source.current().pipeline, serves_from)
+    listed = ((r.version, r.model_name, r.serves_from) for r in registry.published())
+    return small_table(spark, listed, "model_version int, model_name string, serves_from string")
+
+
+def _score_landings(
+    spark: SparkSession, tables: str, registry: ModelRegistry, folder: str, every: str | None
+) -> RecommendationStore:
+    registry.load(registry.current(), FEED)
+    stream = read_landed(spark, tables, "feature_rows")
+    store = RecommendationStore(f"{folder}/recommendations", read_table(spark, tables, "stored_recommendations"))
 
     def step(landed: DataFrame, _batch_id: int) -> None:
-        arrivals = store.without_stored_dates(landed.groupBy("trade_date").agg(F.expr("min(landed_at) AS landed_at")))
-        first_deliveries = landed.join(broadcast_per_date(arrivals), ["trade_date", "landed_at"], "left_semi")
-        store.append(top_k(ranker.score(distinct_panel(first_deliveries)), TOP_K))
+        landed = landed.withColumn("landed_at", F.unix_micros("landed_at"))
+        arrivals = store.without_stored_dates(landed.groupBy("trade_date").agg(F.min("landed_at"))).collect()
+        moments = [dt.datetime.fromtimestamp(0, dt.UTC) + dt.timedelta(microseconds=at) for _, at in arrivals]
+        by_release = defaultdict(list)
+        for release, arrival in zip(registry.in_service(moments), arrivals, strict=True):
+            by_release[release].append(arrival)
+        picks = []
+        for release, served in by_release.items():
+            firsts = broadcast_per_date(small_table(spark, served, "trade_date date, landed_at bigint"))
+            delivered = distinct_panel(landed.join(firsts, ["trade_date", "landed_at"], "left_semi"))
+            picks.append(daily_picks(registry.load(release, FEED).score(delivered), release))
+        if picks:
+            store.append(reduce(DataFrame.unionByName, picks))
 
     process_batches(stream, step, f"{folder}/progress", every)
-    return mark_additions(store.read(), seed)
+    return store

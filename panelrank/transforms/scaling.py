@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.scalars import array, finite_or_zero, number, quoted
 from panelrank.operators.bounded import small_table
+from panelrank.operators.cleaning import standardise_per_ticker
 from panelrank.operators.columns import derive, drop_scratch, stack_values
 from panelrank.operators.distributions import column_moments
 from panelrank.transforms.saved import SavedAsJson
@@ -88,10 +89,15 @@ def fit_ticker_scales(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def apply_ticker_scales(panel: DataFrame, columns: Sequence[str], ticker_scales: DataFrame) -> DataFrame:
-    """Z-scores by fitted per-ticker scales; 0 where the fit saw no variation or no such ticker."""
+    """Z-scores by fitted per-ticker scales; 0 where the fit saw no variation.
+
+    A ticker that the fit never saw is scaled by its own history up to each row, so that it can be
+    ranked and yet no later row changes its scores.
+    """
     scores = {
         column: f"coalesce(try_divide(coalesce({quoted(column)}, 0D) - _centers[{i}], _spreads[{i}]), 0D)"
         for i, column in enumerate(columns)
     }
     scales = ticker_scales.selectExpr("ticker", "scales.center AS _centers", "scales.spread AS _spreads")
-    return drop_scratch(derive(panel.join(scales, "ticker", "left"), scores))
+    unseen = standardise_per_ticker(panel.join(scales, "ticker", "left_anti"), columns, so_far=True)
+    return drop_scratch(derive(panel.join(scales, "ticker"), scores)).unionByName(unseen)

@@ -17,10 +17,17 @@ def test_a_job_runs_with_its_options(spark, odd_dir, tmp_path, caplog):
 
 
 def test_a_failure_is_reported_in_plain_words(spark, tmp_path, caplog):
-    assert main(["score_and_store", str(tmp_path)]) == 1
+    assert main(["score_and_store", str(tmp_path), "--output-dir", f"{tmp_path}/out"]) == 1
     assert "score_and_store failed: ranker_inputs was not found" in caplog.text
 
 
+@pytest.mark.parametrize("name", ["score_and_store", "score_stream", "retrain_on_trigger", "merge_quote_batches"])
+def test_a_job_that_keeps_state_needs_its_output_folder(name, capsys):
+    with pytest.raises(SystemExit):
+        main([name, "tables"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

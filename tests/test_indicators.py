@@ -41,7 +41,10 @@ def test_series_that_span_arrow_batches_and_blocks_are_kept_whole(spark, odd_dir
 def test_filled_indicators_carry_forward_and_then_rest_at_neutral(spark, odd_dir):
     actual = indicators.all_indicators_filled(spark, odd_dir)
     unfilled, names = bars_with_indicators(odd_dir), actual.columns[2:]
-    neutral = dict.fromkeys(names, 0) | OSCILLATOR_MIDPOINTS | dict.fromkeys(PRICE_LEVELS, unfilled.close_price)
+    prices = unfilled[names].filter(regex="vwap|_(bb|kc|dc)[mchl]$|_[se]ma_(fast|slow)|ichimoku|psar_(up|down)$|kama")
+    percentages = ["volume_mfi", "momentum_rsi", "momentum_uo", "momentum_stoch", "momentum_stoch_signal"]
+    neutral = dict.fromkeys(names, 0) | dict.fromkeys(percentages, 50) | {"momentum_wr": -50}
+    neutral |= dict.fromkeys(prices, unfilled.close_price)
     expected = unfilled[KEYS].join(unfilled.groupby("ticker")[names].ffill().fillna(neutral))
     assert not expected.isna().any(axis=None)
     assert_same_rows(actual, expected)

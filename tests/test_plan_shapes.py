@@ -5,7 +5,17 @@ import re
 import pytest
 
 from panelrank.operators.ordering import top_n
-from panelrank.plans import evaluation, features, indicators, ingest, monitoring, portfolio, profiling, training
+from panelrank.plans import (
+    evaluation,
+    features,
+    indicators,
+    ingest,
+    monitoring,
+    portfolio,
+    profiling,
+    serving,
+    training,
+)
 from panelrank.plans.feature_table import HISTORY_END, HISTORY_START, enhanced_bars
 from panelrank.sources.score_log import read_scores
 from tests.helpers import session_settings
@@ -103,5 +113,39 @@ def test_no_python_and_no_cross_join(spark, small_dir, plan_of, job):
     assert not re.search(r"Python|InArrow|Cartesian|NestedLoop", plan_of(job(spark, small_dir)))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (features.power_transform, "feature_rows", 1),
+        (training.prepare_ranking_sets, "feature_rows", 1),
+        (profiling.describe_features, "feature_rows", 1),
+        (profiling.correlation_matrix, "feature_rows", 1),
+        (evaluation.daily_ranking_metrics, "score_log", 1),
+        # The first scan only finds the latest date.
+        (serving.daily_ranking_document, "price_bars", 2),
+    ],
+)
+def test_repeats_are_collapsed_once_per_job(spark, small_dir, job, table, scans):
+    def executed_plans():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        newest = store.executionsList(max(store.executionsCount() - 50, 0), 50)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(newest.apply, range(newest.size()))}
+
+    before = max(executed_plans(), default=-1)
+    job(spark, small_dir).collect()
+    reading = [plan for number, plan in executed_plans().items() if number > before and f"{table}.parquet" in plan]
+    assert [plan.count(f"{table}.parquet") for plan in reading] == [1] * scans
+    assert sum(bool(re.search(r"hashpartitioning\(ticker#\d+, trade_date", plan)) for plan in reading) == 1
+
+
+def test_news_is_filtered_before_it_is_parsed_and_its_text_is_never_shuffled(spark, small_dir, plan_of):
+    plan = plan_of(enhanced_bars(spark, small_dir, HISTORY_START, HISTORY_END))
+    before_parsing = plan[plan.index("Generate posexplode(slice") :].splitlines()[1:6]
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in before_parsing)
+    assert any("FileScan" in line and "GreaterThanOrEqual(as_of_date" in line for line in before_parsing)
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "article_text" in line]
+
+
 def test_tokens_are_not_shuffled(spark, small_dir, plan_of):
     assert shuffle_keys(plan_of(ingest.article_sentiment(spark, small_dir))) == ["response_id"]

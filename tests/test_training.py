@@ -1,15 +1,18 @@
 """Training jobs: held-out accuracy, saved models, reports, resuming and retraining."""
 
 import json
+import logging
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from panelrank.errors import JobError
+from panelrank.errors import JobError, MissingInputError
 from panelrank.operators.ranking_sets import labelled_panel
-from panelrank.plans import monitoring, research, training
-from panelrank.ranker.model import load_ranker
+from panelrank.plans import research, retraining, serving, training
+from panelrank.ranker.registry import ModelRegistry, load_ranker
+from panelrank.sources.documents import read_published_document
 from panelrank.sources.tables import FEED_FEATURES, read_features
 from tests.brute_force import KEYS, mean_ndcg
 from tests.helpers import as_pandas, assert_same_rows, defined_result, make_data_dir, read_csv_dataset, run_sql
@@ -37,9 +40,12 @@ def check_trained(spark, data_dir, folder, name, result):
     return ranker
 
 
-def test_lambdarank_learns_and_is_saved(spark, medium_dir, tmp_path):
-    result = training.train_lambdarank(spark, medium_dir, str(tmp_path))
-    for tree in check_trained(spark, medium_dir, tmp_path, "lambdarank", result).trees:
+def test_lambdarank_learns_until_patience_runs_out_and_is_saved(spark, medium_dir, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "panelrank"):
+        result = training.train_lambdarank(spark, medium_dir, str(tmp_path))
+    trees = check_trained(spark, medium_dir, tmp_path, "lambdarank", result).trees
+    assert f"keeps {len(trees)} of {len(trees) + 100} trees: patience ran out" in caplog.text
+    for tree in trees:
         used = tree.leaf_counts[tree.leaf_counts > 0]
         assert 1 < len(used) <= 31 and used.min() >= 20
     assert read_csv_dataset(tmp_path / "test_ndcg").item_count[0] == result.count()
@@ -58,7 +64,7 @@ def test_yetirank_learns_and_is_saved(spark, medium_dir, tmp_path):
 @pytest.mark.parametrize("job", [training.train_lambdarank, training.train_yetirank, training.walk_forward_refit])
 def test_a_signal_planted_among_awkward_rows_is_found(spark, odd_dir, tmp_path, job):
     planted = run_sql(odd_dir, "SELECT * REPLACE (trend_trix / 2 - 16 * return_7d AS trend_trix) FROM feature_rows")
-    scored = as_pandas(job(spark, make_data_dir(tmp_path, feature_rows=planted)))
+    scored = as_pandas(job(spark, make_data_dir(tmp_path, feature_rows=planted), max_trees=10))
     assert np.isfinite(scored.score).all() and not scored.duplicated(KEYS).any()
     assert gain_over_constant_scores(scored) > 0.2
 
@@ -77,7 +83,7 @@ def test_test_dates_take_no_part_in_training(spark, odd_dir, tmp_path):
 
 
 def test_walk_forward_refit_scores_each_block_out_of_sample(spark, medium_dir, tmp_path):
-    scored = as_pandas(training.walk_forward_refit(spark, medium_dir, str(tmp_path)))
+    scored = as_pandas(training.walk_forward_refit(spark, medium_dir, str(tmp_path), max_trees=10))
     sets = defined_result(medium_dir, "prepare_ranking_sets").to_pandas()
     sets["fold_no"] = sets.query_id // (sets.query_id.nunique() // 6)
     report = read_csv_dataset(tmp_path / "fold_metrics").set_index("fold_no")
@@ -90,58 +96,143 @@ def test_walk_forward_refit_scores_each_block_out_of_sample(spark, medium_dir, t
     assert gain_over_constant_scores(scored) > 0.1
 
 
-def test_research_run_resumes_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
-    def run(max_trees=3):
-        return as_pandas(research.research_run_end_to_end(spark, odd_dir, str(tmp_path), max_trees=max_trees))
+def test_a_fold_never_learns_from_the_block_that_it_scores(spark, odd_dir, tmp_path):
+    before = as_pandas(training.walk_forward_refit(spark, odd_dir, max_trees=3))
+    third_block = before[before.fold_no == 3].trade_date
+    flipped = f"if(trade_date BETWEEN '{min(third_block)}' AND '{max(third_block)}', -5, 1) * return_7d AS return_7d"
+    other = make_data_dir(tmp_path, feature_rows=run_sql(odd_dir, f"SELECT * REPLACE ({flipped}) FROM feature_rows"))
+    both = before.merge(as_pandas(training.walk_forward_refit(spark, other, max_trees=3)), on=[*KEYS, "fold_no"])
+    assert set(both[both.score_x != both.score_y].fold_no) == {4, 5}
 
-    def stored_files():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
+
+def stored_files(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@pytest.fixture(scope="module")
+def research_run(spark, odd_dir, tmp_path_factory):
+    """The folder and summary of a run that was stopped before training and resumed, and its files at the stop."""
 
     def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    folder = tmp_path_factory.mktemp("research")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(research, "fit_ranker", stop)
-        run()
-    before_stop = stored_files()
-    summary = run()
-    complete = stored_files()
-    assert before_stop.items() < complete.items()
+        research.research_run_end_to_end(spark, odd_dir, str(folder), max_trees=3)
+    before_stop = stored_files(folder)
+    return folder, as_pandas(research.research_run_end_to_end(spark, odd_dir, str(folder), max_trees=3)), before_stop
+
 
+def test_research_run_resumes_after_a_stop(spark, odd_dir, research_run):
+    folder, summary, before_stop = research_run
+    complete = stored_files(folder)
+    assert before_stop.items() < complete.items()
     assert len(summary) == 2 * 6 and summary.total_return_pct.notna().all()
     deployed = summary[summary.is_deployed]
     assert set(deployed.validation_ndcg) == {summary.validation_ndcg.max()} and len(deployed) == 6
-    selected = json.loads((tmp_path / "statistics" / "selection.json").read_text())["information"]
-    assert load_ranker(spark, f"{tmp_path}/deployed").scaler.features == list(selected)
+    selected = json.loads((folder / "statistics" / "selection.json").read_text())["information"]
+    assert load_ranker(spark, f"{folder}/deployed").scaler.features == list(selected)
 
-    dates = pd.read_parquet(tmp_path / "stages" / "candidates").trade_date
-    newest_rows = (dates == dates.max()).sum()
-    top_ten = as_pandas(research.rank_with_research(spark, odd_dir, str(tmp_path))).sort_values("rank_position")
-    assert list(top_ten.rank_position) == list(range(1, 11))[:newest_rows]
-    assert newest_rows > 5 and top_ten.score.is_monotonic_decreasing
-
-    assert_same_rows(run(), summary)
-    assert stored_files() == complete
+    assert_same_rows(research.research_run_end_to_end(spark, odd_dir, str(folder), max_trees=3), summary)
+    assert stored_files(folder) == complete
     with pytest.raises(JobError, match="other inputs or settings"):
-        run(max_trees=4)
-
-
-def test_two_poor_months_replace_the_ranker_once(spark, odd_dir, tmp_path):
-    def run(floor):
-        return as_pandas(
-            monitoring.retrain_on_trigger(spark, odd_dir, str(tmp_path), sharpe_floor=floor, max_trees=3)
-        )
-
-    pointer = tmp_path / "models" / "in_service.json"
-    untouched = run(floor=-1e9)
-    assert set(untouched.model_version) == {0} and not pointer.exists()
-
-    picks = run(floor=1e9)
-    last_label = max(defined_result(odd_dir, "prepare_ranking_sets")["trade_date"].to_pylist())
-    assert read_csv_dataset(tmp_path / "monthly_review").must_retrain.any()
-    assert json.loads(pointer.read_text()) == {"version": 1, "trained_through": str(last_label)}
-    assert list(picks.model_version) == list(picks.trade_date > last_label) and len(picks) == len(untouched)
-    assert_same_rows(picks[picks.model_version == 0], untouched[untouched.trade_date <= last_label])
-
-    assert_same_rows(run(floor=1e9), picks[picks.model_version == 1])
-    assert json.loads(pointer.read_text())["version"] == 1
+        research.research_run_end_to_end(spark, odd_dir, str(folder), max_trees=4)
+
+
+def test_the_research_backtest_equals_trading_day_by_day(spark, research_run):
+    folder, summary, _ = research_run
+    scored = as_pandas(load_ranker(spark, f"{folder}/deployed").score(read_features(spark, str(folder))))
+    dates = sorted(set(scored.trade_date))
+    stake, payout, due = 1.0, 1.0, dates[0]
+    for date in dates[len(dates) * 85 // 100 :]:
+        best = scored[scored.trade_date == date].sort_values(["score", "ticker"], ascending=[False, True])[:5]
+        if date >= due and len(best) == 5:
+            stake, due = payout * (1 - 0.0015), date + pd.Timedelta(days=7)
+            payout = stake * (1 + best.return_7d.mean() - 0.001)
+    (reported,) = summary[summary.is_deployed & (summary.scenario == "base")].total_return_pct
+    assert reported == pytest.approx(100 * ((stake if dates[-1] < due else payout) - 1)) and reported != 0
+
+
+def test_serving_gives_a_training_row_its_features_and_score(spark, odd_dir, research_run, tmp_path):
+    folder = research_run[0]
+    trained = as_pandas(load_ranker(spark, f"{folder}/deployed").score(read_features(spark, str(folder))))
+    today = trained[trained.trade_date == max(trained.trade_date)]
+    # The bars as they stood on that date, and a ticker that is only served: a dearer twin of AAA.
+    bars = f"""FROM (FROM price_bars UNION ALL
+        SELECT * REPLACE (bar_id + 99999 AS bar_id, 'TWIN' AS ticker, 9 * adj_close AS adj_close)
+        FROM price_bars WHERE ticker = 'AAA') WHERE trade_date <= '{max(today.trade_date)}'"""
+    listed = run_sql(odd_dir, "FROM ticker_lists UNION ALL SELECT 'TWIN', 'serving'")
+    then_dir = make_data_dir(tmp_path / "data", like=odd_dir, price_bars=run_sql(odd_dir, bars), ticker_lists=listed)
+
+    ranked = as_pandas(research.rank_with_research(spark, then_dir, f"{tmp_path}/out", str(folder)))
+    ranked = ranked.sort_values(["score", "ticker"], ascending=[False, True], ignore_index=True)
+    served = ranked[[*KEYS, "score"]].join(pd.DataFrame(map(dict, ranked.features)))
+    expected = today[today.ticker != "AAA"][list(served)]
+    assert len(expected) > 3 and served.score.nunique() > 2
+    assert_same_rows(served[served.ticker.isin(expected.ticker)], expected)
+    assert np.count_nonzero(served[served.ticker == "TWIN"].iloc[0, 3:]) > 40
+    assert list(ranked.rank_position) == list(range(1, len(ranked) + 1))
+    shared, current = [*KEYS, "pe_ratio", "market_cap"], defined_result(then_dir, "serving_features").to_pandas()
+    assert_same_rows(ranked[shared], current[current.ticker.isin(ranked.ticker)][shared])
+    published = read_published_document(spark, f"{tmp_path}/out/{serving.DOCUMENT_NAME}")
+    assert_same_rows(published, ranked[published.columns][:10])
+
+
+def test_a_missing_statistic_stops_serving_before_it_writes(spark, odd_dir, research_run, tmp_path):
+    shutil.copytree(research_run[0], tmp_path / "run", ignore=shutil.ignore_patterns("power.json", "stages"))
+    with pytest.raises(MissingInputError, match="statistics/power"):
+        research.rank_with_research(spark, odd_dir, f"{tmp_path}/out", f"{tmp_path}/run")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_ranker_scores_only_the_features_of_its_own_pipeline(spark, odd_dir, research_run, tmp_path):
+    table_dir = str(research_run[0])
+    tested = as_pandas(training.train_yetirank(spark, table_dir, str(tmp_path), max_trees=3))
+    stored = as_pandas(serving.score_and_store(spark, table_dir, artifact_dir=f"{tmp_path}/model"))
+    assert sorted(stored.model_score) == sorted(tested[tested.trade_date == max(tested.trade_date)].score)[-5:]
+    for job, tables, artifacts in [
+        (serving.daily_ranking_document, odd_dir, f"{table_dir}/deployed"),
+        (serving.score_and_store, odd_dir, f"{tmp_path}/model"),
+        (serving.score_and_store, table_dir, odd_dir),
+    ]:
+        with pytest.raises(JobError, match="needs the features of"):
+            job(spark, tables, artifact_dir=artifacts)
+
+
+def retrained(spark, tables, folder, floor=1e9):
+    return as_pandas(retraining.retrain_on_trigger(spark, tables, str(folder), sharpe_floor=floor, max_trees=2))
+
+
+def test_a_ranker_that_earns_enough_stays_in_service(spark, odd_dir, tmp_path):
+    assert set(retrained(spark, odd_dir, tmp_path, floor=-1e9).model_version) == {0}
+    assert load_ranker(spark, f"{tmp_path}/models").digest == load_ranker(spark, odd_dir).digest
+    assert list(pd.read_parquet(tmp_path / "monthly_review").must_retrain) == [False] * 3
+
+
+def test_every_second_poor_month_hands_over_to_a_successor(spark, medium_dir, tmp_path):
+    def feed(name, last_date, label="return_7d"):
+        rows = f"SELECT * REPLACE ({label} AS return_7d) FROM feature_rows"
+        sql = f"{rows} WHERE trade_date BETWEEN '2025-01-01' AND '{last_date}'"
+        return make_data_dir(tmp_path / name, like=medium_dir, feature_rows=run_sql(medium_dir, sql))
+
+    def review():
+        return pd.read_parquet(tmp_path / "out" / "monthly_review").sort_values("month_start")
+
+    picks = retrained(spark, until_may := feed("may", "2025-05-20"), tmp_path / "out")
+    assert list(picks.model_version) == [(date.month - 1) // 2 for date in picks.trade_date]
+    assert picks.trade_date.nunique() == run_sql(until_may, "SELECT DISTINCT trade_date FROM feature_rows").num_rows
+    reviewed = review()
+    assert (list(reviewed.model_version), list(reviewed.must_retrain)) == ([0, 0, 1, 1], [False, True] * 2)
+
+    assert_same_rows(retrained(spark, until_may, tmp_path / "out"), picks)
+    assert_same_rows(review(), reviewed)
+    continued = retrained(spark, feed("june", "2025-06-20"), tmp_path / "out")
+    assert_same_rows(continued[continued.trade_date <= max(picks.trade_date)], picks)
+    assert len(continued) > len(picks) and list(review().model_version) == [0, 0, 1, 1, 2]
+
+    # The labels of February's last seven trading days were not yet known at the first handover.
+    unknown_then = "if(trade_date >= '2025-02-20', -3, 1) * return_7d"
+    retrained(spark, feed("other", "2025-03-20", unknown_then), tmp_path / "blind")
+    registries = [ModelRegistry(spark, f"{tmp_path}/{run}/models") for run in ("out", "blind")]
+    assert len({registry.load(registry.published()[1]).digest for registry in registries}) == 1
