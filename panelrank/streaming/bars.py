@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrank.operators.calendar import Calendar
 from panelrank.operators.columns import KEYS
-from panelrank.runtime import output_folder
+from panelrank.runtime import checkpointed, keeps_state, output_folder
 from panelrank.sources.bars import complete_rows
 from panelrank.sources.tables import BAR_VALUES, BAR_VALUES_SCHEMA
 from panelrank.streaming.batch_table import BatchTable, newest_by
 from panelrank.streaming.landing import process_batches, read_landed
 
 EMA_SPAN = 20
+HISTORY_BUCKETS = 64
 
 _PANEL_SCHEMA = f"ticker string, trade_date date, bar_id bigint, {BAR_VALUES_SCHEMA}, delivery_count bigint"
 _STATE_SCHEMA = (
@@ -19,6 +21,7 @@ _STATE_SCHEMA = (
 )
 
 
+@keeps_state
 def stream_clean_bars(
     spark: SparkSession,
     data_dir: str,
@@ -34,12 +37,14 @@ def stream_clean_bars(
     panel = bar_panel(spark, folder)
 
     def step(landed: DataFrame, batch_id: int) -> None:
+        panel.forget_before(batch_id - 1)
         panel.commit(batch_id, lambda: _deliveries(landed))
 
     process_batches(read_landed(spark, data_dir, "price_bars", files_per_batch), step, f"{folder}/progress", every)
     return panel.read()
 
 
+@keeps_state
 def stream_indicator_state(
     spark: SparkSession,
     data_dir: str,
@@ -49,21 +54,25 @@ def stream_indicator_state(
 ) -> DataFrame:
     """Keep each ticker's 20-bar exponential average and on-balance volume current in the table ``state``.
 
-    A ticker whose new bars all lie after its last date continues from its stored state. One that
-    gets a late or repeated bar is replayed from its stored bars.
+    A ticker continues from its stored state with the bars after its last date. It is replayed only if
+    an earlier date gains a bar, or a better bar with other values. The stored bars are bucketed by
+    ticker, so that a replay reads only the buckets concerned.
     """
     folder = output_folder(spark, output_dir, "stream_indicator_state")
-    panel, states = bar_panel(spark, folder), indicator_states(spark, folder)
+    history, states = bar_history(spark, folder), indicator_states(spark, folder)
 
     def advance(new: DataFrame, batch_id: int) -> DataFrame:
-        first_new = new.groupBy("ticker").agg(F.expr("min(trade_date) AS first_new"))
-        touched = states.read(batch_id - 1).join(first_new, "ticker")
-        replayed = touched.filter("first_new <= trade_date").select("ticker")
-        bars = new.join(replayed, "ticker", "left_anti").unionByName(panel.read(batch_id, replayed))
-        return _fold(bars, touched.filter("first_new > trade_date")).selectExpr("*", f"{batch_id}L AS batch_id")
+        touched = checkpointed(states.read(batch_id - 1, new.select("ticker")))
+        dated = new.join(touched.selectExpr("ticker", "trade_date AS last_date"), "ticker", "left")
+        replayed = _revised_tickers(checkpointed(dated.filter("trade_date <= last_date")), history, batch_id - 1)
+        later = dated.filter("last_date IS NULL OR trade_date > last_date").drop("last_date")
+        bars = later.join(replayed, "ticker", "left_anti").unionByName(history.read(batch_id, replayed))
+        return _fold(bars, touched.join(replayed, "ticker", "left_anti")).selectExpr("*", f"{batch_id}L AS batch_id")
 
     def step(landed: DataFrame, batch_id: int) -> None:
-        new = panel.commit(batch_id, lambda: _deliveries(landed))
+        history.forget_before(batch_id - 1)
+        states.forget_before(batch_id - 1)
+        new = history.commit(batch_id, lambda: _deliveries(landed))
         states.commit(batch_id, lambda: advance(new, batch_id))
 
     process_batches(read_landed(spark, data_dir, "price_bars", files_per_batch), step, f"{folder}/progress", every)
@@ -75,6 +84,11 @@ def bar_panel(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/bars", _PANEL_SCHEMA, _merge_deliveries)
 
 
+def bar_history(spark: SparkSession, folder: str) -> BatchTable:
+    """The same bars in buckets of tickers, from which indicators are replayed."""
+    return BatchTable(spark, f"{folder}/history", _PANEL_SCHEMA, _merge_deliveries, buckets=HISTORY_BUCKETS)
+
+
 def indicator_states(spark: SparkSession, folder: str) -> BatchTable:
     """The stored per-ticker indicators in a stream's output folder."""
     return BatchTable(spark, f"{folder}/state", _STATE_SCHEMA, newest_by("ticker"))
@@ -89,6 +103,15 @@ def _merge_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEYS).agg(*first, F.expr("sum(delivery_count) AS delivery_count"))
 
 
+def _revised_tickers(late: DataFrame, history: BatchTable, as_of: int) -> DataFrame:
+    """The tickers with a late bar that fills a gap, or that wins its date and changes what the indicators read."""
+    values = "struct(close_price, adj_close, volume)"
+    stored = Calendar.of(late).rows_of(history.read(as_of, late.select(*KEYS)))
+    compared = late.join(stored.selectExpr(*KEYS, "bar_id AS stored_id", f"{values} AS stored"), list(KEYS), "left")
+    revised = compared.filter(f"stored_id IS NULL OR (bar_id < stored_id AND NOT {values} <=> stored)")
+    return checkpointed(revised.select("ticker").distinct())
+
+
 def _fold(bars: DataFrame, resumed: DataFrame) -> DataFrame:
     """Run each ticker's bars, one per date, from its state in ``resumed`` or else from nothing."""
     series = bars.groupBy("ticker").agg(

@@ -22,8 +22,8 @@ class BatchTable:
 
     ``merge`` reduces the rows of one key to one row of the same schema. A batch counts once its
     commit file, which lists the live segments, exists: a half-written batch is never read and a
-    replayed one is skipped. Nothing is deleted: segments that the last two commits do not list
-    may be removed at leisure.
+    replayed one is skipped. With ``buckets``, segments are split by a hash of the ticker, and a read
+    of some keys opens only their buckets.
     """
 
     def __init__(
@@ -33,16 +33,20 @@ class BatchTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         segments_per_merge: int = SEGMENTS_PER_MERGE,
+        buckets: int | None = None,
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.merge, self.segments_per_merge = merge, segments_per_merge
+        self._bucket, self._written = buckets and f"pmod(hash(ticker), {buckets}) AS bucket", set()
 
     def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table after batch ``as_of``, by default the newest, optionally only for some ``keys``."""
         segments = self._segments(as_of)
-        rows = self._scan(segments)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+        if keys is None:
+            rows = self._scan(segments)
+        else:
+            buckets = self._bucket and {f"bucket={n}" for (n,) in keys.selectExpr(self._bucket).distinct().collect()}
+            rows = self._scan(segments, buckets).join(keys, keys.columns, "left_semi")
         return self.merge(rows) if len(segments) > 1 else rows
 
     def commit(self, batch_id: int, changes: Callable[[], DataFrame]) -> DataFrame:
@@ -55,6 +59,15 @@ class BatchTable:
         files.write_json(self.spark, record, {"changes": changed, "segments": segments})
         return self._scan([changed])
 
+    def forget_before(self, batch_id: int) -> None:
+        """Remove the segments that this object wrote and that only versions before ``batch_id`` need.
+
+        Call it before the following batch is committed. What an earlier run wrote is never removed.
+        """
+        for name in self._written.difference(self._segments(batch_id)):
+            files.remove_own_folder(self.spark, f"{self.path}/segments/{name}")
+            self._written.remove(name)
+
     def _compacted(self, segments: list[str], batches: int) -> list[str]:
         """Merge the newest segments when enough of them cover equally many batches, as a counter carries.
 
@@ -72,14 +85,21 @@ class BatchTable:
             as_of = int(commits[-1].removesuffix(".json")) if commits else -1
         return files.read_json(self.spark, self._commit_file(as_of))["segments"] if as_of >= 0 else []
 
-    def _scan(self, segments: list[str]) -> DataFrame:
-        if not segments:
+    def _scan(self, segments: list[str], buckets: set[str] | None = None) -> DataFrame:
+        folders = [f"{self.path}/segments/{name}" for name in segments]
+        if self._bucket:
+            stored = ((folder, name) for folder in folders for name in files.list_names(self.spark, folder))
+            folders = [f"{folder}/{name}" for folder, name in stored if buckets is None or name in buckets]
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/segments/{name}" for name in segments))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/segments/{name}")
+        name, writer = uuid.uuid4().hex, rows.write
+        if self._bucket:
+            writer = rows.selectExpr("*", self._bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.parquet(f"{self.path}/segments/{name}")
+        self._written.add(name)
         return name
 
     def _commit_file(self, batch_id: int) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.operators.sentiment import ARTICLE_IDENTITY, daily_mean_sentiment, score_distinct_articles
-from panelrank.runtime import output_folder
+from panelrank.runtime import keeps_state, output_folder
 from panelrank.sources.news import recent_articles
 from panelrank.sources.tables import read_table
 from panelrank.streaming.batch_table import BatchTable, newest_by
@@ -17,6 +17,7 @@ _DAILY_SCHEMA = (
 )
 
 
+@keeps_state
 def stream_daily_sentiment(
     spark: SparkSession,
     data_dir: str,
@@ -41,6 +42,8 @@ def stream_daily_sentiment(
         return daily_mean_sentiment(known).selectExpr("*", f"{batch_id}L AS batch_id")
 
     def step(responses: DataFrame, batch_id: int) -> None:
+        articles.forget_before(batch_id - 1)
+        daily.forget_before(batch_id - 1)
         new = articles.commit(batch_id, lambda: score_distinct_articles(recent_articles(responses), lexicon))
         daily.commit(batch_id, lambda: touched_days(new, batch_id))
 

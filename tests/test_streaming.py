@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from panelrank.operators.bounded import small_table
 from panelrank.sources import files
+from panelrank.streaming import bars
 from panelrank.streaming.bars import stream_clean_bars, stream_indicator_state
 from panelrank.streaming.batch_table import BatchTable
 from panelrank.streaming.scoring import score_stream
 from panelrank.streaming.sentiment import stream_daily_sentiment
-from tests.helpers import assert_same_rows, defined_result, make_data_dir
+from tests.helpers import arrow_table, assert_same_rows, day, defined_result, make_data_dir
 
 FILES = 4
 
@@ -64,7 +65,7 @@ def test_a_restarted_stream_stays_current(spark, odd_dir, tmp_path, job, table,
     landing, output = Landing(tmp_path / "data", odd_dir, table, ordered_by), tmp_path / "out"
     for _ in range(2):
         landing.land(2)
-        stored = job(spark, landing.data_dir, str(output), files_per_batch=1)
+        stored = job(spark, landing.data_dir, str(output), **({} if job is score_stream else {"files_per_batch": 1}))
         assert_same_rows(stored, defined_result(landing.data_dir, job.__name__))
         forget_last_batch(output)
 
@@ -86,6 +87,30 @@ def test_a_stop_between_two_tables_loses_and_repeats_nothing(spark, small_dir, t
     assert_same_rows(resumed, defined_result(small_dir, "stream_indicator_state"))
 
 
+def test_only_a_bar_that_changes_the_past_replays_and_reads_one_bucket(spark, tmp_path, monkeypatch):
+    def land(name, *rows):
+        values = ("open_price", "high_price", "low_price", "close_price", "adj_close", "volume")
+        landed = [{"bar_id": n, "ticker": t, "trade_date": day(d)} | dict.fromkeys(values, v) for n, t, d, v in rows]
+        pq.write_table(arrow_table("price_bars", landed), tmp_path / "price_bars.parquet" / f"{name}.parquet")
+        expected = defined_result(str(tmp_path), "stream_indicator_state")
+        assert_same_rows(stream_indicator_state(spark, str(tmp_path), f"{tmp_path}/out"), expected)
+        return sorted(row.ticker for row in replays[-1].collect())
+
+    def recorded(*arguments):
+        replays.append(revised_tickers(*arguments))
+        return replays[-1]
+
+    replays, revised_tickers = [], bars._revised_tickers
+    monkeypatch.setattr(bars, "_revised_tickers", recorded)
+    (tmp_path / "price_bars.parquet").mkdir()
+    assert land("first", *((100 + 10 * i + d, t, d, 5.0 + d) for i, t in enumerate("ABCD") for d in (0, 2, 3))) == []
+    loses, same_values, wins, fills_gap = (900, "A", 2, 1.0), (1, "B", 2, 7.0), (2, "C", 2, 1.0), (901, "D", 1, 1.0)
+    assert land("second", loses, (902, "A", 4, 2.0), same_values, wins, fills_gap) == ["C", "D"]
+    history = bars.bar_history(spark, f"{tmp_path}/out")
+    opened = [history.read(keys=keys).inputFiles() for keys in (None, replays[-1].filter("ticker = 'C'"))]
+    assert [len({Path(file).parent.name for file in paths}) for paths in opened] == [4, 1]
+
+
 def test_segments_merge_in_tiers_and_every_version_stays_readable(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").sum("total").toDF("key", "total")
@@ -99,3 +124,8 @@ def test_segments_merge_in_tiers_and_every_version_stays_readable(spark, tmp_pat
     assert [[row.total for row in version.collect()] for version in versions] == [[n] for n in range(1, 8)]
     segment_counts = [len({Path(file).parent for file in version.inputFiles()}) for version in versions]
     assert segment_counts == [1, 1, 2, 1, 2, 2, 3]
+
+    BatchTable(spark, str(tmp_path), schema, add_up).forget_before(6)
+    assert len(list((tmp_path / "segments").iterdir())) == 11
+    table.forget_before(6)
+    assert len(list((tmp_path / "segments").iterdir())) == 3 and table.read().first().total == 7
