@@ -152,7 +152,8 @@ def encode(docs: DataFrame, ranks_file: str, *, text_column: str = "text", with_
 
     Each match of ``BYTE_LEVEL_PATTERN`` is encoded separately, and there are no special tokens. With
     ``with_decoded`` the ids are also decoded again, in the same task, into the bytes ``decoded``. Only
-    the machine that starts the job needs the file.
+    the machine that starts the job needs the file. What is a letter or digit follows the Unicode
+    version of the ``regex`` package, which may know newer characters than ``tiktoken`` does.
 
     Texts of any length are encoded whole, and a null text is empty. Every row and column is kept,
     repeated rows included, and an empty table stays empty.

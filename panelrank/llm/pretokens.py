@@ -27,9 +27,9 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 _IS_SPACE = _byte_set(string.whitespace.encode())
-_IS_SURELY_VISIBLE = ~_byte_set(string.whitespace.encode() + _WIDE_SPACE_LEADS)
 _IS_ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
-# A bar is no place to cut, because special tokens end in one: <|endoftext|>.
+# A special token such as <|endoftext|> must stay whole, and so must the white space before it.
+_IS_SURELY_VISIBLE = ~_byte_set(string.whitespace.encode() + _WIDE_SPACE_LEADS + b"<")
 _IS_MARK = _byte_set(string.punctuation.replace("|", "").encode())
 
 

@@ -164,12 +164,13 @@ def _fingerprints(pretokens: pa.Array) -> np.ndarray:
 def _has_known_pretokens(definition: dict) -> bool:
     """Whether ``pretokens`` knows where this tokenizer splits, and none of those cuts breaks a special token."""
     splitter, normalizer = definition["pre_tokenizer"] or {}, definition["normalizer"]
-    special = pa.array([token["content"] for token in definition["added_tokens"]], pa.string())
+    special = [token["content"] for token in definition["added_tokens"]]
     if normalizer is None:
-        is_known = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        is_known, pieces = is_known and not splitter["add_prefix_space"], byte_level_pieces(special)[0]
+        is_known = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+        special = [f"\n\n{token}" for token in special]
+        pieces, _ = byte_level_pieces(pa.array(special, pa.string()))
     else:
         pattern = splitter.get("pretokenizers", [{}])[0].get("pattern")
         is_known = normalizer.get("normalizers") == _LOWER_CASE_STEPS and pattern == {"Regex": _WORD_PATTERN}
-        pieces = words_and_marks(spaced_pieces(special)[0].dictionary)[0]
-    return is_known and pieces.to_pylist() == special.to_pylist() and not definition["model"].get("dropout")
+        pieces, _ = words_and_marks(spaced_pieces(pa.array(special, pa.string()))[0].dictionary)
+    return is_known and pieces.to_pylist() == special and not definition["model"].get("dropout")

@@ -29,7 +29,7 @@ AWKWARD_TEXTS = [
     "It's 12:30 -- isn't it?!  They'RE \"late\"...\n\n\tAgain,\r\n'tis so. ",
     "ΟΔΟΣ İstanbul straße ẞ J\u030c e\u0301 Привет, мир! 你好，世界。 🙂👩\u200d👩\u200d👧",
     "no\u00a0break \u2003 em\u3000wide \u0085next \x1c\x00\x7f ½ Ⅷ ٣",
-    "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|> endoftext|>",
+    "before<|endoftext|>after\n\n<|endoftext|> <|startoftext|> <|ENDOFTEXT|> endoftext|>",
     "a" * 3000 + " " * 700 + "!?" * 400 + "7" * 500,
 ]
 

@@ -54,6 +54,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(coders, texts):
     assert found == [{"token_ids": expected(text), "decoded": text.encode()} for text in texts]
 
 
+def test_every_token_of_the_vocabulary_is_reached_as_the_library_reaches_it():
+    path = tokenizer_file(BYTE_RANKS)
+    vocabulary, merges = byte_bpe.read_ranks(path)
+    texts = [spelling.decode(errors="replace") for spelling in vocabulary["spelling"].to_pylist()]
+    encoded = byte_bpe.Codec(vocabulary, merges).encode(pa.array(texts))
+    assert encoded.to_pylist() == list(map(library_encoder(path), texts))
+
+
 def test_words_on_both_sides_of_the_length_limit_agree_with_the_library(coders, monkeypatch):
     monkeypatch.setattr(byte_bpe, "MAX_REMEMBERED_BYTES", 0)
     codec, expected = coders
