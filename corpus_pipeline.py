@@ -4,6 +4,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from panelrank.llm.jaccard_join import drop_near_duplicates
 from panelrank.llm.jobs import BYTE_RANKS, SOURCE_WEIGHTS, fit_toxicity_model, read_corpus_table, tokenizer_file
 from panelrank.llm.mixing import mix_sources, word_count
 from panelrank.llm.pii import redact_pii
-from panelrank.runtime import output_folder
+from panelrank.runtime import build_session, output_folder
 from panelrank.sources import files
 
 
@@ -78,3 +79,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         files.create_table_once(spark, path, partial(stage, spark, docs, sf_dir))
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("sf_dir", metavar="TABLES", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", metavar="OUT", help="the folder for each stage's table")
+    run(build_session(), **vars(parser.parse_args()))
