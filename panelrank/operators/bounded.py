@@ -1,4 +1,4 @@
-"""Moving small tables in and out of Spark, behind a check of their size."""
+"""Moving small tables in and out of Spark: those that the calendar bounds, and others behind a check of their size."""
 
 from collections.abc import Iterable, Sequence
 

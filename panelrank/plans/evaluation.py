@@ -16,7 +16,7 @@ from panelrank.plans.training import REPORTED_TICKERS
 from panelrank.ranker.evaluation import block_metrics
 from panelrank.ranker.importance import rank_features
 from panelrank.ranker.model import load_scaler, score_with_each
-from panelrank.ranker.registry import rankers_for
+from panelrank.ranker.registry import ModelRegistry, rankers_for
 from panelrank.runtime import checkpointed, output_folder
 from panelrank.sources.reports import write_reports
 from panelrank.sources.score_log import read_judged_scores
@@ -62,9 +62,11 @@ def compare_saved_rankers(spark: SparkSession, data_dir: str, artifact_dir: str
     return compare_models(walk_forward_saved_rankers(spark, data_dir, artifact_dir))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, artifact_dir: str | None = None) -> DataFrame:
     """Each saved ranker's top 20 features by split gain and by prediction change."""
-    return rank_features(read_table(spark, data_dir, "ranker_trees"), load_scaler(spark, data_dir).features)
+    registry = ModelRegistry(spark, artifact_dir or data_dir)
+    saved = registry.tables_of(registry.current())
+    return rank_features(read_table(spark, saved, "ranker_trees"), load_scaler(spark, saved).features)
 
 
 def daily_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ class ModelRegistry:
         folder = f"version_{len(earlier)}_{uuid.uuid4().hex[:8]}"
         release = Release(len(earlier), ranker.name, pipeline, serves_from, folder)
         log.info("publishing %s, to serve from %s", ranker.name, release.start if serves_from else "now on")
-        ranker.write_tables(self.spark, f"{self.folder}/{folder}")
+        ranker.write_tables(self.spark, self.tables_of(release))
         files.write_json(self.spark, self._listing, [asdict(entry) for entry in (*earlier, release)])
         return release
 
@@ -72,7 +72,11 @@ class ModelRegistry:
         """The rankers in a release's tables. Fails if they were not trained on the features of ``pipeline``."""
         if pipeline not in (None, release.pipeline):
             raise JobError(f"the ranker in {self.folder} needs the features of {release.pipeline}, not of {pipeline}")
-        return read_rankers(self.spark, f"{self.folder}/{release.folder}" if release.folder else self.folder)
+        return read_rankers(self.spark, self.tables_of(release))
+
+    def tables_of(self, release: Release) -> str:
+        """The folder that holds a release's ``ranker_inputs`` and ``ranker_trees``."""
+        return f"{self.folder}/{release.folder}" if release.folder else self.folder
 
     def load(self, release: Release, pipeline: str | None = None, name: str | None = None) -> Ranker:
         """The release's own ranker, or another by ``name`` from the same tables."""

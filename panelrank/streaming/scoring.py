@@ -66,7 +66,8 @@ def release_ranker(spark: SparkSession, data_dir: str, registry_dir: str, releas
     """Publish rankers saved in ``data_dir`` to a registry, and return all of its releases.
 
     ``releases`` lists them, separated by commas, as NAME to serve at once or NAME@MOMENT to serve what
-    lands from that ISO moment on. Repeating a request publishes nothing again.
+    lands from that ISO moment on. Repeating a request publishes nothing again, so going back to an
+    earlier ranker takes a new moment.
     """
     source, registry = ModelRegistry(spark, data_dir), ModelRegistry(spark, registry_dir)
     for name, _, moment in (wanted.strip().partition("@") for wanted in releases.split(",")):
