@@ -32,10 +32,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         frame.write.parquet(path, compression="zstd")
         return spark.read.schema(frame.schema).parquet(path)
 
-    setting = spark.conf.get(_RELEASE_SHUFFLES)
+    was_releasing = spark.conf.get(_RELEASE_SHUFFLES) == "true"
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield store
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, setting)
+        if not was_releasing:
+            spark.conf.unset(_RELEASE_SHUFFLES)
         remove_own_folder(spark, folder)
