@@ -72,7 +72,7 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, block_bytes:
     A document that shares too few shingles with the whole corpus to reach ``threshold`` has nothing
     else. The others have a ``fingerprint`` of the set, its shared ``shingles`` rarest first, how many
     of them form the ``prefix``, the ``matches`` required there, and an ``oddness`` that is lowest for
-    the most typical of similar documents.
+    the most typical of similar documents. Of equal sets in a block, only the smallest id has all that.
     """
     volume = texts.agg(F.sum(F.octet_length("text") + F.lit(_ROW_BYTES).cast("bigint"))).first()[0] or 0
     count = max(math.ceil(volume / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
@@ -117,25 +117,29 @@ def _count_bucket(questions: pa.Table) -> pa.Table:
 
 
 def _order_block(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
-    sets = _sets_of(block, width)
+    block = block.sort_by("id")
+    sets, seen = _sets_of(block, width), set()
     _, places = np.unique(np.concatenate(sets), return_inverse=True)
     levels = np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)[places]
     stretches = pairwise(offsets_of(np.array([len(hashes) for hashes in sets])))
     rows = [
-        {"id": doc_id, "size": len(hashes), **_ordered_set(hashes, levels[start:stop], threshold)}
+        {"id": doc_id, "size": len(hashes), **_ordered_set(hashes, levels[start:stop], threshold, seen)}
         for doc_id, hashes, (start, stop) in zip(block["id"].to_pylist(), sets, stretches, strict=True)
     ]
     return pa.Table.from_pylist(rows, _ORDERED_ARROW)
 
 
-def _ordered_set(hashes: np.ndarray, levels: np.ndarray, threshold: Fraction) -> dict:
+def _ordered_set(hashes: np.ndarray, levels: np.ndarray, threshold: Fraction, seen: set[bytes]) -> dict:
     """Unique shingles would lead the order and match nothing, so they are left out and shorten the prefix."""
     least_overlap, shared = math.ceil(threshold * len(hashes)), np.count_nonzero(levels)
     if not 0 < least_overlap <= shared:
         return {}
+    fingerprint = xxhash.xxh3_128_digest(hashes.tobytes())
+    if fingerprint in seen:
+        return {"fingerprint": fingerprint}
+    seen.add(fingerprint)
     order = np.argsort(levels, kind="stable")[-shared:]
     matches = required_matches(2.0 ** levels[order].astype(np.float64), len(hashes), least_overlap)
-    fingerprint = xxhash.xxh3_128_digest(hashes.tobytes())
     return {
         "fingerprint": fingerprint,
         "shingles": hashes[order].view(np.int64),
