@@ -23,6 +23,7 @@ from panelrank.llm.arrays import column, offsets_of, sizes_of, text_of
 from panelrank.llm.linking import TILE_REPORT, Items, duplicate_classes, report_tile
 from panelrank.llm.scratch import Store, scratch_tables
 from panelrank.llm.shingles import ordered_sets
+from panelrank.runtime import checkpointed
 
 # A document takes one place in a cell, or one for every so many shingles.
 _SHINGLES_PER_PLACE = 512
@@ -109,14 +110,14 @@ def _in_families(sets: DataFrame, core_least: Fraction, cell_documents: int, sto
 
 def _link(members: DataFrame, least: Fraction, cell_documents: int, store: Store) -> DataFrame:
     families = store(
-        members.groupBy("family").agg(
-            F.expr(f"int(ceil(sum(places) / {cell_documents})) AS cells"), F.sum("copies").alias("documents")
-        )
+        members.groupBy("family")
+        .agg(F.sum("places").alias("volume"), F.sum("copies").alias("documents"))
+        .withColumn("cells", F.ceil(F.col("volume") / cell_documents).cast("int"))
     )
     placed = members.join(families, "family")
-    cells = placed.groupBy("family", F.expr("int(pmod(xxhash64(id), cells)) AS cell")).agg(
-        F.collect_list(F.struct("id", "copies", "size", "shingles", "prefix", "matches")).alias("sets")
-    )
+    sets = F.collect_list(F.struct("id", "copies", "size", "shingles", "prefix", "matches")).alias("sets")
+    # Rows this large are read one at a time from a checkpoint, but by the thousand from a table.
+    cells = checkpointed(placed.groupBy("family", F.expr("int(pmod(xxhash64(id), cells)) AS cell")).agg(sets))
     tiles = (
         _tiles(members, families)
         .join(cells, ["family", "cell"])
@@ -124,11 +125,14 @@ def _link(members: DataFrame, least: Fraction, cell_documents: int, store: Store
         .selectExpr("sets", "if(family = other AND cell = other_cell, NULL, other_sets) AS other_sets")
     )
     cores = placed.filter("family.core").selectExpr("id", "documents - copies AS links", "family.leader AS reaches")
-    return tiles.mapInArrow(lambda batches: _compare_tiles(batches, least), TILE_REPORT).unionByName(cores)
+    return tiles.mapInArrow(lambda batches: _compare_tiles(batches, least), TILE_REPORT).unionByName(store(cores))
 
 
 def _tiles(members: DataFrame, families: DataFrame) -> DataFrame:
-    """The pairs of cells to compare: within a family that is no core, and across families with enough matches."""
+    """The pairs of cells to compare: within a family that is no core, and across families with enough matches.
+
+    The smaller family comes first, because only the first cell of a tile travels through a shuffle.
+    """
     held = (
         members.selectExpr("family", "matches", _PREFIX_SHINGLE)
         .groupBy("shingle", "family")
@@ -136,7 +140,7 @@ def _tiles(members: DataFrame, families: DataFrame) -> DataFrame:
     )
     neighbours = (
         held.join(held.toDF("shingle", "other", "other_matches"), "shingle")
-        .filter("family < other")
+        .filter("family != other")
         .groupBy("family", "other")
         .agg(F.expr("count(*) >= min(least(matches, other_matches)) AS enough"))
         .filter("enough")
@@ -144,8 +148,9 @@ def _tiles(members: DataFrame, families: DataFrame) -> DataFrame:
     )
     return (
         neighbours.union(families.filter("NOT family.core").select("family", "family"))
-        .join(families.select("family", "cells"), "family")
-        .join(families.selectExpr("family AS other", "cells AS other_cells"), "other")
+        .join(families.select("family", "cells", "volume"), "family")
+        .join(families.selectExpr("family AS other", "cells AS other_cells", "volume AS other_volume"), "other")
+        .filter("volume < other_volume OR (volume = other_volume AND family <= other)")
         .selectExpr("*", "explode(sequence(0, cells - 1)) AS cell")
         .repartition("family", "cell")
         .selectExpr(
