@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.errors import JobError
-from panelrank.llm.arrays import block_udf, blocks, bytes_of, column, cut_bytes, offsets_of, sizes_of, text_of
+from panelrank.llm.arrays import block_udf, bytes_of, column, cut_bytes, offsets_of, sizes_of, text_of
 from panelrank.llm.pretokens import BYTE_LEVEL_PATTERN, byte_level_pieces
 
 # The query makes one contraction per word and step, so its work is quadratic in a word's length.
@@ -86,8 +86,19 @@ class Codec:
 
     def decode(self, token_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null for a null list or one with an id outside the vocabulary."""
-        parts = [self._decode_block(token_lists[block]) for block in blocks(sizes_of(token_lists), _ROWS_AT_ONCE)]
-        return pa.concat_arrays(parts)
+        tokens, sizes = token_lists.flatten(), sizes_of(token_lists)
+        documents = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        placed = pa.table({"document": documents, "position": np.arange(len(tokens), dtype=np.int32), "token": tokens})
+        found, lengths, data = np.zeros_like(sizes), np.zeros_like(sizes), bytearray()
+        for start in range(0, len(placed), _ROWS_AT_ONCE):
+            spelled = self._query(SPELL_IN_ORDER, placed_tokens=placed.slice(start, _ROWS_AT_ONCE))
+            documents, spellings = spelled["document"].to_numpy(), spelled["spellings"].combine_chunks()
+            stretch, offsets = bytes_of(spellings.flatten())
+            data += stretch.data
+            found[documents] += sizes_of(spellings)
+            lengths[documents] += np.diff(offsets[offsets_of(sizes_of(spellings))])
+        is_whole = pc.and_(token_lists.is_valid(), pa.array(found == sizes))
+        return pc.if_else(is_whole, cut_bytes(np.frombuffer(data, np.uint8), offsets_of(lengths)), None)
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text, and the bytes decoded from them."""
@@ -126,17 +137,6 @@ class Codec:
         token_starts = np.flatnonzero(token_at != _NO_TOKEN)
         return pa.ListArray.from_arrays(np.searchsorted(token_starts, offsets), token_at[token_starts])
 
-    def _decode_block(self, token_lists: pa.Array) -> pa.Array:
-        tokens, sizes = token_lists.flatten(), sizes_of(token_lists)
-        documents = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        placed = pa.table({"document": documents, "position": np.arange(len(tokens), dtype=np.int32), "token": tokens})
-        spelled = self._query(SPELL_IN_ORDER, placed_tokens=placed)
-        spellings, found = spelled["spellings"].combine_chunks(), np.zeros_like(sizes)
-        found[spelled["document"].to_numpy()] = sizes_of(spellings)
-        data, offsets = bytes_of(spellings.flatten())
-        is_whole = pc.and_(token_lists.is_valid(), pa.array(found == sizes))
-        return pc.if_else(is_whole, cut_bytes(data, offsets[offsets_of(found)]), None)
-
     def _query(self, sql: str, **tables: pa.Table) -> pa.Table:
         for name, table in tables.items():
             self._database.register(name, table)
