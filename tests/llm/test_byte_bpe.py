@@ -17,6 +17,7 @@ from panelrank.llm.pretokens import BYTE_LEVEL_PATTERN
 from panelrank.operators.bounded import small_table
 from tests.llm.corpora import (
     AWKWARD_TEXTS,
+    REPEATABLE,
     documents,
     keeps_clashing_columns,
     made_up_words,
@@ -25,7 +26,9 @@ from tests.llm.corpora import (
 )
 
 FRAGMENTS = [*"aZ7 \n\t.'|é你🙂\u00a0\u2003\u0085\x1c\x00", "'s", "'ll", "  ", "aaa", "the", "ing", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x700)).map("".join), min_size=8)
+# Libraries of different Unicode versions disagree on what the characters that Python does not know yet are.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | ASSIGNED).map("".join), min_size=8)
 
 
 def library_encoder(path):
@@ -46,7 +49,7 @@ def coders(request):
     return byte_bpe.Codec(*byte_bpe.read_ranks(path)), library_encoder(path)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(REPEATABLE, max_examples=60)
 @given(TEXTS)
 def test_ids_equal_the_librarys_and_decode_to_the_text(coders, texts):
     codec, expected = coders

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from panelrank.llm.chat import TAGGED_CONTROLS, format_conversations, read_back_digests, tagged_template
 from panelrank.llm.templates import Block, Constant, Escaper, Template, TemplateError, Turn
 from panelrank.operators.bounded import small_table
-from tests.llm.corpora import SCHEMAS, rows_of, with_clashing_columns
+from tests.llm.corpora import REPEATABLE, SCHEMAS, rows_of, with_clashing_columns
 
 
 def in_loop(body, **constants):
@@ -73,6 +73,7 @@ def test_turn_fields_are_unknown_outside_the_loop():
         Template("{% for m in messages %}{% endfor %}{{ m.role }}")
 
 
+@REPEATABLE
 @given(st.lists(st.sampled_from([*TAGGED_CONTROLS, "\\", "<", "#", "turn>", "\n", "é"])).map("".join))
 def test_escaping_removes_every_control_string_and_can_be_undone(text):
     controls = [*TAGGED_CONTROLS, "###"]

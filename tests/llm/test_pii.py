@@ -10,7 +10,14 @@ from panelrank.llm.pii import find_pii, mentions, redact_pii
 from panelrank.llm.pii_formats import format_spans
 from panelrank.operators.bounded import small_table
 from tests.helpers import session_settings
-from tests.llm.corpora import AWKWARD_TEXTS, documents, keeps_clashing_columns, rows_of, with_clashing_columns
+from tests.llm.corpora import (
+    AWKWARD_TEXTS,
+    REPEATABLE,
+    documents,
+    keeps_clashing_columns,
+    rows_of,
+    with_clashing_columns,
+)
 
 
 def digits(value):
@@ -31,7 +38,7 @@ PLAIN = {
 FRAGMENTS = [*"a@.-+_ (é🙂٣", "0", "7.", "256", "@b.c", "1.2.3.4", "+44 20", "4111 1111 ", "11111111", "0000000"]
 
 
-@settings(max_examples=2000, deadline=None)
+@settings(REPEATABLE, max_examples=2000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
 def test_formats_equal_their_plain_definitions(text):
     expected = [

@@ -2,14 +2,14 @@
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from panelrank.llm.pivot_search import PivotTable, top_inner_products
 from panelrank.operators.bounded import small_table
 from tests.helpers import INF, NAN
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import REPEATABLE, with_clashing_columns
 
 
 def best(query, rows, k, without=None):
@@ -17,7 +17,7 @@ def best(query, rows, k, without=None):
     return [(i, -negated) for negated, i in sorted(scored)[:k]]
 
 
-@settings(deadline=None)
+@REPEATABLE
 @given(arrays(np.int64, (30, 3), elements=st.integers(-3, 3) | st.integers(-(10**9), 10**9)), st.integers(1, 35))
 def test_elimination_never_loses_a_winner_or_a_tie(vectors, k):
     ids, scores = PivotTable(np.arange(30), vectors, pivots=6).search(vectors[0], k, without_id=0)

@@ -15,6 +15,7 @@ from panelrank.llm.jobs import WORD_TOKENIZER, tokenizer_file
 from panelrank.llm.token_counts import LengthTable, TokenCounter, count_tokens
 from tests.llm.corpora import (
     AWKWARD_TEXTS,
+    REPEATABLE,
     documents,
     keeps_clashing_columns,
     made_up_words,
@@ -43,7 +44,7 @@ def counter(path):
     return TokenCounter(Path(path).read_text(), LengthTable.empty(0).slots, cache_bits=0)
 
 
-@settings(max_examples=500, deadline=None)
+@settings(REPEATABLE, max_examples=500)
 @given(TEXTS)
 def test_counting_piece_by_piece_equals_counting_the_text(counter, library_count, texts):
     assert counter(pa.array(texts)).to_pylist() == list(map(library_count, texts))
