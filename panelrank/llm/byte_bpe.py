@@ -6,6 +6,7 @@ the pieces it has encoded so far, so that the recursive query sees each distinct
 
 import base64
 import heapq
+import re
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -14,12 +15,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.errors import JobError
 from panelrank.llm.arrays import block_udf, bytes_of, column, cut_bytes, offsets_of, sizes_of, text_of
-from panelrank.llm.pretokens import BYTE_LEVEL_PATTERN, byte_level_pieces
+from panelrank.llm.pretokens import byte_level_pieces
+from panelrank.llm.unicode_classes import spelled_byte_level_pattern
 
 # The query makes one contraction per word and step, so its work is quadratic in a word's length.
 # Longer words get the same contractions, in the same order, from a heap.
@@ -70,8 +71,8 @@ ORDER BY document
 class Codec:
     """One task's database. ``vocabulary`` has ``token`` and ``spelling``; a token's id is its rank."""
 
-    def __init__(self, vocabulary: pa.Table, merges: pa.Table):
-        self._vocabulary, self._split, self._remembered = vocabulary, regex.compile(BYTE_LEVEL_PATTERN).findall, 0
+    def __init__(self, vocabulary: pa.Table, merges: pa.Table, pattern: str):
+        self._vocabulary, self._split, self._remembered = vocabulary, re.compile(pattern).findall, 0
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(vocabulary).create("vocabulary")
         self._database.from_arrow(merges).create("merges")
@@ -150,10 +151,9 @@ class Codec:
 def encode(docs: DataFrame, ranks_file: str, *, text_column: str = "text", with_decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` as the ``tiktoken`` library gives them for the ranks in ``ranks_file``.
 
-    Each match of ``BYTE_LEVEL_PATTERN`` is encoded separately, and there are no special tokens. With
-    ``with_decoded`` the ids are also decoded again, in the same task, into the bytes ``decoded``. Only
-    the machine that starts the job needs the file. What is a letter or digit follows the Unicode
-    version of the ``regex`` package, which may know newer characters than ``tiktoken`` does.
+    Each match of the byte-level split pattern is encoded separately, and there are no special tokens.
+    With ``with_decoded`` the ids are also decoded again, in the same task, into the bytes ``decoded``.
+    Only the machine that starts the job needs the file.
 
     Texts of any length are encoded whole, and a null text is empty. Every row and column is kept,
     repeated rows included, and an empty table stays empty.
@@ -211,8 +211,8 @@ def contract_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def _codec_maker(spark: SparkSession, ranks_file: str) -> Callable[[], Codec]:
-    tables = spark.sparkContext.broadcast(read_ranks(ranks_file))
-    return lambda: Codec(*tables.value)
+    definition = spark.sparkContext.broadcast((*read_ranks(ranks_file), spelled_byte_level_pattern()))
+    return lambda: Codec(*definition.value)
 
 
 def _joined(lists: pa.Array, offsets: np.ndarray) -> pa.Array:

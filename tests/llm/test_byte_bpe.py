@@ -3,6 +3,7 @@
 import base64
 import random
 import string
+import sys
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from panelrank.errors import JobError
 from panelrank.llm import byte_bpe
 from panelrank.llm.jobs import BYTE_RANKS, tokenizer_file
 from panelrank.llm.pretokens import BYTE_LEVEL_PATTERN
+from panelrank.llm.unicode_classes import spelled_byte_level_pattern
 from panelrank.operators.bounded import small_table
 from tests.llm.corpora import (
     AWKWARD_TEXTS,
@@ -26,9 +28,11 @@ from tests.llm.corpora import (
 )
 
 FRAGMENTS = [*"aZ7 \n\t.'|é你🙂\u00a0\u2003\u0085\x1c\x00", "'s", "'ll", "  ", "aaa", "the", "ing", "<|endoftext|>"]
-# Libraries of different Unicode versions disagree on what the characters that Python does not know yet are.
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | ASSIGNED).map("".join), min_size=8)
+TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join), min_size=8)
+
+
+def codec_of(path):
+    return byte_bpe.Codec(*byte_bpe.read_ranks(path), spelled_byte_level_pattern())
 
 
 def library_encoder(path):
@@ -46,7 +50,7 @@ def write_ranks(path, spellings):
 @pytest.fixture(scope="module", params=[BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def coders(request):
     path = tokenizer_file(request.param)
-    return byte_bpe.Codec(*byte_bpe.read_ranks(path)), library_encoder(path)
+    return codec_of(path), library_encoder(path)
 
 
 @settings(REPEATABLE, max_examples=60)
@@ -59,12 +63,20 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(coders, texts):
 
 def test_every_token_of_the_vocabulary_is_reached_as_the_library_reaches_it():
     path = tokenizer_file(BYTE_RANKS)
-    vocabulary, merges = byte_bpe.read_ranks(path)
+    vocabulary, _ = byte_bpe.read_ranks(path)
     texts = [spelling.decode(errors="replace") for spelling in vocabulary["spelling"].to_pylist()]
-    encoded = byte_bpe.Codec(vocabulary, merges).encode(pa.array(texts))
+    encoded = codec_of(path).encode(pa.array(texts))
     assert encoded.to_pylist() == list(map(library_encoder(path), texts))
 
 
+def test_recent_and_unassigned_characters_split_as_the_library_splits_them():
+    """Only after a letter, a digit or white space does a contraction keep its apostrophe."""
+    path = tokenizer_file(BYTE_RANKS)
+    points = [*range(0x3400), *range(0xA000, 0xAC00), *range(0xE000, sys.maxunicode + 1, 53)]
+    texts = [f"{chr(point)}'s" for point in points]
+    assert codec_of(path).encode(pa.array(texts)).to_pylist() == list(map(library_encoder(path), texts))
+
+
 def test_words_on_both_sides_of_the_length_limit_agree_with_the_library(coders, monkeypatch):
     monkeypatch.setattr(byte_bpe, "MAX_REMEMBERED_BYTES", 0)
     codec, expected = coders
@@ -79,7 +91,7 @@ def test_words_on_both_sides_of_the_length_limit_agree_with_the_library(coders,
 
 def test_the_lowest_rank_goes_first_and_the_leftmost_of_a_tie(tmp_path):
     path = write_ranks(tmp_path / "ranks", [*(bytes([byte]) for byte in range(256)), b"bc", b"aa", b"ab"])
-    encoded = byte_bpe.Codec(*byte_bpe.read_ranks(path)).encode(pa.array(["aaa", "abc", "aaaab"]))
+    encoded = codec_of(path).encode(pa.array(["aaa", "abc", "aaaab"]))
     assert encoded.to_pylist() == [[257, ord("a")], [ord("a"), 256], [257, 257, ord("b")]]
     with pytest.raises(JobError, match="every single byte"):
         byte_bpe.read_ranks(write_ranks(tmp_path / "short", [b"a", b"b"]))
