@@ -15,6 +15,8 @@ from panelrank.llm.arrays import bytes_of, cut_bytes, offsets_of, sizes_of
 
 # The split pattern of byte-level BPE vocabularies in the style of GPT-2.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What SentencePiece writes for a space, and reads as one.
+SPACE_MARK = "\u2581"
 
 # Latin and Cyrillic letters that normalisation leaves alone and that have one-letter lower cases.
 _WORD_AND_MARKS = "^(?P<word>[A-Za-zÀ-ÖØ-öø-ÿА-я]*)(?P<marks>[[:punct:]]*)$"
@@ -31,6 +33,7 @@ _IS_ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
 # A special token such as <|endoftext|> must stay whole, and so must the white space before it.
 _IS_SURELY_VISIBLE = ~_byte_set(string.whitespace.encode() + _WIDE_SPACE_LEADS + b"<")
 _IS_MARK = _byte_set(string.punctuation.replace("|", "").encode())
+_MAY_END_SPACE = _byte_set(b" " + SPACE_MARK.encode()[-1:])
 
 
 def byte_level_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -44,9 +47,18 @@ def byte_level_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[: len(first)] = _IS_SPACE[first] & _IS_SURELY_VISIBLE[second]
     is_cut[1 : len(data)] |= _IS_ALPHANUMERIC[first] & _IS_MARK[second]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return pc.dictionary_encode(cut_bytes(data, cuts).view(pa.string())), np.searchsorted(cuts, offsets)
+    return _pieces(data, offsets, is_cut)
+
+
+def space_led_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Each run of spaces with what follows it, and the offsets of each text's pieces.
+
+    As in SentencePiece, a text that is not empty gets one more space at its start.
+    """
+    data, offsets = bytes_of(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1 : len(data)] = ~_MAY_END_SPACE[data[:-1]] & (data[1:] == ord(" "))
+    return _pieces(data, offsets, is_cut)
 
 
 def spaced_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -60,3 +72,9 @@ def words_and_marks(pieces: pa.Array) -> tuple[pa.Array, pa.Array]:
     parts = pc.extract_regex(pieces, _WORD_AND_MARKS)
     words, marks = (pc.struct_field(parts, name) for name in ("word", "marks"))
     return pc.coalesce(pc.utf8_lower(words), pieces), marks.fill_null("")
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return pc.dictionary_encode(cut_bytes(data, cuts).view(pa.string())), np.searchsorted(cuts, offsets)

@@ -5,7 +5,6 @@ The second is a cache in each Python worker. Only what both miss goes to the tok
 decide how fast the count is and never what it is, and no pre-token is ever shuffled.
 """
 
-import json
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -15,24 +14,15 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from panelrank.errors import JobError
 from panelrank.llm.arrays import PerWorker, block_udf, blocks, sizes_of, sum_between, text_of
-from panelrank.llm.pretokens import byte_level_pieces, spaced_pieces, words_and_marks
+from panelrank.llm.vocabularies import load_vocabulary
 
 SAMPLE_TASKS = 4
 _BLOCK_BYTES = 4 << 20
 _LENGTH_BITS = 8
 
-# The normaliser and split pattern of lower-case BPE vocabularies with word ends.
-_LOWER_CASE_STEPS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-
 
 class LengthTable:
     """A hash table from 64-bit fingerprints to lengths below 255, at eight bytes a slot.
@@ -65,33 +55,21 @@ class LengthTable:
 class TokenCounter:
     """One worker's tokenizer with both tiers. ``encoded`` counts the pre-tokens that missed both."""
 
-    def __init__(self, definition: str, frequent: np.ndarray, cache_bits: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._is_lower_case = self._tokenizer.normalizer is not None
+    def __init__(self, definition: str | bytes, frequent: np.ndarray, cache_bits: int):
+        self.vocabulary = load_vocabulary(definition)
         self.frequent, self.cache, self.encoded = LengthTable(frequent), LengthTable.empty(cache_bits), 0
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        parts, places, offsets = self.split(texts)
+        parts, places, offsets = self.vocabulary.split(texts)
         return pa.array(sum_between(sum(map(self.lengths, parts))[places], offsets))
 
-    def split(self, texts: pa.Array) -> tuple[tuple[pa.Array, ...], np.ndarray, np.ndarray]:
-        """The parts of each distinct piece, which piece stands at each place, and the texts' offsets."""
-        pieces, offsets = spaced_pieces(texts) if self._is_lower_case else byte_level_pieces(texts)
-        parts = words_and_marks(pieces.dictionary) if self._is_lower_case else (pieces.dictionary,)
-        return parts, pieces.indices.to_numpy(), offsets
-
     def lengths(self, pretokens: pa.Array) -> np.ndarray:
         """The number of tokens in each pre-token."""
         distinct = pc.dictionary_encode(pretokens)
         keys = _fingerprints(distinct.dictionary)
         lengths = np.maximum(self.frequent.get(keys), self.cache.get(keys))
         missed = np.flatnonzero(lengths < 0)
-        lengths[missed] = [
-            len(self._tokenizer.encode(pretoken, add_special_tokens=False))
-            for pretoken in distinct.dictionary.take(missed).to_pylist()
-        ]
+        lengths[missed] = list(map(self.vocabulary.length, distinct.dictionary.take(missed).to_pylist()))
         self.cache.put(keys[missed], lengths[missed])
         self.encoded += len(missed)
         return lengths[distinct.indices.to_numpy()]
@@ -106,19 +84,20 @@ def count_tokens(
     table_bits: int = 20,
     cache_bits: int = 22,
 ) -> DataFrame:
-    """Add ``n_bytes`` in UTF-8 and ``n_tokens`` as the ``tokenizers`` library counts them.
+    """Add ``n_bytes`` in UTF-8 and ``n_tokens`` as the tokenizer's own library counts them.
 
-    ``tokenizer_file`` is the JSON file of a byte-level BPE, or of a lower-case BPE with word ends; only
-    the machine that starts the job needs it. No special tokens are added, one written out in a text
-    counts as one token, and nothing is truncated or padded. The broadcast table takes
-    ``8 * 2 ** table_bits`` bytes and is filled from about ``sample_documents`` documents; each worker's
-    cache takes ``8 * 2 ** cache_bits``.
+    ``tokenizer_file`` is a ``.json`` or ``.model`` file of a kind that ``vocabularies`` describes; only
+    the machine that starts the job needs it. No special tokens are added, and nothing is truncated or
+    padded. One written out in a text is one token under a ``.json`` file, and plain text under a
+    ``.model`` file. The broadcast table takes ``8 * 2 ** table_bits`` bytes and is filled from about
+    ``sample_documents`` documents; each worker's cache takes ``8 * 2 ** cache_bits``.
 
     Texts of any length are counted whole, and a null text is empty. Every row and column is kept,
     repeated rows included, and an empty table stays empty.
     """
-    spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
-    if not _has_known_pretokens(json.loads(definition)):
+    spark, path = docs.sparkSession, Path(tokenizer_file)
+    definition = path.read_bytes() if path.suffix == ".model" else path.read_text(encoding="utf-8")
+    if not load_vocabulary(definition).is_splittable():
         raise JobError(f"{tokenizer_file} splits texts in a way that cannot be counted pre-token by pre-token")
     text = text_of(docs, text_column)
     share = min(sample_documents / max(docs.count(), 1), 1.0)
@@ -128,7 +107,7 @@ def count_tokens(
     return docs.withColumns({"n_bytes": F.octet_length(text).cast("bigint"), "n_tokens": n_tokens})
 
 
-def _frequent_lengths(sample: DataFrame, definition: str, bits: int) -> np.ndarray:
+def _frequent_lengths(sample: DataFrame, definition: str | bytes, bits: int) -> np.ndarray:
     """The slots of the first tier. Each of a few tasks nominates its most frequent pre-tokens, with their lengths."""
     table = LengthTable.empty(bits)
     counter = PerWorker(sample.sparkSession, TokenCounter, definition, LengthTable.empty(0).slots, 0)
@@ -148,7 +127,7 @@ def _nominate(batches: Iterable[pa.RecordBatch], counter: TokenCounter, quota: i
     best = schema.empty_table()
     for batch in batches:
         for block in blocks(sizes_of(batch["text"]), _BLOCK_BYTES):
-            parts, places, _ = counter.split(batch["text"][block])
+            parts, places, _ = counter.vocabulary.split(batch["text"][block])
             seen = pa.concat_tables([best, *(pa.table([part, np.bincount(places)], schema) for part in parts)])
             summed = seen.group_by("pretoken", use_threads=False).aggregate([("count", "sum")])
             best = summed.rename_columns(schema.names).sort_by([("count", "descending")]).slice(0, quota)
@@ -159,18 +138,3 @@ def _nominate(batches: Iterable[pa.RecordBatch], counter: TokenCounter, quota: i
 
 def _fingerprints(pretokens: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, pretokens.cast(pa.binary()).to_numpy(False)), np.uint64)
-
-
-def _has_known_pretokens(definition: dict) -> bool:
-    """Whether ``pretokens`` knows where this tokenizer splits, and none of those cuts breaks a special token."""
-    splitter, normalizer = definition["pre_tokenizer"] or {}, definition["normalizer"]
-    special = [token["content"] for token in definition["added_tokens"]]
-    if normalizer is None:
-        is_known = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-        special = [f"\n\n{token}" for token in special]
-        pieces, _ = byte_level_pieces(pa.array(special, pa.string()))
-    else:
-        pattern = splitter.get("pretokenizers", [{}])[0].get("pattern")
-        is_known = normalizer.get("normalizers") == _LOWER_CASE_STEPS and pattern == {"Regex": _WORD_PATTERN}
-        pieces, _ = words_and_marks(spaced_pieces(pa.array(special, pa.string()))[0].dictionary)
-    return is_known and pieces.to_pylist() == special and not definition["model"].get("dropout")

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from panelrank.errors import JobError
@@ -23,17 +24,26 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
-FRAGMENTS = [*"aZ7 \n\t.'|<ßÉЯΣİ\u0301\u00a0\u2003\x1c", "'s", "'LL", "  ", "<|endoftext|>", "Word"]
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+JSON_TOKENIZERS = [WORD_TOKENIZER, "byte_bpe_50k.json"]
+FRAGMENTS = [*"aZ7 \n\t.'|<ßÉЯΣİ\u0301\u00a0\u2003\u2581\x1c", "'s", "'LL", "  ", "<|endoftext|>", "Word"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join), min_size=1)
 
 
-@pytest.fixture(scope="module", params=[WORD_TOKENIZER, "byte_bpe_50k.json"])
+def definition_in(path):
+    return Path(path).read_text() if path.endswith(".json") else Path(path).read_bytes()
+
+
+@pytest.fixture(scope="module", params=[*JSON_TOKENIZERS, PIECE_TOKENIZER])
 def path(request):
     return tokenizer_file(request.param)
 
 
 @pytest.fixture(scope="module")
 def library_count(path):
+    if path.endswith(".model"):
+        processor = SentencePieceProcessor(model_file=path)
+        return lambda text: len(processor.encode(text or ""))
     tokenizer = Tokenizer.from_file(path)
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
@@ -41,7 +51,7 @@ def library_count(path):
 @pytest.fixture(scope="module")
 def counter(path):
     """Its cache is so small that entries are evicted all the time."""
-    return TokenCounter(Path(path).read_text(), LengthTable.empty(0).slots, cache_bits=0)
+    return TokenCounter(definition_in(path), LengthTable.empty(0).slots, cache_bits=0)
 
 
 @settings(REPEATABLE, max_examples=500)
@@ -51,9 +61,9 @@ def test_counting_piece_by_piece_equals_counting_the_text(counter, library_count
 
 
 def test_only_what_both_tiers_miss_is_encoded(path):
-    first = TokenCounter(Path(path).read_text(), LengthTable.empty(0).slots, cache_bits=16)
+    first = TokenCounter(definition_in(path), LengthTable.empty(0).slots, cache_bits=16)
     first.lengths(pa.array(["frequent", "frequent"]))
-    second = TokenCounter(Path(path).read_text(), first.cache.slots, cache_bits=16)
+    second = TokenCounter(definition_in(path), first.cache.slots, cache_bits=16)
     for _ in range(2):
         second.lengths(pa.array(["frequent", "rare"]))
     assert first.encoded == second.encoded == 1
@@ -76,8 +86,9 @@ def test_odd_rows_are_counted_without_a_shuffle(spark, path, library_count, caps
     assert "Exchange" not in capsys.readouterr().out
 
 
-def test_a_tokenizer_with_other_splitting_rules_is_refused(spark, path, tmp_path):
-    other = tmp_path / "other.json"
+@pytest.mark.parametrize("name", JSON_TOKENIZERS)
+def test_a_tokenizer_with_other_splitting_rules_is_refused(spark, name, tmp_path):
+    path, other = tokenizer_file(name), tmp_path / "other.json"
     other.write_text(json.dumps(json.loads(Path(path).read_text()) | {"pre_tokenizer": None}))
     with pytest.raises(JobError, match="cannot be counted"):
         count_tokens(documents(spark, ["a"]), str(other))
