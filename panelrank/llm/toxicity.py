@@ -8,16 +8,22 @@ A class keeps its own count only of *telling* expressions, whose rate clearly di
 classes. All others, the rare ones above all, pass their whole count down to the next level (as in
 Siivola, Hirsimäki and Virpioja 2007) and end in the shared counts. There they are equally likely under
 both classes, so that chance and the mix of languages in the labels do not drown a few insults.
+
+Insults are inflected, and few labels show each form too rarely to tell. Words that are not telling
+by themselves are therefore pooled by their first letters. If the pool is telling, it counts as one
+word, its *stem*, which also stands for forms that the labels never showed.
 """
 
 import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +35,18 @@ from panelrank.llm.scratch import Store, scratch_tables
 CLASSES = ("toxic", "ordinary")
 DISCOUNT = 0.75
 # An expression is telling if a likelihood-ratio test shows that its rate in one class is more than this
-# many times its rate in the other: at the 1% level for words, and at 0.01% for pairs, which are far more.
+# many times its rate in the other: at the 1% level for words, and at 0.01% for pairs, which are far more,
+# and for stems, to which one document can add several words.
 TELLING_RATIO = 2.0
-WORD_STATISTIC, PAIR_STATISTIC = 6.63, 15.14
+WORD_STATISTIC, STRICT_STATISTIC = 6.63, 15.14
+STEM_LETTERS = 5
 # The evidence in a long text is scaled to this many words.
 REFERENCE_WORDS = 100
 
 _WORD = re.compile(r"\w+")
 _WORD_IDS = 2**31
-_OCCURRENCES = "is_toxic boolean, key bigint, context int, new_pair boolean, new_word boolean"
+_OCCURRENCES = "is_toxic boolean, key bigint, stem int, context int, new_pair boolean, new_word boolean"
+_WORD_HOLDERS = tuple(f"{name}_with_word" for name in CLASSES)
 _SCORES = ("score", "toxic_log_likelihood", "ordinary_log_likelihood")
 
 
@@ -124,15 +133,17 @@ class ClassModels:
         self._pair_probability = np.array([np.append(share, 0) for share in own])
         self._backoff = np.array([1 - np.bincount(history_of, share, len(histories) + 1) for share in own])
 
-    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """For each class, the probability of each word after the one before it."""
+    def probabilities(self, previous: np.ndarray, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
+        """For each class, the probability of each word after the one before it. An unlisted word is its stem."""
+        entries = self._words.get_indexer(words)
+        entries[entries < 0] = self._words.get_indexer(stems[entries < 0])
         direct = self._pair_probability[:, self._pairs.get_indexer(previous * _WORD_IDS + words)]
         backoff = self._backoff[:, self._histories.get_indexer(previous)]
-        return direct + backoff * self._word_probability[:, self._words.get_indexer(words)]
+        return direct + backoff * self._word_probability[:, entries]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, offsets = word_ids(texts)
-        logarithms = np.log(self.probabilities(_neighbours(words, offsets, -1), words))
+        words, stems, offsets = word_ids(texts)
+        logarithms = np.log(self.probabilities(_neighbours(words, offsets, -1), words, stems))
         (toxic, ordinary), lengths = (sum_between(row, offsets) for row in logarithms), np.diff(offsets)
         log_odds = (toxic - ordinary + self._prior) / (1 + lengths / REFERENCE_WORDS)
         score = np.exp(-np.logaddexp(0, -log_odds))
@@ -140,13 +151,17 @@ class ClassModels:
         return pa.StructArray.from_arrays([score, *per_word], _SCORES)
 
 
-def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all runs of letters and digits in lower case, end to end, and the texts' offsets."""
-    ids = [
-        np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, _WORD.findall(text.lower()))), np.int64)
-        for text in texts.to_pylist()
-    ]
-    return np.concatenate(ids) % _WORD_IDS, offsets_of(np.array([len(part) for part in ids]))
+def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all runs of letters and digits in lower case, those of their stems, and the texts' offsets."""
+    lists = pa.array((_WORD.findall(text.lower()) for text in texts.to_pylist()), pa.list_(pa.string()))
+    words = pc.dictionary_encode(lists.flatten())
+    beginnings, places = pc.utf8_slice_codeunits(words.dictionary, 0, STEM_LETTERS), words.indices.to_numpy()
+    return _hashes(words.dictionary, seed=0)[places], _hashes(beginnings, seed=1)[places], offsets_of(sizes_of(lists))
+
+
+def _hashes(words: pa.Array, seed: int) -> np.ndarray:
+    spellings = words.cast(pa.binary()).to_numpy(False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, spellings, repeat(seed)), np.int64) % _WORD_IDS
 
 
 def _neighbours(words: np.ndarray, offsets: np.ndarray, distance: int) -> np.ndarray:
@@ -169,10 +184,10 @@ def _sample(classes: DataFrame, labelled: tuple[int, int], limit: int) -> DataFr
 
 
 def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per word: its pair, a hash of the words around that, and what is new to the document."""
+    """One row per word: its pair and stem, a hash of the words around the pair, and what is new to the document."""
     for batch in batches:
         for block in blocks(sizes_of(batch["text"])):
-            words, offsets = word_ids(batch["text"][block])
+            words, stems, offsets = word_ids(batch["text"][block])
             documents = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
             pairs, context = _neighbours(words, offsets, -1) * _WORD_IDS + words, np.zeros_like(words)
             for distance in (-3, -2, 1, 2):
@@ -181,8 +196,8 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 f"new_{name}": ~pd.DataFrame({"document": documents, "key": keys}).duplicated().to_numpy()
                 for name, keys in (("pair", pairs), ("word", words))
             }
-            is_toxic = batch["is_toxic"][block].take(documents)
-            yield pa.record_batch({"is_toxic": is_toxic, "key": pairs, "context": context.astype(np.int32)} | is_new)
+            keys = {"key": pairs, "stem": stems.astype(np.int32), "context": context.astype(np.int32)}
+            yield pa.record_batch({"is_toxic": batch["is_toxic"][block].take(documents)} | keys | is_new)
 
 
 def _count(sampled: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -195,22 +210,34 @@ def _count(sampled: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     pairs = store(
         sampled.mapInArrow(_occurrences, _OCCURRENCES)
         .groupBy("is_toxic", "key", "context")
-        .agg(F.max("new_pair").alias("new_pair"), F.max("new_word").alias("new_word"))
+        .agg(*(F.max(name).alias(name) for name in ("stem", "new_pair", "new_word")))
         .groupBy("key")
-        .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+        .agg(F.max("stem").alias("stem"), *(F.expr(count).alias(name) for name, count in counts.items()))
     )
-    volumes = pairs.agg(*(F.sum(f"{name}_with_word") for name in CLASSES)).first()
-    pairs = pairs.select("*", _is_telling([F.col(f"{name}_with_pair") for name in CLASSES], volumes, PAIR_STATISTIC))
+    volumes = pairs.agg(*map(F.sum, _WORD_HOLDERS)).first()
+    pairs = pairs.select("*", _is_telling([F.col(f"{name}_with_pair") for name in CLASSES], volumes, STRICT_STATISTIC))
     history = F.expr(f"key DIV {_WORD_IDS} AS history")
     totals = pairs.groupBy(history).agg(*(F.sum(name).alias(f"{name}_history") for name in CLASSES))
     telling_pairs = pairs.filter("telling").select("key", *CLASSES, history).join(totals, "history").drop("history")
     words = pairs.groupBy(F.expr(f"key % {_WORD_IDS} AS key")).agg(
         *(F.expr(f"sum(if(telling, least({name}, 1), {name})) AS {name}") for name in CLASSES),
-        _is_telling([F.sum(f"{name}_with_word") for name in CLASSES], volumes, WORD_STATISTIC),
+        *(F.sum(name).alias(name) for name in _WORD_HOLDERS),
+        F.max("stem").alias("stem"),
     )
+    words = _pooled_by_stem(store(words), volumes)
     return tuple(store(table.withColumn("count", F.expr("toxic + ordinary"))) for table in (telling_pairs, words))
 
 
+def _pooled_by_stem(words: DataFrame, volumes: tuple[int, int]) -> DataFrame:
+    """Mark the ``telling`` words, and replace the others by their stem where together they are telling."""
+    words = words.select("*", _is_telling(list(map(F.col, _WORD_HOLDERS)), volumes, WORD_STATISTIC))
+    is_telling = _is_telling(list(map(F.sum, _WORD_HOLDERS)), volumes, STRICT_STATISTIC)
+    weak, columns = words.filter("NOT telling"), ["key", *CLASSES, "telling"]
+    stems = weak.groupBy("stem").agg(*(F.sum(name).alias(name) for name in CLASSES), is_telling).filter("telling")
+    single = words.filter("telling").select(columns).union(weak.join(stems, "stem", "left_anti").select(columns))
+    return single.unionByName(stems.withColumnRenamed("stem", "key"))
+
+
 def _is_telling(holders: list[Column], volumes: tuple[int, int], critical: float) -> Column:
     """Test the numbers of documents that hold an expression, per class, against the classes' volumes of text."""
     telling = F.lit(False)

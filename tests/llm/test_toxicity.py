@@ -57,12 +57,20 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert [row.doc_id for row in kept.collect()] == [1]
 
 
+def test_forms_too_rare_to_tell_are_pooled_and_vouch_for_unseen_ones(spark):
+    """Each form of the insult is labelled once. A harmless word that begins alike is frequent enough to stand alone."""
+    texts = [f"{text(n, False)} {f'grumbl{n}a and grumbl{n}b' if n < 30 else 'grumbo'}" for n in range(120)]
+    model = fitted(spark, texts, [(n, int(n < 30)) for n in range(120)])
+    probes = [f"{text(500, False)} {more}" for more in ("Grumblish grumblers", "grumbo grumbo", "unheard words")]
+    assert [row["predicted"] for row in rows_of(model.score(documents(spark, probes)))] == [1, 0, 0]
+
+
 @pytest.mark.parametrize("history", ["wet", "blorg", "unheard"])
 def test_each_class_model_is_a_distribution(model, history):
     unknown, previous = word_ids(pa.array([f"unheard {history}"]))[0]
     words = np.append(model.words["key"], unknown)
     models = ClassModels(model.pairs, model.words, model.prior_odds)
-    np.testing.assert_allclose(models.probabilities(np.full(len(words), previous), words).sum(axis=1), 1)
+    np.testing.assert_allclose(models.probabilities(np.full(len(words), previous), words, words).sum(axis=1), 1)
 
 
 def test_odd_rows_all_get_a_score(spark, model):
