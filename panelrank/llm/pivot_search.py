@@ -2,7 +2,9 @@
 
 Queries and rows both grow with the data, so neither is broadcast. Each is cut into blocks by a hash
 of its id, every query block meets every row block in a task of bounded size, and only the best ``k``
-of each meeting go on to the final ranking.
+of each meeting go on to the final ranking. A block is shuffled once per block of the other side, so
+blocks are as large as a task's bytes allow. The task splits its rows into small pivot tables, and a
+query's best scores so far rule out candidates in each later table.
 """
 
 import math
@@ -18,6 +20,11 @@ from panelrank.operators.ordering import top_k
 
 # Bounds are widened by this share of the squared lengths, far more than rounding can move them.
 _ROUNDING = 1e-9
+_ROW_BYTES = 64
+# Beyond this many tasks, each works through several meetings, one at a time.
+_TASKS_PER_CORE = 32
+
+Matches = tuple[np.ndarray, np.ndarray]
 
 
 class PivotTable:
@@ -47,8 +54,8 @@ class PivotTable:
         squares = point @ point + self._square
         return (squares - least_distance**2) / 2 + _ROUNDING * squares
 
-    def search(self, query: np.ndarray, k: int, without_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors.
+    def search(self, query: np.ndarray, k: int, without_id: int | None = None, known: Matches | None = None) -> Matches:
+        """The ids and scores of the best ``k`` among these vectors and those ``known`` from other tables.
 
         Candidates are scored in the order of their bounds, in growing steps, until the next one
         could not even tie with the k-th best.
@@ -57,7 +64,8 @@ class PivotTable:
         waiting = np.argsort(-ceilings)
         if without_id is not None:
             waiting = waiting[self.ids[waiting] != without_id]
-        ids, scores, step = self.ids[:0], np.zeros(0, self.vectors.dtype), k
+        ids, scores = known or (self.ids[:0], np.zeros(0, self.vectors.dtype))
+        step = k
         while len(waiting) and (len(ids) < k or ceilings[waiting[0]] >= scores[-1]):
             taken, waiting, step = waiting[:step], waiting[step:], 2 * step
             found = self.vectors[taken] @ query
@@ -79,6 +87,7 @@ def top_inner_products(
     skip_own_id: bool = True,
     pivots: int = 32,
     block_rows: int = 4096,
+    task_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Each query's ``k`` rows of highest inner product: ``query_id``, ``rank`` from 1, the id and ``score``.
 
@@ -87,16 +96,18 @@ def top_inner_products(
     that repeat an id are one row, with the smallest of their vectors. A row takes no part if its id
     or vector is null, if a component is null or not finite, or if its squared length overflows the
     score type. Other columns are ignored, and an empty side gives no rows.
+
+    A task holds about ``task_bytes`` of vectors, and a pivot table ``block_rows`` of them. Neither
+    these nor the number of ``pivots`` change the result.
     """
-    if min(k, pivots, block_rows) < 1:
-        raise ValueError("k, pivots and block_rows must be positive")
+    if min(k, pivots, block_rows, task_bytes) < 1:
+        raise ValueError("k, pivots, block_rows and task_bytes must be positive")
     elements = [side.schema[vector_column].dataType.elementType for side in (queries, rows)]
     score_type = "bigint" if all(isinstance(element, IntegralType) for element in elements) else "double"
     queries, rows = (_usable(side, id_column, vector_column, score_type) for side in (queries, rows))
-    counts = {
-        "query_block": max(math.ceil(queries.count() / block_rows), 1),
-        "row_block": max(math.ceil(rows.count() / block_rows), 1),
-    }
+    query_blocks, row_blocks = (_blocks_needed(side, task_bytes / 2) for side in (queries, rows))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    counts = {"query_block": query_blocks, "row_block": max(row_blocks, math.ceil(cores / query_blocks))}
 
     def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
         placed = side.selectExpr(
@@ -104,11 +115,13 @@ def top_inner_products(
             f"int(pmod(xxhash64(id), {counts[own]})) AS {own}",
             f"explode(sequence(0, {counts[other] - 1})) AS {other}",
         )
-        return placed.repartition(*counts).groupBy(*counts, "id").agg(F.min("vector").alias("vector")).groupBy(*counts)
+        # A meeting is much work on few bytes, so Spark must not merge partitions by their size.
+        spread = placed.repartition(min(math.prod(counts.values()), _TASKS_PER_CORE * cores), *counts)
+        return spread.groupBy(*counts, "id").agg(F.min("vector").alias("vector")).groupBy(*counts)
 
     meetings = dealt(queries, "query_block", "row_block").cogroup(dealt(rows, "row_block", "query_block"))
     found = meetings.applyInArrow(
-        lambda asked, held: _search_block(asked, held, k, pivots, skip_own_id),
+        lambda asked, held: _search_block(asked, held, k, pivots, block_rows, skip_own_id),
         f"query_id bigint, id bigint, score {score_type}",
     )
     best = top_k(found, k, within=["query_id"], order="score DESC, id")
@@ -125,19 +138,27 @@ def _usable(frame: DataFrame, id_column: str, vector_column: str, score_type: st
     return vectors.filter(F.col("id").isNotNull() & (square < float(largest)) & is_finite_vector(F.col("vector")))
 
 
-def _search_block(queries: pa.Table, rows: pa.Table, k: int, pivots: int, skip_own_id: bool) -> pa.Table:
+def _blocks_needed(side: DataFrame, block_bytes: float) -> int:
+    volume = side.agg(F.expr(f"sum(8L * size(vector) + {_ROW_BYTES})")).first()[0]
+    return math.ceil((volume or 1) / block_bytes)
+
+
+def _search_block(
+    queries: pa.Table, rows: pa.Table, k: int, pivots: int, block_rows: int, skip_own_id: bool
+) -> pa.Table:
     score_type = rows.schema.field("vector").type.value_type
     schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": score_type})
     if not (queries.num_rows and rows.num_rows):
         return schema.empty_table()
     width = max(sizes_of(side["vector"]).max() for side in (queries, rows))
-    table = PivotTable(rows["id"].to_numpy(), padded_matrix(rows["vector"], width), pivots)
-    query_ids = queries["id"].to_numpy()
-    ids, scores = zip(
-        *(
-            table.search(query, k, query_id if skip_own_id else None)
-            for query_id, query in zip(query_ids, padded_matrix(queries["vector"], width), strict=True)
-        ),
-        strict=True,
-    )
+    query_ids, points = queries["id"].to_numpy(), padded_matrix(queries["vector"], width)
+    best = [None] * len(query_ids)
+    for start in range(0, rows.num_rows, block_rows):
+        held = rows.slice(start, block_rows)
+        table = PivotTable(held["id"].to_numpy(), padded_matrix(held["vector"], width), pivots)
+        best = [
+            table.search(query, k, query_id if skip_own_id else None, known)
+            for query_id, query, known in zip(query_ids, points, best, strict=True)
+        ]
+    ids, scores = zip(*best, strict=True)
     return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)], schema)

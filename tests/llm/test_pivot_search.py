@@ -34,12 +34,22 @@ def test_most_candidates_of_clustered_vectors_are_never_scored():
     assert table.evaluated < 0.1 * 20 * 2000
 
 
-def test_blocks_of_queries_and_rows_give_the_brute_force_answer(spark):
+def test_matches_known_from_another_table_rule_out_a_distant_one_unseen():
+    random = np.random.default_rng(8)
+    near, far = (np.eye(8)[axis] + random.normal(scale=0.01, size=(200, 8)) for axis in (0, 1))
+    known = PivotTable(np.arange(200), near, pivots=8).search(near[0], 10)
+    distant = PivotTable(np.arange(200, 400), far, pivots=8)
+    assert list(distant.search(near[0], 10, known=known)[0]) == list(np.argsort(-(near @ near[0]))[:10])
+    assert distant.evaluated == 0
+
+
+@pytest.mark.parametrize("sizes", [{"block_rows": 16, "task_bytes": 3000}, {"block_rows": 3}])
+def test_blocks_of_queries_and_rows_give_the_brute_force_answer(spark, sizes):
     vectors = np.random.default_rng(3).integers(-4, 5, (90, 5))
     vectors[:30] = vectors[0]
     rows = list(enumerate(vectors.tolist(), start=-20))
     frame = small_table(spark, rows, "vec_id bigint, embedding array<int>")
-    found = top_inner_products(frame.filter("vec_id % 3 = 0"), frame, k=4, block_rows=16)
+    found = top_inner_products(frame.filter("vec_id % 3 = 0"), frame, k=4, **sizes)
     expected = [
         (i, rank, *match) for i, query in rows if i % 3 == 0 for rank, match in enumerate(best(query, rows, 4, i), 1)
     ]
