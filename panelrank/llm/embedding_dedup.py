@@ -1,10 +1,12 @@
 """Near-duplicate vectors, found by searching a small-world graph on every shard of their label.
 
 Exact copies collapse first. The distinct vectors of a label are dealt into shards of bounded size, so
-a hot label only has more shards. Each shard's graph is built once, and every pair of a label's shards
-is one task, in which the vectors of each query the graph of the other.
+a hot label only has more shards. Each shard's graph is built once, and in every pair of a label's
+shards the vectors of each query the graph of the other. Shards travel in *banks*, and a pair of banks
+is one task, so that a shard is shuffled once per bank and not once per shard.
 """
 
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.llm.arrays import column, is_finite_vector, offsets_of, padded_matrix, sizes_of
-from panelrank.llm.linking import TILE_REPORT, Items, duplicate_classes, report_tile
+from panelrank.llm.linking import TILE_REPORT, TILE_REPORT_ARROW, Items, duplicate_classes, report_tile
 from panelrank.llm.scratch import Store, scratch_tables
 from panelrank.llm.small_world import RangeSearch, SmallWorld
 
 FIRST_BEAM = 16
 AUDIT_QUERIES = 128
+MAX_BANK_SHARDS = 8
 
 
 class _Shard(NamedTuple):
@@ -101,9 +104,11 @@ def _link(distinct: DataFrame, threshold: float, min_recall: float, shard_rows:
     graphs = dealt.groupBy("label", "shard").applyInArrow(
         _with_neighbours, f"{dealt.schema.toNullable().toDDL()}, neighbours array<array<int>>"
     )
-    tiles = graphs.selectExpr("*", "explode(sequence(0, shards - 1)) AS partner").selectExpr(
-        "* EXCEPT (partner, shards)", "least(shard, partner) AS low", "greatest(shard, partner) AS high"
-    )
+    # Banks of the square root of a label's shards leave it about one task for every two shards.
+    bank_shards = f"least(floor(sqrt(shards)), {MAX_BANK_SHARDS})"
+    tiles = graphs.selectExpr(
+        "*", f"shard DIV {bank_shards} AS bank", f"explode(sequence(0, (shards - 1) DIV {bank_shards})) AS partner"
+    ).selectExpr("* EXCEPT (partner, shards)", "least(bank, partner) AS low", "greatest(bank, partner) AS high")
     return tiles.groupBy("label", "low", "high").applyInArrow(
         lambda tile: _search_tile(tile, threshold, min_recall), TILE_REPORT
     )
@@ -118,23 +123,28 @@ def _with_neighbours(shard: pa.Table) -> pa.Table:
 
 
 def _search_tile(tile: pa.Table, threshold: float, min_recall: float) -> pa.Table:
+    """Search all pairs of shards within one bank, or across two. Two shards are unpacked at a time."""
+    width, low, high = sizes_of(tile["vector"]).max(), tile["low"][0], tile["high"][0]
+    first, second = (tile["shard"].filter(pc.equal(tile["bank"], bank)).unique().to_pylist() for bank in (low, high))
+    reports = []
+    for pair in combinations_with_replacement(first, 2) if low == high else product(first, second):
+        shards = (_load_shard(tile.filter(pc.field("shard") == shard), width, threshold) for shard in set(pair))
+        reports.append(_search_shards(*shards, min_recall=min_recall))
+    return pa.Table.from_batches(reports, TILE_REPORT_ARROW)
+
+
+def _search_shards(one: _Shard, other: _Shard | None = None, *, min_recall: float) -> pa.RecordBatch:
     def found(asking: _Shard, asked: _Shard) -> np.ndarray:
         queries = asking.search.vectors
         return asked.search.links(queries, audited_beam(asked.search, queries, min_recall))
 
-    width = sizes_of(tile["vector"]).max()
-    first, *others = (
-        _load_shard(tile.filter(pc.equal(tile["shard"], shard)), width, threshold) for shard in tile["shard"].unique()
-    )
-    if others:
-        linked = found(first, others[0])
-        linked |= found(others[0], first).T
-        return pa.table(report_tile(linked, first.items, others[0].items))
-    is_own_tile = tile["low"][0] == tile["high"][0]
-    linked = found(first, first) if is_own_tile else np.zeros((0, 0), bool)
+    linked = found(one, other or one)
+    if other:
+        linked |= found(other, one).T
+        return report_tile(linked, one.items, other.items)
     linked |= linked.T
     np.fill_diagonal(linked, False)
-    return pa.table(report_tile(linked, first.items))
+    return report_tile(linked, one.items)
 
 
 def _load_shard(rows: pa.Table, width: int, threshold: float) -> _Shard:

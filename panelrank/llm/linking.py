@@ -17,6 +17,7 @@ from panelrank.llm.scratch import Store
 from panelrank.runtime import checkpointed
 
 TILE_REPORT = "id bigint, links bigint, reaches bigint"
+TILE_REPORT_ARROW = pa.schema(dict.fromkeys(("id", "links", "reaches"), pa.int64()))
 _ROWS_AT_ONCE = 128
 
 

@@ -54,7 +54,8 @@ def test_a_poor_graph_gets_a_wider_beam_and_a_useless_one_an_exact_scan(shard):
     assert useless.links(vectors, audited_beam(useless, vectors, min_recall=0.9)).diagonal().all()
 
 
-def test_links_across_shards_match_brute_force(spark):
+@pytest.mark.parametrize("shard_rows", [250, 60], ids=["single shards", "banks of shards"])
+def test_links_across_shards_match_brute_force(spark, shard_rows):
     random = np.random.default_rng(6)
     lone = unit(random.normal(size=(300, 32)))
     crowd = turned(np.repeat(lone[:1], 200, axis=0), 0.99, random)
@@ -64,7 +65,7 @@ def test_links_across_shards_match_brute_force(spark):
     labels, ids = (random.random(len(vectors)) < 0.2).astype(int), random.permutation(len(vectors))
     linked = (vectors @ vectors.T >= 0.93) & (labels == labels[:, None]) & (ids != ids[:, None])
     rows = zip(ids.tolist(), (3 * vectors).tolist(), labels.tolist(), strict=True)
-    found = rows_of(near_duplicate_vectors(small_table(spark, rows, SCHEMA), shard_rows=250), "vec_id")
+    found = rows_of(near_duplicate_vectors(small_table(spark, rows, SCHEMA), shard_rows=shard_rows), "vec_id")
 
     counted, expected = np.array([row["n_links"] for row in found]), linked.sum(axis=1)[np.argsort(ids)]
     assert (counted <= expected).all()
@@ -75,6 +76,12 @@ def test_links_across_shards_match_brute_force(spark):
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in found)
 
 
+def test_every_pair_is_counted_once_though_shards_and_banks_are_left_empty(spark):
+    rows = [(n, [1.0, n / 1000], n % 5) for n in range(35)]
+    found = near_duplicate_vectors(small_table(spark, rows, SCHEMA), shard_rows=1)
+    assert sorted(map(tuple, found.collect())) == [(n, 6, n % 5, n < 5) for n in range(35)]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_ids_count_once(spark):
     alike = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1e300], 0), (3, [1e-300, 0.0, 0.0], 0), (None, [1.0, 0.0], 0)]
     odd = [(None, 0), ([], 0), ([0.0, -0.0], 0), ([1.0, None], 0), ([1.0, NAN], 0), ([INF, 0.0], 0), ([1.0, 0.0], None)]
