@@ -94,6 +94,9 @@ def block_udf(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for block in blocks(sizes_of(columns[0]), limit):
                 yield kernel(*(values[block] for values in columns))
+        # The worker outlives its task, and Arrow would keep the freed buffers for as long as it idles.
+        del kernel
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_blocks, result_type)
 
