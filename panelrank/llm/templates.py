@@ -58,6 +58,15 @@ class Choice:
     otherwise: "Node"
 
 
+@dataclass(frozen=True)
+class Junction:
+    """``or`` if a true ``first`` settles it, ``and`` if a false one does. Only otherwise is ``second`` computed."""
+
+    settled_by: bool
+    first: "Node"
+    second: "Node"
+
+
 @dataclass(frozen=True)
 class Block:
     """Parts that are written one after another, under the loss mask if ``generated``."""
@@ -66,7 +75,7 @@ class Block:
     generated: bool = False
 
 
-Node = Constant | Field | Apply | Choice | Block
+Node = Constant | Field | Apply | Choice | Junction | Block
 Renderer = Callable[[Turn | None, Callable[[str, bool], None]], None]
 
 _STRING = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\""""
@@ -124,8 +133,11 @@ class Template:
         if not all(isinstance(value, str | int) for value in constants.values()):
             raise TemplateError("constants must be strings, integers or booleans")
         parser = _Parser(source, constants, _FILTERS | {"escape": Escaper(controls).escape})
-        self.trees = tuple(map(fold, parser.template()))
-        self.header, self.turn, self.footer = map(_renderer, self.trees)
+        try:
+            self.trees = tuple(map(fold, parser.template()))
+            self.header, self.turn, self.footer = map(_renderer, self.trees)
+        except RecursionError:
+            raise TemplateError("the template is nested too deeply") from None
 
 
 def fold(node: Node) -> Node:
@@ -139,6 +151,10 @@ def fold(node: Node) -> Node:
             if isinstance(test := fold(test), Constant):
                 return fold(then if test.value else otherwise)
             return Choice(test, fold(then), fold(otherwise))
+        case Junction(settled_by, first, second):
+            if isinstance(first := fold(first), Constant):
+                return first if bool(first.value) == settled_by else fold(second)
+            return Junction(settled_by, first, fold(second))
         case Block(parts, generated):
             joined = []
             for part in map(fold, parts):
@@ -159,6 +175,9 @@ def _evaluator(node: Node) -> Callable[[Turn | None], object]:
         case Choice():
             test, then, otherwise = map(_evaluator, (node.test, node.then, node.otherwise))
             return lambda turn: then(turn) if test(turn) else otherwise(turn)
+        case Junction(settled_by):
+            first, second = _evaluator(node.first), _evaluator(node.second)
+            return lambda turn: value if bool(value := first(turn)) == settled_by else second(turn)
     function, arguments = node.function, list(map(_evaluator, node.arguments))
 
     def apply(turn: Turn | None) -> object:
@@ -256,11 +275,11 @@ class _Parser:
 
     def _either(self) -> Node:
         node = self._both()
-        return Apply(lambda one, other: one or other, (node, self._either())) if self._take("or") else node
+        return Junction(True, node, self._either()) if self._take("or") else node
 
     def _both(self) -> Node:
         node = self._negation()
-        return Apply(lambda one, other: one and other, (node, self._both())) if self._take("and") else node
+        return Junction(False, node, self._both()) if self._take("and") else node
 
     def _negation(self) -> Node:
         return Apply(operator.not_, (self._negation(),)) if self._take("not") else self._operation(0)
