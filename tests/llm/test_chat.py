@@ -30,6 +30,7 @@ def written(renderer, turn=None):
         ("{% if loop.first %}a{% elif '#' in m.content and not loop.first %}b{% else %}c{% endif %}", "b"),
         ("{{ 'x' if m.role != 'user' or loop.index > 2 else 'y' ~ 1 }}{{ 'z' if false }}", "y1"),
         ("{{ '' or m.role }} {{ m.role and 'set' }}", "user set"),
+        ("{{ loop.last or 1 % (loop.length - loop.index) }} {{ loop.first and m.role - 1 }}", "True False"),
         ("a {#- gone -#} b  {{- '}}\\n' -}}  c", "ab}}\nc"),
         ("<{% generation %}{% if loop.last %}{{ m.role }}{% endif %}{% endgeneration %}>", "<[user]>"),
     ],
@@ -44,6 +45,11 @@ def test_constants_fold_into_one_text():
     assert template.trees == (Block(()), Block((Constant("<S1!>"),)), Block(()))
 
 
+def test_a_constant_side_that_settles_a_test_folds_the_other_away():
+    template = in_loop("{% if verbose and loop.first %}{{ m.role }}{% endif %}{{ 'set' or 1 % 0 }}", verbose=False)
+    assert template.trees[1] == Block((Constant("set"),))
+
+
 @pytest.mark.parametrize(
     "body",
     [
@@ -61,6 +67,7 @@ def test_constants_fold_into_one_text():
         "{{ 1 % 0 }}",
         "{{ }}",
         "{{ 'open",
+        pytest.param("{{ " + "(" * 5000 + "1" + ")" * 5000 + " }}", id="nested too deeply"),
     ],
 )
 def test_what_the_sandbox_does_not_offer_fails_to_compile(body):
