@@ -88,6 +88,20 @@ def make_data_dir(folder, like=None, **tables):
     return str(folder)
 
 
+def plans_run_by(spark, action):
+    """The physical plans of the queries that ``action`` runs."""
+
+    def newest_plans():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        newest = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(newest.apply, range(newest.size()))}
+
+    before = max(newest_plans(), default=-1)
+    action()
+    return [plan for number, plan in newest_plans().items() if number > before]
+
+
 def read_csv_dataset(path):
     """A CSV dataset as another tool would read it: its files in name order."""
     parts = (pd.read_csv(part, keep_default_na=False, na_values=[""]) for part in sorted(Path(path).glob("part-*.csv")))
