@@ -8,13 +8,14 @@ import pytest
 from panelrank.operators.cleaning import distinct_panel
 from panelrank.plans import features, training
 from panelrank.sources.tables import FEED_FEATURES, read_features
+from panelrank.transforms import selection
 from panelrank.transforms.clipping import Fences
 from panelrank.transforms.components import Components
 from panelrank.transforms.power import PowerTransform
 from panelrank.transforms.scaling import Scaler
 from panelrank.transforms.selection import Selection
 from tests.brute_force import KEYS, yeo_johnson
-from tests.helpers import assert_same_rows, column, defined_result, read_csv_dataset
+from tests.helpers import assert_same_rows, column, defined_result, plans_run_by, read_csv_dataset
 
 
 def test_power_transform_finds_the_best_of_all_exponents(spark, data_dir, tmp_path):
@@ -84,3 +85,13 @@ def test_selected_features_are_written_with_keys_and_label(spark, small_dir, tmp
     written = read_csv_dataset(tmp_path / "selected")
     assert list(written) == [*FEED_FEATURES, *KEYS, "return_7d"]
     assert len(written) == defined_result(small_dir, "prepare_ranking_sets").num_rows
+
+
+def test_selection_scans_few_candidates_at_a_time_for_the_same_choice(spark, tmp_path, monkeypatch):
+    names, path = [f"candidate_{i:02}" for i in range(20)], f"{tmp_path}/rows.parquet"
+    pd.DataFrame(np.random.default_rng(3).normal(size=(300, 21)), columns=[*names, "return_7d"]).to_parquet(path)
+    frame, fitted = spark.read.parquet(path), []
+    plans = plans_run_by(spark, lambda: fitted.append(Selection.fit(frame, names, keep=18)))
+    assert max(sum(name in plan for name in names) for plan in plans) == 16
+    monkeypatch.setattr(selection, "CANDIDATES_PER_SCAN", len(names))
+    assert list(Selection.fit(frame, names, keep=18).information.items()) == list(fitted[0].information.items())
