@@ -13,10 +13,11 @@ from panelrank.functions.normal import normal_quantile, normal_upper_tail
 from panelrank.operators.columns import derive
 from panelrank.operators.distributions import shapiro_wilk
 from panelrank.operators.ordering import number_rows
+from panelrank.operators.profiling import correlations
 from panelrank.operators.quantiles import find_quantiles
 from panelrank.plans import profiling
 from tests import brute_force
-from tests.helpers import INF, NAN, assert_same_rows, column, defined_result, session_settings
+from tests.helpers import INF, NAN, assert_same_rows, column, defined_result, plans_run_by, session_settings
 
 
 @pytest.mark.parametrize(("parts", "subcells"), [(4, 65_536), (10, 8)])
@@ -124,3 +125,24 @@ def _assert_normality(result, panel, columns):
                 pytest.approx(p, abs=1e-5),
                 p > 0.05,
             )
+
+
+def test_the_correlation_matrix_takes_one_query(spark, small_dir):
+    assert len(plans_run_by(spark, lambda: profiling.correlation_matrix(spark, small_dir))) == 1
+
+
+def test_correlations_merged_from_many_batches_equal_pandas(spark):
+    random, position = np.random.default_rng(5), np.arange(900)
+    noise, is_late = random.normal(size=900), position >= 700
+    table = pd.DataFrame({
+        "far_from_zero": 1e12 + position + 100 * noise,
+        "late": np.where(is_late, noise, NAN),
+        "constant_when_late": np.where(is_late, 0.1, 0.1 + (-1.0) ** position),
+        "constant": 0.3,
+        "absent": NAN,
+    })
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        found = correlations(spark.createDataFrame(pa.table(table)).coalesce(3), list(table)).toArrow().to_pandas()
+    present = table.notna().to_numpy(int)
+    assert found.pair_count.tolist() == (present.T @ present).ravel().tolist()
+    np.testing.assert_allclose(found.correlation, (table - table.iloc[-1]).corr().to_numpy().ravel(), atol=1e-12)
