@@ -6,7 +6,10 @@ from panelrank.indicators import momentum, trend, volatility, volume
 from panelrank.indicators.base import Indicator, add_indicators
 from panelrank.indicators.catalogue import add_filled_indicators, all_indicators
 from panelrank.operators.columns import KEYS
-from panelrank.plans.ingest import clean_bars
+from panelrank.runtime import with_compact_parquet
+from panelrank.sources.bars import bar_histories
+from panelrank.sources.csv_files import COMPRESSED_FROM_ROWS
+from panelrank.sources.tables import landed_bar_count, read_table
 
 _INPUTS = ("high_price", "low_price", "close_price", "volume")
 
@@ -125,7 +128,13 @@ def adaptive_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_indicators_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 86 indicators without nulls: gaps take the last earlier value, warm-up a neutral one."""
+    """All 86 indicators without nulls: gaps take the last earlier value, warm-up a neutral one.
+
+    From a million landed bars on, the result belongs to a copy of the session that writes Parquet
+    with zstd, unless the session names a codec itself.
+    """
+    if landed_bar_count(spark, data_dir) >= COMPRESSED_FROM_ROWS:
+        spark = with_compact_parquet(spark)
     return add_filled_indicators(_bars(spark, data_dir), all_indicators()).drop(*_INPUTS)
 
 
@@ -134,4 +143,4 @@ def _per_bar(spark: SparkSession, data_dir: str, *indicators: Indicator) -> Data
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_bars(spark, data_dir).selectExpr(*KEYS, *_INPUTS)
+    return bar_histories(read_table(spark, data_dir, "price_bars")).selectExpr(*KEYS, *_INPUTS)

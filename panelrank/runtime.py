@@ -21,6 +21,14 @@ SESSION_DEFAULTS = {
     # A megabyte of bars is seconds of window work, so small partitions are still worth a core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+# Computed doubles seldom repeat, so dictionaries and Snappy leave them almost as large as they are.
+_COMPACT_PARQUET = {
+    _PARQUET_CODEC: "zstd",
+    "parquet.compression.codec.zstd.level": "6",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.row.count.limit": "100000",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -29,6 +37,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_compact_parquet(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose frames of doubles make smaller Parquet files, without loss.
+
+    ``spark`` is left as it is, and does not see temporary views made in the copy.
+    A session that names its own Parquet codec is returned itself.
+    """
+    if spark.conf.get(_PARQUET_CODEC, None):
+        return spark
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _COMPACT_PARQUET)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

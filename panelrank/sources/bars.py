@@ -1,10 +1,12 @@
 """From landed downloads, long or wide, to one complete bar per ticker and date."""
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelrank.functions.scalars import array, day, finite, is_finite, quoted, text
 from panelrank.operators.calendar import Calendar
@@ -13,6 +15,10 @@ from panelrank.operators.columns import KEYS
 from panelrank.sources.tables import BAR_VALUES, PRICES
 
 IS_COMPLETE = " AND ".join(map(is_finite, PRICES))
+# About as many landed rows as one task can clean and sort in memory.
+TASK_ROWS = 1_000_000
+# Repeats are counted per bucket of tickers, so that the counts stay few however many tickers there are.
+TICKER_BUCKETS = 1024
 
 
 def complete_rows(landed: DataFrame) -> DataFrame:
@@ -30,6 +36,22 @@ def first_complete_bars(landed: DataFrame) -> DataFrame:
     return dedup_by_key(complete_rows(landed), KEYS, "bar_id")
 
 
+def bar_histories(landed: DataFrame) -> DataFrame:
+    """The rows of :func:`first_complete_bars`, for windows along each ticker's history.
+
+    A large table is gathered by ticker and cleaned there, so that cleaning and windows share one
+    shuffle. Only much repeated tickers collapse before that, lest they burden a single task.
+    A small table is not worth the scan that finds them.
+    """
+    count = landed.count()
+    if count < TASK_ROWS:
+        return first_complete_bars(landed)
+    repeated = _is_much_repeated(landed)
+    rows = complete_rows(landed.filter(~repeated)).unionByName(first_complete_bars(landed.filter(repeated)))
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    return first_complete_bars(rows.repartition(cores * math.ceil(count / (cores * TASK_ROWS)), "ticker"))
+
+
 def list_members(ticker_lists: DataFrame, *list_names: str) -> DataFrame:
     """The tickers that are in any of the lists."""
     return ticker_lists.filter(f"list_name IN ({', '.join(map(text, list_names))})").select("ticker").distinct()
@@ -99,3 +121,11 @@ def missing_bars(panel: DataFrame, batches: DataFrame) -> DataFrame:
     earliest = dedup_by_key(offers, KEYS, "struct(batch_id, slot)")
     overlapping = Calendar.of(batches).rows_of(panel)
     return earliest.join(overlapping, list(KEYS), "left_anti").selectExpr(*KEYS, *BAR_VALUES, "batch_id")
+
+
+def _is_much_repeated(landed: DataFrame) -> Column:
+    """Whether a row's bucket of tickers has over two rows per bar. The estimate affects only the plan."""
+    bucket = F.pmod(F.xxhash64("ticker"), F.lit(TICKER_BUCKETS))
+    rows_per_bar = F.count("*") / F.approx_count_distinct(F.xxhash64(*KEYS), rsd=0.1)
+    buckets = landed.groupBy(bucket.alias("bucket")).agg(rows_per_bar.alias("rows_per_bar"))
+    return bucket.isin([row.bucket for row in buckets.filter("rows_per_bar > 2").collect()])
